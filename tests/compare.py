@@ -10,12 +10,12 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (np.ndarray, list, tuple)):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, np.generic):
@@ -44,6 +44,9 @@ def _close(a, b, rel=1e-9):
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, dt.date) and isinstance(b, dt.date):
+        if isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+            a = a.date() if isinstance(a, dt.datetime) else a
+            b = b.date() if isinstance(b, dt.datetime) else b
         return a == b
     return a == b
 
