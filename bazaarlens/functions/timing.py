@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -28,6 +28,23 @@ def as_of_literal(as_of: dt.datetime) -> Column:
     return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def as_of_column(as_of: dt.datetime | str | Column | None) -> Column:
+    """An as-of time given as a column, a datetime, ISO text, or None for now."""
+    if isinstance(as_of, Column):
+        return as_of
+    return as_of_literal(resolve_as_of(as_of))
+
+
+def report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> Column:
+    """The midnight after the latest purchase: the date a data extract reports on.
+
+    A scalar subquery evaluated once inside the query that uses it, so the
+    as-of time of a report is fixed by its data, not by the wall clock.
+    """
+    end = purchases.agg(F.date_add(F.to_date(F.max(ts)), 1).cast("timestamp_ntz").alias("as_of"))
+    return end.scalar()
+
+
 def whole_days_between(start: Column | str, end: Column) -> Column:
     """Whole 24-hour periods from start to end, rounded down; NULL if start is NULL.
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarlens.plans.output import checkpoint_root
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -52,6 +54,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame
     tags cannot change between the two reads below. Per-partition row counts
     (one row per partition) are turned into starting offsets and joined back.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright("_pos", _PARTITION_SHIFT)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.money import from_cents, line_amount_cents
-from bazaarlens.functions.timing import as_of_literal, resolve_as_of, whole_days_between
+from bazaarlens.functions.timing import as_of_column, whole_days_between
 from bazaarlens.operators.joins import DELIVERED, delivered_orders
 
 PERSON = "customer_unique_id"
@@ -153,12 +153,12 @@ def rfm_table(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str | Column | None = None,
     status: str = DELIVERED,
 ) -> DataFrame:
     """One row per scored person: recency in whole days before ``as_of``,
-    spend and delivered-order frequency. ``as_of`` defaults to now."""
-    as_of_col = as_of_literal(resolve_as_of(as_of))
+    spend and delivered-order frequency. ``as_of`` defaults to now, read once."""
+    as_of_col = as_of_column(as_of)
     return person_metrics(purchases, purchase_lines, buyers, status).select(
         PERSON,
         whole_days_between("last_purchase_time", as_of_col).alias("recency"),
@@ -257,7 +257,7 @@ def scored_people(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str | Column | None = None,
     params: RfmParams = DEFAULT,
 ) -> DataFrame:
     """Every scored person with metrics, the three scores, weighted score,
@@ -274,7 +274,7 @@ def rfm_profile(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str | Column | None = None,
     params: RfmParams = DEFAULT,
 ) -> DataFrame:
     """The per-person marketing table, in its published column order."""
@@ -353,7 +353,7 @@ def orders_without_items(purchases: DataFrame, purchase_lines: DataFrame) -> Dat
 
 # Reference SQL (DuckDB dialect), for as_of 2021-10-01 00:00:00.
 
-_RFM_CTE = """
+RFM_SCORES_CTE_SQL = """
 WITH delivered AS (
   SELECT o.order_id, o.order_purchase_timestamp, b.customer_unique_id
   FROM purchases o JOIN buyers b ON b.customer_id = o.customer_id
@@ -431,39 +431,39 @@ WHERE o.order_status = 'delivered'
 GROUP BY b.customer_unique_id ORDER BY spend DESC
 """
 
-RFM_TABLE_SQL = _RFM_CTE + "SELECT customer_unique_id, recency, spend, frequency FROM rfm"
+RFM_TABLE_SQL = RFM_SCORES_CTE_SQL + "SELECT customer_unique_id, recency, spend, frequency FROM rfm"
 
-METRIC_BOUNDS_SQL = _RFM_CTE + """
+METRIC_BOUNDS_SQL = RFM_SCORES_CTE_SQL + """
 SELECT 'recency' AS metric, rmin AS min_val, rmax AS max_val FROM b
 UNION ALL SELECT 'frequency', fmin, fmax FROM b
 UNION ALL SELECT 'spend', mmin, mmax FROM b
 """
 
-MINMAX_SCORE_SQL = _RFM_CTE + "SELECT customer_unique_id, frequency_score, monetary_score FROM scored"
+MINMAX_SCORE_SQL = RFM_SCORES_CTE_SQL + "SELECT customer_unique_id, frequency_score, monetary_score FROM scored"
 
-MINMAX_SCORE_REVERSED_SQL = _RFM_CTE + "SELECT customer_unique_id, recency_score FROM scored"
+MINMAX_SCORE_REVERSED_SQL = RFM_SCORES_CTE_SQL + "SELECT customer_unique_id, recency_score FROM scored"
 
-RFM_WEIGHTED_SCORE_SQL = _RFM_CTE + "SELECT customer_unique_id, rfm_score FROM weighted"
+RFM_WEIGHTED_SCORE_SQL = RFM_SCORES_CTE_SQL + "SELECT customer_unique_id, rfm_score FROM weighted"
 
-RFM_TIER_SQL = _RFM_CTE + "SELECT customer_unique_id, rfm_score, rfm_final_score FROM tiered"
+RFM_TIER_SQL = RFM_SCORES_CTE_SQL + "SELECT customer_unique_id, rfm_score, rfm_final_score FROM tiered"
 
-RFM_SEGMENT_SIZES_SQL = _RFM_CTE + """
+RFM_SEGMENT_SIZES_SQL = RFM_SCORES_CTE_SQL + """
 SELECT rfm_final_score AS cluster, count(*) AS num_customers FROM tiered GROUP BY 1
 """
 
-RFM_SEGMENT_SHARES_SQL = _RFM_CTE + """
+RFM_SEGMENT_SHARES_SQL = RFM_SCORES_CTE_SQL + """
 SELECT rfm_final_score AS cluster, any_value(segment) AS segment, count(*) AS num_customers,
        100.0 * count(*)::DOUBLE / (SELECT count(*) FROM named)::DOUBLE AS share_pct
 FROM named GROUP BY 1 ORDER BY 1 DESC
 """
 
-CUSTOMER_RFM_PROFILE_SQL = _RFM_CTE + """
+CUSTOMER_RFM_PROFILE_SQL = RFM_SCORES_CTE_SQL + """
 SELECT customer_unique_id, recency, frequency, spend, recency_score, frequency_score,
        monetary_score, rfm_score, rfm_final_score, segment
 FROM named
 """
 
-TIER_BY_STATE_SQL = _RFM_CTE + """
+TIER_BY_STATE_SQL = RFM_SCORES_CTE_SQL + """
 SELECT h.customer_state, t.rfm_final_score AS cluster,
        count(DISTINCT t.customer_unique_id) AS num_customers
 FROM tiered t JOIN buyers h ON h.customer_unique_id = t.customer_unique_id
