@@ -169,9 +169,11 @@ def wall_clock_event_time(ts: str = TS) -> F.Column:
 def watermarked_day_counts(purchases: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Orders per purchase day, event time, dropping rows later than ``lateness``.
 
-    A day's count is final, and emitted, once the watermark (latest purchase
-    time seen minus ``lateness``) passes the day's end; rows for a day that
-    is already final are dropped. Rows without a purchase time are dropped.
+    The watermark is the latest purchase time seen minus ``lateness``. A
+    day's count is final, and emitted, once the watermark passes the day's
+    end. A row older than the watermark as it stood before its micro-batch
+    is dropped; a row for a day still open is counted. Rows without a
+    purchase time are dropped.
     """
     day_micros = F.lit(86_400_000_000)
     return (
