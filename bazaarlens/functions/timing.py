@@ -45,13 +45,27 @@ def report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> C
     return end.scalar()
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp, read
+    field by field so no session time zone (and no daylight-saving shift)
+    enters the arithmetic."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    days = F.unix_date(F.to_date(col)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), col)  # seconds with their fraction
+    time_of_day = (
+        F.hour(col).cast("long") * 3_600_000_000
+        + F.minute(col).cast("long") * 60_000_000
+        + (seconds * 1_000_000).cast("long")
+    )
+    return days * _MICROS_PER_DAY + time_of_day
+
+
 def whole_days_between(start: Column | str, end: Column) -> Column:
     """Whole 24-hour periods from start to end, rounded down; NULL if start is NULL.
 
     23:00 to 01:00 the next day is 0 days, unlike a calendar-date difference.
     """
-    s = F.col(start) if isinstance(start, str) else start
-    micros = F.timestamp_diff("MICROSECOND", s, end)
+    micros = wall_clock_micros(end) - wall_clock_micros(start)
     day = F.lit(_MICROS_PER_DAY)
     # Floor division that also rounds negative spans down.
     return ((micros - F.pmod(micros, day)) / day).cast("long")

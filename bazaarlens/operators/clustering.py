@@ -15,19 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.operators.rfm import DEFAULT, PERSON, RfmParams
+from bazaarlens.plans.output import checkpoint_root
 
 SCORES = ["recency_score", "frequency_score", "monetary_score"]
 
 
 def kmeans_segments(
-    scored: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 40, params: RfmParams = DEFAULT
+    scored: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 20, params: RfmParams = DEFAULT
 ) -> DataFrame:
     """One row per scored person with their scores and a k-means ``segment`` 1..k.
 
-    A NULL score (a person whose spend is unknown) is clustered as 0.
+    A NULL score (a person whose spend is unknown) is clustered as 0. The
+    feature table is checkpointed once (under the session's checkpoint
+    folder): k-means passes over it many times, and the RFM plan behind it
+    should run only once.
     """
+    checkpoint_root(scored.sparkSession)
     features = scored.select(PERSON, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SCORES])
-    assembled = VectorAssembler(inputCols=SCORES, outputCol="_features").transform(features)
+    assembled = (
+        VectorAssembler(inputCols=SCORES, outputCol="_features").transform(features).checkpoint(eager=True)
+    )
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster"
     ).fit(assembled)

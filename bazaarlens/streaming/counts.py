@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bazaarlens.functions.timing import wall_clock_micros
 from bazaarlens.schema import PURCHASE_LINES, PURCHASES
 
 TS = "order_purchase_timestamp"
@@ -162,8 +163,7 @@ def wall_clock_event_time(ts: str = TS) -> F.Column:
     the stored wall-clock time as UTC keeps day windows on stored calendar
     days whatever the session time zone is.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def watermarked_day_counts(purchases: DataFrame, lateness: str = "3 days") -> DataFrame:

@@ -163,3 +163,18 @@ def test_scores_lie_within_their_ranges(t):
         assert 0 <= r.recency_score <= 200 and 0 <= r.frequency_score <= 100
         assert 0 <= r.monetary_score <= 100
         assert 0 <= r.rfm_score <= 7.25 + 1e-12 and not math.isnan(r.rfm_score)
+
+
+def test_whole_days_ignore_the_session_time_zone(spark):
+    from bazaarlens.functions.timing import whole_days_between
+
+    # 2018-11-04 was a daylight-saving change in Sao Paulo; the span is 48 hours of wall clock.
+    df = spark.createDataFrame([("2018-11-03 12:00:00", "2018-11-05 12:00:00")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert df.select(whole_days_between("a", F.col("b"))).collect()[0][0] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
