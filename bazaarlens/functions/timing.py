@@ -1,13 +1,31 @@
-"""Elapsed-time helpers and the as-of clock."""
+"""Elapsed-time helpers and the as-of clock.
+
+Times are zone-free (TIMESTAMP_NTZ). Elapsed time is computed on wall-clock
+microseconds since 1970-01-01 00:00:00, read field by field, so neither the
+session time zone nor a daylight-saving change enters the arithmetic.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class ReportDate:
+    """An as-of time derived from the data, as wall-clock epoch microseconds
+    (a one-value scalar subquery evaluated once inside the query using it)."""
+
+    micros: Column
+
+
+AsOf = dt.datetime | str | Column | ReportDate | None
 
 
 def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
@@ -23,32 +41,8 @@ def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
     return as_of
 
 
-def as_of_literal(as_of: dt.datetime) -> Column:
-    """The as-of time as a TIMESTAMP_NTZ literal, to match the raw timestamps."""
-    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-
-def as_of_column(as_of: dt.datetime | str | Column | None) -> Column:
-    """An as-of time given as a column, a datetime, ISO text, or None for now."""
-    if isinstance(as_of, Column):
-        return as_of
-    return as_of_literal(resolve_as_of(as_of))
-
-
-def report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> Column:
-    """The midnight after the latest purchase: the date a data extract reports on.
-
-    A scalar subquery evaluated once inside the query that uses it, so the
-    as-of time of a report is fixed by its data, not by the wall clock.
-    """
-    end = purchases.agg(F.date_add(F.to_date(F.max(ts)), 1).cast("timestamp_ntz").alias("as_of"))
-    return end.scalar()
-
-
 def wall_clock_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp, read
-    field by field so no session time zone (and no daylight-saving shift)
-    enters the arithmetic."""
+    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp."""
     col = F.col(ts) if isinstance(ts, str) else ts
     days = F.unix_date(F.to_date(col)).cast("long")
     seconds = F.date_part(F.lit("SECOND"), col)  # seconds with their fraction
@@ -60,12 +54,37 @@ def wall_clock_micros(ts: Column | str) -> Column:
     return days * _MICROS_PER_DAY + time_of_day
 
 
-def whole_days_between(start: Column | str, end: Column) -> Column:
-    """Whole 24-hour periods from start to end, rounded down; NULL if start is NULL.
+def as_of_micros(as_of: AsOf) -> Column:
+    """The as-of time as wall-clock epoch microseconds.
+
+    A datetime, ISO text or None (now) becomes a literal; a report date keeps
+    its subquery; a timestamp column is converted row by row.
+    """
+    if isinstance(as_of, ReportDate):
+        return as_of.micros
+    if isinstance(as_of, Column):
+        return wall_clock_micros(as_of)
+    delta = resolve_as_of(as_of) - _EPOCH
+    return F.lit(delta // dt.timedelta(microseconds=1)).cast("long")
+
+
+def report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> ReportDate:
+    """The midnight after the latest purchase: the date a data extract reports on.
+
+    The as-of time of a report is then fixed by its data, not by the wall
+    clock, and the same data always gives the same recency.
+    """
+    midnight = F.date_add(F.to_date(F.max(ts)), 1).cast("timestamp_ntz")
+    return ReportDate(purchases.agg(wall_clock_micros(midnight).alias("as_of")).scalar())
+
+
+def whole_days_between(start: Column | str, end_micros: Column) -> Column:
+    """Whole 24-hour periods from ``start`` to the wall-clock epoch
+    microseconds ``end_micros``, rounded down; NULL if start is NULL.
 
     23:00 to 01:00 the next day is 0 days, unlike a calendar-date difference.
     """
-    micros = wall_clock_micros(end) - wall_clock_micros(start)
+    micros = end_micros - wall_clock_micros(start)
     day = F.lit(_MICROS_PER_DAY)
     # Floor division that also rounds negative spans down.
     return ((micros - F.pmod(micros, day)) / day).cast("long")

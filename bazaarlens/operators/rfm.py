@@ -23,14 +23,13 @@ into one task; Spark reuses the shuffles of the person table for it.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.money import from_cents, line_amount_cents
-from bazaarlens.functions.timing import as_of_column, whole_days_between
+from bazaarlens.functions.timing import AsOf, as_of_micros, whole_days_between
 from bazaarlens.operators.joins import DELIVERED, delivered_orders
 
 PERSON = "customer_unique_id"
@@ -153,12 +152,12 @@ def rfm_table(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | Column | None = None,
+    as_of: AsOf = None,
     status: str = DELIVERED,
 ) -> DataFrame:
     """One row per scored person: recency in whole days before ``as_of``,
     spend and delivered-order frequency. ``as_of`` defaults to now, read once."""
-    as_of_col = as_of_column(as_of)
+    as_of_col = as_of_micros(as_of)
     return person_metrics(purchases, purchase_lines, buyers, status).select(
         PERSON,
         whole_days_between("last_purchase_time", as_of_col).alias("recency"),
@@ -204,9 +203,13 @@ def _scaled(value: Column, lo: Column, hi: Column, scale: float, reverse: bool)
 
 def with_scores(rfm: DataFrame, params: RfmParams = DEFAULT) -> DataFrame:
     """Adds ``recency_score`` (reversed, 0..recency_scale), ``frequency_score``
-    and ``monetary_score`` (0..scale) against the bounds over ``rfm``."""
-    b = _bounds(rfm)
-    return rfm.withColumns(
+    and ``monetary_score`` (0..scale) against the bounds over ``rfm``.
+
+    The bounds subquery is bound to one column first, so the plan holds it
+    once rather than once per use.
+    """
+    b = F.col("_bounds")
+    return rfm.withColumn("_bounds", _bounds(rfm)).withColumns(
         {
             "recency_score": _scaled(
                 F.col("recency").cast("double"), b["recency_min"], b["recency_max"],
@@ -220,7 +223,7 @@ def with_scores(rfm: DataFrame, params: RfmParams = DEFAULT) -> DataFrame:
                 F.col("spend"), b["spend_min"], b["spend_max"], params.monetary_scale, reverse=False
             ),
         }
-    )
+    ).drop("_bounds")
 
 
 def weighted_score(params: RfmParams = DEFAULT) -> Column:
@@ -257,7 +260,7 @@ def scored_people(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | Column | None = None,
+    as_of: AsOf = None,
     params: RfmParams = DEFAULT,
 ) -> DataFrame:
     """Every scored person with metrics, the three scores, weighted score,
@@ -274,7 +277,7 @@ def rfm_profile(
     purchases: DataFrame,
     purchase_lines: DataFrame,
     buyers: DataFrame,
-    as_of: dt.datetime | str | Column | None = None,
+    as_of: AsOf = None,
     params: RfmParams = DEFAULT,
 ) -> DataFrame:
     """The per-person marketing table, in its published column order."""

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.timing import as_of_column, report_date
+from bazaarlens.functions.timing import ReportDate, report_date
 from bazaarlens.operators import clustering, geo, joins, rfm, sales, seasonality
 from bazaarlens.plans.output import shared_dir, write_table
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
@@ -34,10 +34,10 @@ from bazaarlens.sources.tables import (
 AsOf = dt.datetime | str | None
 
 
-def _as_of(spark: SparkSession, base_dir: str, as_of: AsOf) -> Column:
+def _as_of(spark: SparkSession, base_dir: str, as_of: AsOf) -> dt.datetime | str | ReportDate:
     if as_of is None:
         return report_date(read_table(spark, base_dir, "purchases"))
-    return as_of_column(as_of)
+    return as_of
 
 
 def _rfm_inputs(spark: SparkSession, base_dir: str):

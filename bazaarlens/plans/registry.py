@@ -7,20 +7,19 @@ DataFrame. ``run_analysis`` looks one up by name; an unknown name raises
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.functions.timing import as_of_column, report_date
+from bazaarlens.functions.timing import AsOf, report_date
 from bazaarlens.operators import geo, rfm, sales, seasonality
 from bazaarlens.sources.tables import Marketplace
 
 # (tables, as-of time, k of the top-k analyses) -> result
-Analysis = Callable[[Marketplace, Column, int], DataFrame]
+Analysis = Callable[[Marketplace, AsOf, int], DataFrame]
 
 
-def _rfm_segment_shares(t: Marketplace, as_of: Column, k: int) -> DataFrame:
+def _rfm_segment_shares(t: Marketplace, as_of: AsOf, k: int) -> DataFrame:
     return rfm.segment_shares(rfm.scored_people(t.purchases, t.purchase_lines, t.buyers, as_of))
 
 
@@ -57,7 +56,7 @@ ANALYSES: dict[str, Analysis] = {
 
 
 def run_analysis(
-    name: str, tables: Marketplace, as_of: dt.datetime | str | Column | None = None, k: int = 10
+    name: str, tables: Marketplace, as_of: AsOf = None, k: int = 10
 ) -> DataFrame:
     """The result of the analysis called ``name``; as-of defaults to the
     report date of the data (the midnight after the latest purchase)."""
@@ -67,8 +66,6 @@ def run_analysis(
         raise KeyError(f"unknown analysis {name!r}; known: {', '.join(sorted(ANALYSES))}") from None
     if as_of is None:
         as_of = report_date(tables.purchases)
-    else:
-        as_of = as_of_column(as_of)
     return analysis(tables, as_of, k)
 
 

@@ -166,7 +166,7 @@ def test_scores_lie_within_their_ranges(t):
 
 
 def test_whole_days_ignore_the_session_time_zone(spark):
-    from bazaarlens.functions.timing import whole_days_between
+    from bazaarlens.functions.timing import wall_clock_micros, whole_days_between
 
     # 2018-11-04 was a daylight-saving change in Sao Paulo; the span is 48 hours of wall clock.
     df = spark.createDataFrame([("2018-11-03 12:00:00", "2018-11-05 12:00:00")], "a string, b string").select(
@@ -175,6 +175,6 @@ def test_whole_days_ignore_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-        assert df.select(whole_days_between("a", F.col("b"))).collect()[0][0] == 2
+        assert df.select(whole_days_between("a", wall_clock_micros("b"))).collect()[0][0] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
