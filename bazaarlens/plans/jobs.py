@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.timing import ReportDate, report_date
 from bazaarlens.operators import clustering, geo, joins, rfm, sales, seasonality
-from bazaarlens.plans.output import shared_dir, write_table
+from bazaarlens.plans.output import shared_dir, write_table, write_tables
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
 from bazaarlens.sources import quality
 from bazaarlens.sources.tables import (
@@ -353,17 +353,15 @@ def marketplace_report(
     same name. Returns ``result_name`` and ``num_rows`` per written table.
     """
     tables = read_marketplace(spark, base_dir)
-    as_of_col = _as_of(spark, base_dir, as_of)
+    as_of_value = _as_of(spark, base_dir, as_of)
     out = output_dir or shared_dir(spark, "marketplace_report")
-    counts = []
-    for name, analysis in REPORT_ANALYSES.items():
-        result = analysis(tables, as_of_col, k)
-        written = write_table(result, os.path.join(out, name))
-        counts.append(
-            written.agg(F.count(F.lit(1)).alias("num_rows")).select(
-                F.lit(name).alias("result_name"), "num_rows"
-            )
+    results = {name: analysis(tables, as_of_value, k) for name, analysis in REPORT_ANALYSES.items()}
+    counts = [
+        written.agg(F.count(F.lit(1)).alias("num_rows")).select(
+            F.lit(name).alias("result_name"), "num_rows"
         )
+        for name, written in write_tables(results, out).items()
+    ]
     report = counts[0]
     for part in counts[1:]:
         report = report.unionByName(part)

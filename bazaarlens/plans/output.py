@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +45,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables to ``<out_dir>/<name>``, several at a time.
+
+    Each write is its own Spark job; submitting a few from separate threads
+    keeps executors busy while one job waits on its last tasks. Returns the
+    written tables, read back.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {
+            name: pool.submit(write_table, df, os.path.join(out_dir, name)) for name, df in tables.items()
+        }
+        return {name: future.result() for name, future in futures.items()}

@@ -8,14 +8,13 @@ join against distinct reference keys, so a hot key never multiplies rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.plans.output import write_table
+from bazaarlens.plans.output import write_table, write_tables
 from bazaarlens.sources.tables import Marketplace
 
 # The order statuses the marketplace uses, exactly as stored.
@@ -187,11 +186,12 @@ def dedupe_tables(tables: Marketplace, out_dir: str) -> DataFrame:
     case or spaces both stay. The partial aggregation folds copies before the
     shuffle. Returns ``table_name``, ``rows_in`` and ``rows_out`` per table.
     """
+    inputs = tables.as_dict()
+    written = write_tables({name: df.distinct() for name, df in inputs.items()}, out_dir)
     parts = []
-    for name, df in tables.as_dict().items():
-        written = write_table(df.distinct(), os.path.join(out_dir, name))
+    for name, df in inputs.items():
         sides = df.select(F.lit(True).alias("_in")).unionByName(
-            written.select(F.lit(False).alias("_in"))
+            written[name].select(F.lit(False).alias("_in"))
         )
         parts.append(
             sides.agg(

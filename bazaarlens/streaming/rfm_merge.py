@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,9 +45,6 @@ PERSON_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-_EVENT_COLS = ["customer_id", "ts", "freq", "cents", "lines"]
-
-
 def contribution_stream(orders: DataFrame, lines: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Per-buyer-record contributions from the two streams, append-only."""
     delivered = orders.where(F.col("order_status") == F.lit(status)).select(
@@ -172,8 +170,16 @@ def start_rfm_merge(
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = person_deltas(batch, buyers)
-        table.write(merge_people(table.latest_before(batch_id), deltas), batch_id)
+        # The batch plan holds the stateful join, which runs without adaptive
+        # execution; persisting its contributions (bounded by the batch size)
+        # lets the merge that follows be planned adaptively. Lost blocks are
+        # recomputed from the same batch.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            deltas = person_deltas(batch, buyers)
+            table.write(merge_people(table.latest_before(batch_id), deltas), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         events.writeStream.outputMode("append")
