@@ -74,3 +74,18 @@ def test_category_and_seller_rankings(t):
 def test_top_k_returns_all_when_fewer(t):
     rows = sales.top_categories(t.purchase_lines, t.catalog, 10).collect()
     assert [r.sales_rank for r in rows] == [1, 2, 3, 4]
+
+
+def test_named_analysis_over_registered_views(spark):
+    from bazaarlens.plans.registry import run_analysis, tables_from_views
+    from bazaarlens.sources.tables import register_marketplace
+
+    register_marketplace(marketplace(spark), prefix="fixture_")
+    views = tables_from_views(spark, prefix="fixture_")
+    assert "day" in views.purchases.columns and "month" in views.purchases.columns
+    rows = run_analysis("top_sellers", views, k=1).collect()
+    assert rows[0].seller_id == "s1"
+    shares = run_analysis("rfm_segment_shares", views, as_of="2018-04-11 12:00:00").collect()
+    assert sum(r.num_customers for r in shares) == 5
+    with pytest.raises(KeyError):
+        run_analysis("no_such_analysis", views)
