@@ -136,20 +136,22 @@ def category_sales_by_state(
 ) -> DataFrame:
     """Item rows per (customer state, category); every join combination counts.
 
-    Lines are first folded to one row per (order, category), then meet the
-    orders and buyer records, whose repeated rows multiply the counts.
+    Lines meet their orders and buyer records first (repeated rows multiply
+    the counts), are folded to one row per (state, product), and only then
+    meet the catalog, which is unique on product. The join on the hot product
+    keys therefore moves one row per state and product, not every line.
     """
-    per_order = (
-        purchase_lines.select("order_id", "product_id")
-        .join(catalog.select("product_id", CATEGORY), "product_id")
-        .groupBy("order_id", CATEGORY)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    lines = purchase_lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
     orders = purchases.select("order_id", "customer_id")
     states = buyers.select("customer_id", "customer_state")
-    return (
-        per_order.join(orders, "order_id")
+    per_product = (
+        lines.join(orders, "order_id")
         .join(states, "customer_id")
+        .groupBy("customer_state", "product_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_product.join(catalog.select("product_id", CATEGORY), "product_id")
         .groupBy("customer_state", CATEGORY)
         .agg(F.sum("n").alias("num_orders"))
     )
@@ -200,18 +202,14 @@ def top_sellers_per_year(
     purchase_lines: DataFrame, purchases: DataFrame, k: int = 10
 ) -> DataFrame:
     """The k sellers with most item rows in each purchase year; ties by id."""
-    per_order = (
-        purchase_lines.where(F.col("seller_id").isNotNull())
-        .groupBy("order_id", "seller_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    lines = purchase_lines.select("order_id", "seller_id").where(F.col("seller_id").isNotNull())
     years = purchases.select(
         "order_id", F.year("order_purchase_timestamp").alias("year")
     ).where(F.col("year").isNotNull())
     counts = (
-        per_order.join(years, "order_id")
+        lines.join(years, "order_id")
         .groupBy("year", "seller_id")
-        .agg(F.sum("n").alias("num_orders"))
+        .agg(F.count(F.lit(1)).alias("num_orders"))
     )
     return top_k_per_group(
         counts,
