@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.timing import ReportDate, report_date
-from bazaarlens.operators import clustering, geo, joins, rfm, sales, seasonality
+from bazaarlens.operators import clustering, geo, joins, retention, rfm, sales, seasonality
 from bazaarlens.plans.output import shared_dir, write_table, write_tables
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
 from bazaarlens.sources import quality
@@ -338,6 +338,31 @@ def customer_rfm_profile(
     return write_table(profile, output_dir or shared_dir(spark, "customer_rfm_profile"))
 
 
+# --- delivery, revenue and repeat purchasing ----------------------------------
+
+def delivery_performance_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery days and late deliveries per customer state, delivered orders only."""
+    return retention.delivery_performance_by_state(
+        read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "buyers")
+    )
+
+
+def seller_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows, distinct orders and revenue per seller over delivered orders."""
+    return retention.seller_revenue(
+        read_table(spark, base_dir, "purchase_lines"),
+        read_table(spark, base_dir, "purchases"),
+        read_table(spark, base_dir, "merchants"),
+    )
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of people with two or more delivered orders, per first-purchase month."""
+    return retention.repeat_purchase_rate(
+        read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "buyers")
+    )
+
+
 # --- the report ---------------------------------------------------------------------
 
 def marketplace_report(

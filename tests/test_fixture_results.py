@@ -89,3 +89,17 @@ def test_named_analysis_over_registered_views(spark):
     assert sum(r.num_customers for r in shares) == 5
     with pytest.raises(KeyError):
         run_analysis("no_such_analysis", views)
+
+
+def test_seller_revenue_and_repeat_rate(t):
+    from bazaarlens.operators import retention
+
+    revenue = {r.seller_id: (r.item_rows, r.distinct_orders, r.revenue) for r in retention.seller_revenue(t.purchase_lines, t.purchases, t.merchants).collect()}
+    # s3 sold only on a canceled order and a delivered one with a NULL category.
+    assert revenue["s1"] == (4, 3, 285.0)
+    assert revenue["s2"] == (3, 2, 420.0)
+    assert revenue["s3"] == (1, 1, 270.0)
+    cohorts = {(r.cohort_year, r.cohort_month): (r.people, r.repeat_people) for r in retention.repeat_purchase_rate(t.purchases, t.buyers).collect()}
+    # u1 first bought in April 2017 and has three delivered orders.
+    assert cohorts[(2017, 4)] == (1, 1)
+    assert sum(p for p, _ in cohorts.values()) == 6
