@@ -35,6 +35,11 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _rows_where(cond: Column) -> Column:
+    """Input rows, copies included, among distinct rows meeting ``cond``."""
+    return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("long")
+
+
 def _unknown_refs(df: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
     """One row: rows of ``df`` whose non-NULL ``key`` is absent from ``reference``."""
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -43,12 +48,6 @@ def _unknown_refs(df: DataFrame, key: str, reference: DataFrame, ref_key: str) -
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """One row: rows minus distinct rows, as +1 per row and -1 per distinct row."""
-    signed = df.select(F.lit(1).alias("_v")).unionByName(df.distinct().select(F.lit(-1).alias("_v")))
-    return signed.agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("violations"))
-
-
 def _stack(table: str, row: DataFrame) -> DataFrame:
     """A one-row frame of named counts as (table_name, check_name, violations) rows."""
     cols = row.columns
@@ -74,23 +73,24 @@ def raw_table_validation(tables: Marketplace) -> DataFrame:
     """
     parts: list[DataFrame] = []
     for name, df in tables.as_dict().items():
+        # One row per distinct row with its number of copies: every count of
+        # this table comes from this one aggregation (copies fold map-side).
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         key = df.columns[0]
         aggs = [
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col(key).isNull()).alias("null_key"),
+            _rows_where(F.lit(True)).alias("rows"),
+            (_rows_where(F.lit(True)) - F.count(F.lit(1))).alias("repeated_rows"),
+            _rows_where(F.col(key).isNull()).alias("null_key"),
         ]
         if name == "purchases":
             status = F.col("order_status")
-            aggs.append(
-                _count_if(status.isNull() | ~status.isin(*ORDER_STATUSES)).alias("bad_status")
-            )
+            aggs.append(_rows_where(status.isNull() | ~status.isin(*ORDER_STATUSES)).alias("bad_status"))
         if name == "purchase_lines":
             aggs += [
-                _count_if(F.col("price").isNull()).alias("null_price"),
-                _count_if(F.col("freight_value").isNull()).alias("null_freight"),
+                _rows_where(F.col("price").isNull()).alias("null_price"),
+                _rows_where(F.col("freight_value").isNull()).alias("null_freight"),
             ]
-        parts.append(_stack(name, df.agg(*aggs)))
-        parts.append(_as_check(name, "repeated_rows", _repeated_rows(df)))
+        parts.append(_stack(name, copies.agg(*aggs)))
     parts.append(
         _as_check(
             "purchases",
