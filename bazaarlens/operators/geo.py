@@ -118,8 +118,8 @@ def state_spend_summary(
     orders = delivered_orders(purchases, status).select("order_id", "customer_id")
     records = buyers.select("customer_id", "customer_unique_id", "customer_state")
     summary = (
-        orders.join(records, "customer_id")
-        .join(per_order, "order_id", "left")
+        orders.join(per_order, "order_id", "left")
+        .join(records, "customer_id")
         .groupBy("customer_state")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),

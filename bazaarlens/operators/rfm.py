@@ -8,10 +8,10 @@ Plan. The three per-person metrics are built in one aggregation, not as
 three joins of orders to buyers joined again afterwards:
 
 1. lines are summed per order (exact cents, line count) - one shuffle on
-   ``order_id`` with map-side partial sums;
-2. delivered orders meet their buyer records on ``customer_id`` and the
-   per-order totals on ``order_id`` (left join, so orders without lines still
-   count for frequency and recency);
+   ``order_id`` with map-side partial sums, none if lines are bucketed by it;
+2. delivered orders meet the per-order totals on ``order_id`` (left join, so
+   orders without lines still count for frequency and recency), then their
+   buyer records on ``customer_id``;
 3. one ``groupBy`` on the person gives frequency, last purchase, spend and
    the number of lines, with partial aggregation folding the hot person.
 
@@ -118,9 +118,10 @@ def customer_spend(
     People whose delivered orders have no lines are absent; spend is NULL when
     every line has a NULL price or freight.
     """
+    orders = delivered_orders(purchases, status).select("order_id", "customer_id")
     return (
-        _delivered_with_people(purchases, buyers, status)
-        .join(_order_line_totals(purchase_lines), "order_id")
+        orders.join(_order_line_totals(purchase_lines), "order_id")
+        .join(buyers.select("customer_id", PERSON), "customer_id")
         .groupBy(PERSON)
         .agg(from_cents(F.sum("_cents")).alias("spend"))
         .orderBy(F.col("spend").desc_nulls_last(), F.col(PERSON).asc_nulls_last())
@@ -132,10 +133,14 @@ def person_metrics(
 ) -> DataFrame:
     """Per non-NULL person with at least one line on a delivered order:
     frequency, last purchase time and spend, in one aggregation."""
+    orders = delivered_orders(purchases, status).select("order_id", "customer_id", TS)
+    people = buyers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull())
+    # Orders meet their line totals on order_id first: the totals come out of
+    # an aggregation already partitioned by order_id, and tables bucketed by
+    # order_id need no shuffle at all for this join.
     return (
-        _delivered_with_people(purchases, buyers, status)
-        .where(F.col(PERSON).isNotNull())
-        .join(_order_line_totals(purchase_lines), "order_id", "left")
+        orders.join(_order_line_totals(purchase_lines), "order_id", "left")
+        .join(people, "customer_id")
         .groupBy(PERSON)
         .agg(
             F.count(F.lit(1)).alias("frequency"),
