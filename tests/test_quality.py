@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-
 from bazaarlens.sources import quality
 from bazaarlens.sources.tables import read_raw_csv
 from fixture_tables import frame
