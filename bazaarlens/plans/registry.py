@@ -48,6 +48,9 @@ ANALYSES: dict[str, Analysis] = {
         t.purchase_lines, t.catalog, t.category_names
     ),
     "seller_sales": lambda t, a, k: sales.seller_sales(t.purchase_lines, t.merchants),
+    "customer_frequency": lambda t, a, k: rfm.customer_frequency(t.purchases, t.buyers),
+    "customer_last_purchase": lambda t, a, k: rfm.customer_last_purchase(t.purchases, t.buyers),
+    "customer_spend": lambda t, a, k: rfm.customer_spend(t.purchases, t.purchase_lines, t.buyers),
     "rfm_table": lambda t, a, k: rfm.rfm_table(t.purchases, t.purchase_lines, t.buyers, a),
     "rfm_segment_sizes": lambda t, a, k: rfm.segment_sizes(
         rfm.scored_people(t.purchases, t.purchase_lines, t.buyers, a)

@@ -87,6 +87,11 @@ def test_named_analysis_over_registered_views(spark):
     assert rows[0].seller_id == "s1"
     shares = run_analysis("rfm_segment_shares", views, as_of="2018-04-11 12:00:00").collect()
     assert sum(r.num_customers for r in shares) == 5
+    for name in ["customers_per_state", "state_centroids", "city_centroids", "orders_per_date",
+                 "orders_per_month", "orders_per_weekday", "category_sales", "category_avg_price",
+                 "translated_category_prices", "seller_sales", "customer_frequency",
+                 "customer_last_purchase", "customer_spend", "rfm_table", "rfm_segment_sizes"]:
+        assert run_analysis(name, views, as_of="2018-04-11 12:00:00").count() > 0
     with pytest.raises(KeyError):
         run_analysis("no_such_analysis", views)
 
