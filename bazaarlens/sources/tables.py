@@ -91,19 +91,23 @@ def load_marketplace_tables(spark: SparkSession, base_dir: str, prefix: str = ""
     return table_row_counts(views)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a raw CSV table with a header row and inferred column types.
 
     Nothing is dropped. Values are kept as written: outer spaces survive
     (leading and trailing white space are not trimmed on read) and quoted
     commas stay inside their value. Type inference turns an all-digit column
     such as a zip prefix into an integer, so its leading zeros are lost; read
-    with ``read_table`` when declared types are wanted.
+    with ``read_table`` when declared types are wanted. Inference costs one
+    extra pass over the input.
+
+    Large files are split across tasks; set ``multi_line`` when quoted values
+    may hold line breaks, which makes each file a single task.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .csv(path)
     )

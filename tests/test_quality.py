@@ -101,3 +101,13 @@ def test_validation_counts_every_check(spark):
     assert got[("purchase_lines", "null_freight")] == 2
     assert got[("category_names", "rows")] == 0
     assert len(got) == 7 * 3 + 2 + 5
+
+
+def test_raw_csv_multi_line_values(spark, scratch_dir):
+    # Made-up rows; one quoted value holds a line break.
+    rows = [("s1", "01234", "alfa\nbloco 2", "SP"), ("s2", "20000", "beta", "RJ")]
+    df = spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
+    path = os.path.join(scratch_dir, "m.csv")
+    df.write.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    back = {r.seller_id: r.seller_city for r in read_raw_csv(spark, path, multi_line=True).collect()}
+    assert back == {"s1": "alfa\nbloco 2", "s2": "beta"}
