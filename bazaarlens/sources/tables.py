@@ -111,3 +111,21 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Da
         .option("escape", '"')
         .csv(path)
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read a raw table from CSV with its declared types.
+
+    Every column is read as text (no inference pass) and cast by name to the
+    declared type, so zip prefixes keep their leading zeros and timestamps
+    stay zone-free. A value that does not parse as its type becomes NULL.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .csv(path)
+    )
+    return raw.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_TABLES[name].fields]
+    )

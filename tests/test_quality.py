@@ -111,3 +111,19 @@ def test_raw_csv_multi_line_values(spark, scratch_dir):
     df.write.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
     back = {r.seller_id: r.seller_city for r in read_raw_csv(spark, path, multi_line=True).collect()}
     assert back == {"s1": "alfa\nbloco 2", "s2": "beta"}
+
+
+def test_csv_with_declared_types_round_trips_every_table(spark, scratch_dir):
+    from bazaarlens.schema import RAW_TABLES
+    from bazaarlens.sources.tables import read_csv_table, read_table
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    for name in RAW_TABLES:
+        table = read_table(spark, folder, name)
+        path = os.path.join(scratch_dir, f"{name}.csv")
+        (table.write.option("header", True).option("quoteAll", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        back = read_csv_table(spark, path, name)
+        assert back.schema == table.schema
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0, name
