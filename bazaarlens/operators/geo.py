@@ -117,15 +117,18 @@ def state_spend_summary(
     )
     orders = delivered_orders(purchases, status).select("order_id", "customer_id")
     records = buyers.select("customer_id", "customer_unique_id", "customer_state")
-    summary = (
+    # Two levels, (state, person) then state, count people exactly without
+    # the row duplication a distinct count next to other aggregates needs.
+    per_person = (
         orders.join(per_order, "order_id", "left")
         .join(records, "customer_id")
-        .groupBy("customer_state")
-        .agg(
-            F.count(F.lit(1)).alias("delivered_orders"),
-            F.countDistinct("customer_unique_id").alias("num_persons"),
-            from_cents(F.sum("cents")).alias("spend"),
-        )
+        .groupBy("customer_state", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+    )
+    summary = per_person.groupBy("customer_state").agg(
+        F.sum("n").alias("delivered_orders"),
+        F.count("customer_unique_id").alias("num_persons"),
+        from_cents(F.sum("cents")).alias("spend"),
     )
     centres = state_centroids(geo_points).withColumnRenamed("geolocation_state", "customer_state")
     return summary.join(centres, "customer_state", "left").select(

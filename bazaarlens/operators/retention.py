@@ -61,14 +61,17 @@ def seller_revenue(
         "order_id", "seller_id", line_amount_cents().alias("cents")
     )
     orders = delivered_orders(purchases, status).select("order_id")
-    per_seller = (
+    # Two levels, (seller, order) then seller, count orders exactly without
+    # the row duplication a distinct count next to other aggregates needs.
+    per_order = (
         lines.join(orders, "order_id")
-        .groupBy("seller_id")
-        .agg(
-            F.count(F.lit(1)).alias("item_rows"),
-            F.countDistinct("order_id").alias("distinct_orders"),
-            from_cents(F.sum("cents")).alias("revenue"),
-        )
+        .groupBy("seller_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+    )
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("n").alias("item_rows"),
+        F.count(F.lit(1)).alias("distinct_orders"),
+        from_cents(F.sum("cents")).alias("revenue"),
     )
     sellers = merchants.select("seller_id", "seller_zip_code_prefix", "seller_city")
     return per_seller.join(sellers, "seller_id").select(
