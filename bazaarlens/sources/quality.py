@@ -114,12 +114,6 @@ def raw_table_validation(tables: Marketplace) -> DataFrame:
 
 # --- quarantine -------------------------------------------------------------
 
-LINE_CHECKS = [
-    "null_product", "null_seller", "null_price", "null_freight",
-    "negative_amount", "unknown_order", "unknown_product", "unknown_seller",
-]
-
-
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
