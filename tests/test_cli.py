@@ -24,14 +24,18 @@ def test_cli_lists_runs_and_reports(spark, scratch_dir, capsys):
     )
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
+
+
 def test_report_rerun_replaces_output_with_identical_content(spark, scratch_dir):
     from bazaarlens.plans import jobs
 
     data = os.path.join(data_root(), "odd")
     first = {r.result_name: r.num_rows for r in jobs.marketplace_report(spark, data, output_dir=scratch_dir).collect()}
-    snapshot = {name: sorted(map(tuple, spark.read.parquet(os.path.join(scratch_dir, name)).collect())) for name in first}
+    snapshot = {name: _rows(spark.read.parquet(os.path.join(scratch_dir, name))) for name in first}
     second = {r.result_name: r.num_rows for r in jobs.marketplace_report(spark, data, output_dir=scratch_dir).collect()}
     assert first == second
     for name, rows in snapshot.items():
-        again = sorted(map(tuple, spark.read.parquet(os.path.join(scratch_dir, name)).collect()))
+        again = _rows(spark.read.parquet(os.path.join(scratch_dir, name)))
         assert again == rows, name
