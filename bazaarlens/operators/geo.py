@@ -136,6 +136,31 @@ def state_spend_summary(
     )
 
 
+def persons_in_several_states(buyers: DataFrame) -> DataFrame:
+    """People whose buyer records lie in more than one state: how many
+    records and states they have, and the sorted list of those states.
+
+    A person counts in every state of ``persons_per_state`` and
+    ``tier_by_state``; this table sizes that double counting. Records with a
+    NULL state are counted as records but name no state. The state list is
+    bounded by the number of states, whatever the person's record count.
+    """
+    per_state = (
+        buyers.where(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id", "customer_state")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_state.groupBy("customer_unique_id")
+        .agg(
+            F.sum("n").alias("num_records"),
+            F.count("customer_state").alias("num_states"),
+            F.sort_array(F.collect_list("customer_state")).alias("states"),
+        )
+        .where(F.col("num_states") > 1)
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 CUSTOMERS_PER_STATE_SQL = """
@@ -207,3 +232,15 @@ FROM per_state p
 LEFT JOIN item_spend s ON s.customer_state IS NOT DISTINCT FROM p.customer_state
 LEFT JOIN centres g ON g.geolocation_state = p.customer_state
 """
+
+PERSONS_IN_SEVERAL_STATES_SQL = """
+WITH per_state AS (
+  SELECT customer_unique_id, customer_state, count(*) AS n
+  FROM buyers WHERE customer_unique_id IS NOT NULL
+  GROUP BY customer_unique_id, customer_state
+)
+SELECT customer_unique_id, sum(n)::BIGINT AS num_records, count(customer_state) AS num_states,
+       list_sort(list(customer_state) FILTER (WHERE customer_state IS NOT NULL)) AS states
+FROM per_state GROUP BY customer_unique_id
+HAVING count(customer_state) > 1
+"""

@@ -246,6 +246,11 @@ def persons_per_state_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.persons_per_state_approx(read_table(spark, base_dir, "buyers"))
 
 
+def persons_in_several_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People with buyer records in more than one state, with those states."""
+    return geo.persons_in_several_states(read_table(spark, base_dir, "buyers"))
+
+
 def state_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.state_centroids(read_table(spark, base_dir, "geo_points"))
 

@@ -108,3 +108,10 @@ def test_seller_revenue_and_repeat_rate(t):
     # u1 first bought in April 2017 and has three delivered orders.
     assert cohorts[(2017, 4)] == (1, 1)
     assert sum(p for p, _ in cohorts.values()) == 6
+
+
+def test_persons_in_several_states(t):
+    rows = {r.customer_unique_id: r for r in geo.persons_in_several_states(t.buyers).collect()}
+    assert set(rows) == {"u1"}
+    assert rows["u1"].num_records == 3 and rows["u1"].num_states == 2
+    assert list(rows["u1"].states) == ["RJ", "SP"]
