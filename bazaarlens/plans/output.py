@@ -12,6 +12,7 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,11 +52,14 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int =
     """Write independent tables to ``<out_dir>/<name>``, several at a time.
 
     Each write is its own Spark job; submitting a few from separate threads
-    keeps executors busy while one job waits on its last tasks. Returns the
-    written tables, read back.
+    keeps executors busy while one job waits on its last tasks. The threads
+    inherit the caller's job group and scheduler pool. Returns the written
+    tables, read back.
     """
+    if not tables:
+        return {}
+    session = next(iter(tables.values())).sparkSession
+    write = inheritable_thread_target(session)(write_table)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {
-            name: pool.submit(write_table, df, os.path.join(out_dir, name)) for name, df in tables.items()
-        }
+        futures = {name: pool.submit(write, df, os.path.join(out_dir, name)) for name, df in tables.items()}
         return {name: future.result() for name, future in futures.items()}

@@ -83,3 +83,40 @@ def test_calendar_counts_sum_to_rows(spark, orders):
     for counts in (seasonality.orders_per_date(o), seasonality.orders_per_month(o), seasonality.orders_per_weekday(o),
                    seasonality.orders_per_hour_of_day(o), seasonality.orders_per_year_month(o)):
         assert sum(r.num_orders for r in counts.collect()) == len(orders)
+
+
+ids = st.sampled_from(["a", "b", "c", None])
+line_rows = st.lists(
+    st.tuples(ids, st.integers(1, 3), ids, ids, money, st.one_of(money, st.just(-1.0))),
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), phases=NO_SHRINK)
+@given(rows=line_rows)
+def test_quarantine_reasons_match_brute_force(spark, rows):
+    from bazaarlens.sources.quality import flag_invalid_lines
+
+    lines = frame(spark, "purchase_lines",
+                  ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"], rows)
+    orders = frame(spark, "purchases", ["order_id"], [("a",), ("a",), ("b",)])
+    catalog = frame(spark, "catalog", ["product_id"], [("a",), ("c",)])
+    merchants = frame(spark, "merchants", ["seller_id"], [("b",)])
+
+    def reason(order, product, seller, price, freight):
+        checks = [
+            (lambda: product is None, "null_product"), (lambda: seller is None, "null_seller"),
+            (lambda: price is None, "null_price"), (lambda: freight is None, "null_freight"),
+            (lambda: price < 0 or freight < 0, "negative_amount"),
+            (lambda: order not in {"a", "b"}, "unknown_order"),
+            (lambda: product not in {"a", "c"}, "unknown_product"),
+            (lambda: seller != "b", "unknown_seller"),
+        ]
+        for failed, name in checks:
+            if failed():
+                return name
+        return None
+
+    want = sorted((r[0] or "", r[1], reason(r[0], r[2], r[3], r[4], r[5]) or "") for r in rows)
+    got = sorted((r.order_id or "", r.order_item_id, r.reason or "") for r in flag_invalid_lines(lines, orders, catalog, merchants).collect())
+    assert got == want
