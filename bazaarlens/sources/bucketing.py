@@ -29,9 +29,11 @@ def bucket_marketplace(
     in their place. ``buckets`` should match the shuffle partition count the
     analyses run with, so the other side of a join lines up without a shuffle.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not database.replace("_", "").isalnum():
+        raise ValueError(f"database name must be letters, digits and underscores: {database!r}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     current = tables.as_dict()
     for name, key in BUCKET_KEYS.items():
-        _save_bucketed(current[name], f"{database}.{name}", key, buckets)
-        current[name] = spark.table(f"{database}.{name}")
+        _save_bucketed(current[name], f"`{database}`.`{name}`", key, buckets)
+        current[name] = spark.table(f"`{database}`.`{name}`")
     return Marketplace(**current)
