@@ -115,3 +115,15 @@ def test_persons_in_several_states(t):
     assert set(rows) == {"u1"}
     assert rows["u1"].num_records == 3 and rows["u1"].num_states == 2
     assert list(rows["u1"].states) == ["RJ", "SP"]
+
+
+def test_calendar_counts_ignore_the_session_time_zone(spark, t):
+    base = [tuple(r) for r in seasonality.orders_per_weekday_hour(t.purchases).collect()]
+    dates = [tuple(r) for r in seasonality.orders_per_date(t.purchases).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert [tuple(r) for r in seasonality.orders_per_weekday_hour(t.purchases).collect()] == base
+        assert [tuple(r) for r in seasonality.orders_per_date(t.purchases).collect()] == dates
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
