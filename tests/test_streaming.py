@@ -119,3 +119,39 @@ def test_person_table_snapshots_replace_on_replay(spark, scratch_dir):
     assert table.latest_before(1).collect()[0].frequency == 1
     table.write(people.withColumn("frequency", F.lit(2).cast("long")), 1)
     assert table.latest_before(None).collect()[0].frequency == 2
+
+
+def _forget_last_commit(checkpoint):
+    """Remove the newest commit marker, as a crash between the sink's write
+    and the commit would leave it, so a restart replays that batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_count_once(spark, t, scratch_dir):
+    orders_dir, lines_dir = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "lines")
+    table, ckpt = os.path.join(scratch_dir, "people"), os.path.join(scratch_dir, "ckpt")
+    orders = t.purchases.orderBy("order_id").collect()
+    lines = t.purchase_lines.orderBy("order_id", "price").collect()
+    arrive(spark.createDataFrame(orders[:4], t.purchases.schema), orders_dir, "o1")
+    arrive(spark.createDataFrame(lines, t.purchase_lines.schema), lines_dir, "l1")
+    arrive(spark.createDataFrame(orders[4:], t.purchases.schema), orders_dir, "o2")
+    first = as_set(rfm_merge.run_rfm_merge(spark, orders_dir, lines_dir, t.buyers, table, ckpt, max_files_per_trigger=1))
+    last = _forget_last_commit(ckpt)
+    replayed = as_set(rfm_merge.run_rfm_merge(spark, orders_dir, lines_dir, t.buyers, table, ckpt, max_files_per_trigger=1))
+    assert os.path.exists(os.path.join(ckpt, "commits", str(last)))  # the batch ran again
+    assert replayed == first
+
+    src, out, cck = (os.path.join(scratch_dir, p) for p in ("src", "out", "cck"))
+    arrive(spark.createDataFrame(orders[:5], t.purchases.schema), src, "a")
+    arrive(spark.createDataFrame(orders[5:], t.purchases.schema), src, "b")
+    counted = as_set(counts.run_orders_per_date_stream(spark, src, out, cck, max_files_per_trigger=1))
+    last = _forget_last_commit(cck)
+    assert as_set(counts.run_orders_per_date_stream(spark, src, out, cck, max_files_per_trigger=1)) == counted
+    assert os.path.exists(os.path.join(cck, "commits", str(last)))
+    assert counted == as_set(seasonality.orders_per_date(t.purchases))
