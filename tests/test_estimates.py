@@ -64,3 +64,17 @@ def test_kmeans_segments_are_ordered_by_strength(spark):
         strength.setdefault(r.segment, []).append(w)
     means = [sum(v) / len(v) for _, v in sorted(strength.items())]
     assert means == sorted(means)
+
+
+def test_kmeans_assigns_points_to_the_nearest_segment_mean(spark):
+    import numpy as np
+
+    t = read_marketplace(spark, os.path.join(data_root(), "sf0.01"))
+    scored = rfm.scored_people(t.purchases, t.purchase_lines, t.buyers, AS_OF)
+    rows = clustering.kmeans_segments(scored, k=5).collect()
+    points = np.array([[r.recency_score, r.frequency_score, r.monetary_score or 0.0] for r in rows])
+    labels = np.array([r.segment for r in rows])
+    segments = sorted(set(labels))
+    means = np.array([points[labels == s].mean(axis=0) for s in segments])
+    nearest = np.array(segments)[np.argmin(((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == labels).mean() >= 0.98
