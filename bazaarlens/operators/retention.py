@@ -107,6 +107,58 @@ def repeat_purchase_rate(purchases: DataFrame, buyers: DataFrame, status: str =
     )
 
 
+def seller_shipping_delays(
+    purchase_lines: DataFrame, purchases: DataFrame, merchants: DataFrame
+) -> DataFrame:
+    """Per known seller, over items whose order was handed to the carrier:
+    items shipped, items handed over after their shipping limit, and that
+    share. Every (line, order row) pair counts, any status. Items are counted
+    per seller before the merchants table is consulted."""
+    lines = purchase_lines.where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id", "shipping_limit_date"
+    )
+    handed = purchases.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date"
+    )
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_seller = (
+        lines.join(handed, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("items_shipped"),
+            F.count(F.when(late, F.lit(1))).alias("late_items"),
+        )
+    )
+    return per_seller.join(merchants.select("seller_id"), "seller_id", "left_semi").withColumn(
+        "late_share_pct", F.lit(100.0) * F.col("late_items") / F.col("items_shipped")
+    )
+
+
+def category_revenue_by_month(
+    purchase_lines: DataFrame, purchases: DataFrame, catalog: DataFrame, status: str = DELIVERED
+) -> DataFrame:
+    """Per (category, purchase year, month) over lines of delivered orders:
+    item rows and revenue (price + freight, exact; NULL when nothing adds).
+    NULL category and NULL purchase time form their own groups. Lines are
+    folded per (product, year, month) before the catalog is joined."""
+    lines = purchase_lines.where(F.col("product_id").isNotNull()).select(
+        "order_id", "product_id", line_amount_cents().alias("cents")
+    )
+    orders = delivered_orders(purchases, status).select(
+        "order_id", F.year(TS).alias("year"), F.month(TS).alias("month")
+    )
+    per_product = (
+        lines.join(orders, "order_id")
+        .groupBy("product_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+    )
+    return (
+        per_product.join(catalog.select("product_id", "product_category_name"), "product_id")
+        .groupBy("product_category_name", "year", "month")
+        .agg(F.sum("n").alias("item_rows"), from_cents(F.sum("cents")).alias("revenue"))
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 DELIVERY_PERFORMANCE_BY_STATE_SQL = """
@@ -150,3 +202,26 @@ SELECT year(first_purchase)::INTEGER AS cohort_year, month(first_purchase)::INTE
        100.0 * (count(*) FILTER (WHERE orders >= 2))::DOUBLE / count(*)::DOUBLE AS repeat_share_pct
 FROM p GROUP BY 1, 2
 """
+
+SELLER_SHIPPING_DELAYS_SQL = """
+SELECT l.seller_id, count(*) AS items_shipped,
+       count(*) FILTER (WHERE o.order_delivered_carrier_date > l.shipping_limit_date) AS late_items,
+       100.0 * (count(*) FILTER (WHERE o.order_delivered_carrier_date > l.shipping_limit_date))::DOUBLE
+           / count(*)::DOUBLE AS late_share_pct
+FROM purchase_lines l JOIN purchases o ON o.order_id = l.order_id
+WHERE o.order_delivered_carrier_date IS NOT NULL
+  AND l.seller_id IN (SELECT seller_id FROM merchants)
+GROUP BY l.seller_id
+"""
+
+CATEGORY_REVENUE_BY_MONTH_SQL = """
+SELECT c.product_category_name, year(o.order_purchase_timestamp)::INTEGER AS year,
+       month(o.order_purchase_timestamp)::INTEGER AS month, count(*) AS item_rows,
+       sum(round(l.price * 100)::BIGINT + round(l.freight_value * 100)::BIGINT)::DOUBLE / 100.0
+           AS revenue
+FROM purchase_lines l
+JOIN purchases o ON o.order_id = l.order_id
+JOIN catalog c ON c.product_id = l.product_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1, 2, 3
+"""

@@ -361,6 +361,24 @@ def seller_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def seller_shipping_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items handed to the carrier after their shipping limit, per seller."""
+    return retention.seller_shipping_delays(
+        read_table(spark, base_dir, "purchase_lines"),
+        read_table(spark, base_dir, "purchases"),
+        read_table(spark, base_dir, "merchants"),
+    )
+
+
+def category_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows and revenue per category and purchase month, delivered orders only."""
+    return retention.category_revenue_by_month(
+        read_table(spark, base_dir, "purchase_lines"),
+        read_table(spark, base_dir, "purchases"),
+        read_table(spark, base_dir, "catalog"),
+    )
+
+
 def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of people with two or more delivered orders, per first-purchase month."""
     return retention.repeat_purchase_rate(
