@@ -29,7 +29,7 @@ AsOf = dt.datetime | str | Column | ReportDate | None
 
 
 def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
-    """The reference time for recency: the given one, or now, read once.
+    """The as-of time for recency: the given one, or now, read once.
 
     Reading the clock once in the caller and passing it down as a literal
     keeps every bound and score of one run on the same clock.
@@ -37,8 +37,10 @@ def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
     if as_of is None:
         return dt.datetime.now().replace(microsecond=0)
     if isinstance(as_of, str):
-        return dt.datetime.fromisoformat(as_of)
-    return as_of
+        as_of = dt.datetime.fromisoformat(as_of)
+    # Raw times are wall-clock times without a zone; a zone-aware as-of time
+    # is taken at its own wall clock.
+    return as_of.replace(tzinfo=None)
 
 
 def wall_clock_micros(ts: Column | str) -> Column:

@@ -178,3 +178,14 @@ def test_whole_days_ignore_the_session_time_zone(spark):
         assert df.select(whole_days_between("a", wall_clock_micros("b"))).collect()[0][0] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_as_of_accepts_text_naive_and_zoned_times(t):
+    import datetime as dt
+
+    naive = rfm.rfm_table(t.purchases, t.purchase_lines, t.buyers, dt.datetime(2018, 4, 11, 12)).collect()
+    zoned = rfm.rfm_table(
+        t.purchases, t.purchase_lines, t.buyers, dt.datetime(2018, 4, 11, 12, tzinfo=dt.timezone(dt.timedelta(hours=-3)))
+    ).collect()
+    text = rfm.rfm_table(t.purchases, t.purchase_lines, t.buyers, AS_OF).collect()
+    assert sorted(map(tuple, naive)) == sorted(map(tuple, zoned)) == sorted(map(tuple, text))
