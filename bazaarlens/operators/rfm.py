@@ -29,7 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.money import from_cents, line_amount_cents
-from bazaarlens.functions.timing import AsOf, as_of_micros, whole_days_between
+from bazaarlens.functions.timing import (
+    AsOf,
+    ReportDate,
+    as_of_micros,
+    wall_clock_micros,
+    whole_days_between,
+)
 from bazaarlens.operators.joins import DELIVERED, delivered_orders
 
 PERSON = "customer_unique_id"
@@ -349,6 +355,33 @@ def spend_quantiles_by_tier(scored: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+def tier_transitions(
+    purchases: DataFrame,
+    purchase_lines: DataFrame,
+    buyers: DataFrame,
+    before: AsOf,
+    after: AsOf,
+    params: RfmParams = DEFAULT,
+) -> DataFrame:
+    """People per (tier at ``before``, tier at ``after``).
+
+    Each side scores people as of its own time over the orders placed
+    before that time (orders without a purchase time belong to neither), as
+    a report run on that date would have. ``from_tier`` is NULL for people
+    not yet scored at ``before``.
+    """
+
+    def tiers(as_of: Column, name: str) -> DataFrame:
+        orders = purchases.where(wall_clock_micros(TS) < as_of)
+        scored = scored_people(orders, purchase_lines, buyers, ReportDate(as_of), params)
+        return scored.select(PERSON, F.col("rfm_final_score").alias(name))
+
+    moved = tiers(as_of_micros(after), "to_tier").join(
+        tiers(as_of_micros(before), "from_tier"), PERSON, "full_outer"
+    )
+    return moved.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("num_customers"))
+
+
 def orders_without_items(purchases: DataFrame, purchase_lines: DataFrame) -> DataFrame:
     """Orders with no line at all, one row per distinct order id."""
     with_lines = purchase_lines.select("order_id")
@@ -361,58 +394,87 @@ def orders_without_items(purchases: DataFrame, purchase_lines: DataFrame) -> Dat
 
 # Reference SQL (DuckDB dialect), for as_of 2021-10-01 00:00:00.
 
-RFM_SCORES_CTE_SQL = """
-WITH delivered AS (
+def rfm_chain_sql(as_of: str, orders: str = "purchases", suffix: str = "") -> str:
+    """DuckDB common table expressions scoring people as of ``as_of`` (text
+    timestamp) over the order rows ``orders`` (a table or subquery); each name
+    carries ``suffix`` so two chains can share one query."""
+    s = suffix
+    return f"""delivered{s} AS (
   SELECT o.order_id, o.order_purchase_timestamp, b.customer_unique_id
-  FROM purchases o JOIN buyers b ON b.customer_id = o.customer_id
+  FROM {orders} o JOIN buyers b ON b.customer_id = o.customer_id
   WHERE o.order_status = 'delivered'
-), freq AS (
+), freq{s} AS (
   SELECT customer_unique_id, count(*) AS frequency,
          max(order_purchase_timestamp) AS last_purchase_time
-  FROM delivered GROUP BY customer_unique_id
-), spend AS (
+  FROM delivered{s} GROUP BY customer_unique_id
+), spend{s} AS (
   SELECT d.customer_unique_id,
          sum(round(l.price * 100)::BIGINT + round(l.freight_value * 100)::BIGINT)::DOUBLE
              / 100.0 AS spend
-  FROM delivered d JOIN purchase_lines l ON l.order_id = d.order_id
+  FROM delivered{s} d JOIN purchase_lines l ON l.order_id = d.order_id
   GROUP BY d.customer_unique_id
-), rfm AS (
+), rfm{s} AS (
   SELECT f.customer_unique_id,
-         floor((epoch_us(TIMESTAMP '2021-10-01 00:00:00')
+         floor((epoch_us(TIMESTAMP '{as_of}')
                 - epoch_us(f.last_purchase_time)) / 86400000000.0)::BIGINT AS recency,
-         s.spend, f.frequency
-  FROM freq f JOIN spend s ON s.customer_unique_id = f.customer_unique_id
-), b AS (
+         sp.spend, f.frequency
+  FROM freq{s} f JOIN spend{s} sp ON sp.customer_unique_id = f.customer_unique_id
+), b{s} AS (
   SELECT min(recency)::DOUBLE AS rmin, max(recency)::DOUBLE AS rmax,
          min(frequency)::DOUBLE AS fmin, max(frequency)::DOUBLE AS fmax,
          min(spend) AS mmin, max(spend) AS mmax
-  FROM rfm
-), scored AS (
-  SELECT rfm.*,
+  FROM rfm{s}
+), scored{s} AS (
+  SELECT rfm{s}.*,
          CASE WHEN recency IS NULL THEN NULL WHEN rmax = rmin THEN 0.0
               ELSE 200.0 * (1.0 - (recency::DOUBLE - rmin) / (rmax - rmin)) END AS recency_score,
          CASE WHEN frequency IS NULL THEN NULL WHEN fmax = fmin THEN 0.0
               ELSE 100.0 * (frequency::DOUBLE - fmin) / (fmax - fmin) END AS frequency_score,
          CASE WHEN spend IS NULL THEN NULL WHEN mmax = mmin THEN 0.0
               ELSE 100.0 * (spend - mmin) / (mmax - mmin) END AS monetary_score
-  FROM rfm, b
-), weighted AS (
+  FROM rfm{s}, b{s}
+), weighted{s} AS (
   SELECT *, 0.05::DOUBLE * (0.45::DOUBLE * recency_score + 0.30::DOUBLE * frequency_score
                             + 0.25::DOUBLE * monetary_score) AS rfm_score
-  FROM scored
-), tiered AS (
+  FROM scored{s}
+), tiered{s} AS (
   SELECT *, (CASE WHEN rfm_score IS NULL OR isnan(rfm_score) THEN 5
                   WHEN rfm_score <= 1.2 THEN 1 WHEN rfm_score <= 2.5 THEN 2
                   WHEN rfm_score <= 3.5 THEN 3 WHEN rfm_score <= 4.2 THEN 4
                   ELSE 5 END)::INTEGER AS rfm_final_score
-  FROM weighted
-), named AS (
+  FROM weighted{s}
+), named{s} AS (
   SELECT *, CASE rfm_final_score WHEN 5 THEN 'Top Customers'
                  WHEN 4 THEN 'High Value Customer' WHEN 3 THEN 'Medium Customer'
                  WHEN 2 THEN 'Low Value Customer' WHEN 1 THEN 'Lost Customer' END AS segment
-  FROM tiered
-)
+  FROM tiered{s}
+)"""
+
+
+RFM_SCORES_CTE_SQL = "\nWITH " + rfm_chain_sql("2021-10-01 00:00:00") + "\n"
+
+_WINDOW_START = "2021-07-03 00:00:00"
+_WINDOW_END = "2021-10-01 00:00:00"
+
+RFM_TIER_TRANSITIONS_SQL = (
+    "WITH "
+    + rfm_chain_sql(
+        _WINDOW_START,
+        f"(SELECT * FROM purchases WHERE order_purchase_timestamp < TIMESTAMP '{_WINDOW_START}')",
+        "_before",
+    )
+    + ",\n"
+    + rfm_chain_sql(
+        _WINDOW_END,
+        f"(SELECT * FROM purchases WHERE order_purchase_timestamp < TIMESTAMP '{_WINDOW_END}')",
+        "_after",
+    )
+    + """
+SELECT p.rfm_final_score AS from_tier, n.rfm_final_score AS to_tier, count(*) AS num_customers
+FROM tiered_after n FULL OUTER JOIN tiered_before p ON p.customer_unique_id = n.customer_unique_id
+GROUP BY 1, 2
 """
+)
 
 CUSTOMER_FREQUENCY_SQL = """
 SELECT b.customer_unique_id, count(*) AS frequency

@@ -321,6 +321,15 @@ def rfm_segment_shares(spark: SparkSession, base_dir: str, as_of: AsOf = None) -
     return rfm.segment_shares(_scored(spark, base_dir, as_of))
 
 
+def rfm_tier_transitions(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """People moving between RFM tiers from ``days`` before the report date
+    to the report date, each side scored over the orders placed before it."""
+    purchases, lines, buyers = _rfm_inputs(spark, base_dir)
+    after = report_date(read_table(spark, base_dir, "purchases"))
+    before = ReportDate(after.micros - F.lit(days * 86_400_000_000))
+    return rfm.tier_transitions(purchases, lines, buyers, before, after)
+
+
 def tier_by_state(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
     return rfm.tier_by_state(_scored(spark, base_dir, as_of), read_table(spark, base_dir, "buyers"))
 

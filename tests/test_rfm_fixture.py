@@ -189,3 +189,12 @@ def test_as_of_accepts_text_naive_and_zoned_times(t):
     ).collect()
     text = rfm.rfm_table(t.purchases, t.purchase_lines, t.buyers, AS_OF).collect()
     assert sorted(map(tuple, naive)) == sorted(map(tuple, zoned)) == sorted(map(tuple, text))
+
+
+def test_tier_transitions_score_each_date_over_its_own_orders(t):
+    # Before 2018-03-01: u1 (o2, o3; recency 23, 2 orders, 300), u4 (o6; 18, 1,
+    # 270) and u5 (o7; 58, 1, 20) are scored, u6 has no lines. Scores: u1 6.69
+    # and u4 5.62 (tier 5), u5 0 (tier 1). u2 and u3 are new by the later date.
+    got = {(r.from_tier, r.to_tier): r.num_customers for r in rfm.tier_transitions(
+        t.purchases, t.purchase_lines, t.buyers, "2018-03-01 00:00:00", AS_OF).collect()}
+    assert got == {(5, 5): 1, (5, 2): 1, (1, 1): 1, (None, 4): 1, (None, 3): 1}
