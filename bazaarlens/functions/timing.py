@@ -80,6 +80,19 @@ def report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> R
     return ReportDate(purchases.agg(wall_clock_micros(midnight).alias("as_of")).scalar())
 
 
+def read_report_date(purchases: DataFrame, ts: str = "order_purchase_timestamp") -> dt.datetime | None:
+    """The midnight after the latest purchase, read once as a value.
+
+    One aggregate over one column returns a single timestamp; queries built
+    with it carry a literal instead of a subquery, which keeps their plans
+    small. None when no purchase has a time.
+    """
+    latest = purchases.agg(F.max(ts).alias("latest")).first()["latest"]
+    if latest is None:
+        return None
+    return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time())
+
+
 def whole_days_between(start: Column | str, end_micros: Column) -> Column:
     """Whole 24-hour periods from ``start`` to the wall-clock epoch
     microseconds ``end_micros``, rounded down; NULL if start is NULL.

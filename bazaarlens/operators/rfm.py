@@ -212,6 +212,23 @@ def _scaled(value: Column, lo: Column, hi: Column, scale: float, reverse: bool)
     return F.when(value.isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(0.0)).otherwise(scaled)
 
 
+def _score_columns(params: RfmParams) -> dict[str, Column]:
+    b = F.col("_bounds")
+    return {
+        "recency_score": _scaled(
+            F.col("recency").cast("double"), b["recency_min"], b["recency_max"],
+            params.recency_scale, reverse=True,
+        ),
+        "frequency_score": _scaled(
+            F.col("frequency").cast("double"), b["frequency_min"], b["frequency_max"],
+            params.frequency_scale, reverse=False,
+        ),
+        "monetary_score": _scaled(
+            F.col("spend"), b["spend_min"], b["spend_max"], params.monetary_scale, reverse=False
+        ),
+    }
+
+
 def with_scores(rfm: DataFrame, params: RfmParams = DEFAULT) -> DataFrame:
     """Adds ``recency_score`` (reversed, 0..recency_scale), ``frequency_score``
     and ``monetary_score`` (0..scale) against the bounds over ``rfm``.
@@ -219,22 +236,9 @@ def with_scores(rfm: DataFrame, params: RfmParams = DEFAULT) -> DataFrame:
     The bounds subquery is bound to one column first, so the plan holds it
     once rather than once per use.
     """
-    b = F.col("_bounds")
-    return rfm.withColumn("_bounds", _bounds(rfm)).withColumns(
-        {
-            "recency_score": _scaled(
-                F.col("recency").cast("double"), b["recency_min"], b["recency_max"],
-                params.recency_scale, reverse=True,
-            ),
-            "frequency_score": _scaled(
-                F.col("frequency").cast("double"), b["frequency_min"], b["frequency_max"],
-                params.frequency_scale, reverse=False,
-            ),
-            "monetary_score": _scaled(
-                F.col("spend"), b["spend_min"], b["spend_max"], params.monetary_scale, reverse=False
-            ),
-        }
-    ).drop("_bounds")
+    with_bounds = rfm.withColumn("_bounds", _bounds(rfm))
+    scores = _score_columns(params)
+    return with_bounds.select(*rfm.columns, *[col.alias(name) for name, col in scores.items()])
 
 
 def weighted_score(params: RfmParams = DEFAULT) -> Column:
@@ -277,10 +281,15 @@ def scored_people(
     """Every scored person with metrics, the three scores, weighted score,
     tier (``rfm_final_score``) and segment name, from one clock reading."""
     rfm = rfm_table(purchases, purchase_lines, buyers, as_of, params.status)
-    scored = with_scores(rfm, params).withColumn("rfm_score", weighted_score(params))
-    tier = tier_of(F.col("rfm_score"), params)
-    return scored.withColumn("rfm_final_score", tier).withColumn(
-        "segment", segment_name(F.col("rfm_final_score"))
+    scored = with_scores(rfm, params)
+    # Weighted score, tier and name in one projection over the scores.
+    score = weighted_score(params)
+    tier = tier_of(score, params)
+    return scored.select(
+        "*",
+        score.alias("rfm_score"),
+        tier.alias("rfm_final_score"),
+        segment_name(tier).alias("segment"),
     )
 
 

@@ -8,8 +8,9 @@ those write under ``output_dir``, or under the session's shared checkpoint
 folder when none is given, and return what they wrote.
 
 RFM jobs measure recency from the report date of the data, the midnight
-after the latest purchase, unless an ``as_of`` time is given; the library
-operators themselves default to the current time.
+after the latest purchase, read once per job with a one-column aggregate,
+unless an ``as_of`` time is given; the library operators themselves default
+to the current time.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.timing import ReportDate, report_date
+from bazaarlens.functions.timing import read_report_date
 from bazaarlens.operators import clustering, geo, joins, retention, rfm, sales, seasonality
 from bazaarlens.plans.output import shared_dir, write_table, write_tables
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
@@ -34,9 +35,10 @@ from bazaarlens.sources.tables import (
 AsOf = dt.datetime | str | None
 
 
-def _as_of(spark: SparkSession, base_dir: str, as_of: AsOf) -> dt.datetime | str | ReportDate:
+def _as_of(spark: SparkSession, base_dir: str, as_of: AsOf) -> dt.datetime | str | None:
+    """The given as-of time, or the report date of the data (read once)."""
     if as_of is None:
-        return report_date(read_table(spark, base_dir, "purchases"))
+        return read_report_date(read_table(spark, base_dir, "purchases"))
     return as_of
 
 
@@ -325,8 +327,8 @@ def rfm_tier_transitions(spark: SparkSession, base_dir: str, days: int = 90) ->
     """People moving between RFM tiers from ``days`` before the report date
     to the report date, each side scored over the orders placed before it."""
     purchases, lines, buyers = _rfm_inputs(spark, base_dir)
-    after = report_date(read_table(spark, base_dir, "purchases"))
-    before = ReportDate(after.micros - F.lit(days * 86_400_000_000))
+    after = read_report_date(purchases)
+    before = None if after is None else after - dt.timedelta(days=days)
     return rfm.tier_transitions(purchases, lines, buyers, before, after)
 
 

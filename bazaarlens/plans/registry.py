@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.functions.timing import AsOf, report_date
+from bazaarlens.functions.timing import AsOf, read_report_date
 from bazaarlens.operators import geo, rfm, sales, seasonality
 from bazaarlens.sources.tables import Marketplace
 
@@ -58,6 +58,10 @@ ANALYSES: dict[str, Analysis] = {
 }
 
 
+# Analyses whose result depends on the as-of time.
+_NEEDS_AS_OF = {"rfm_segment_shares", "rfm_table", "rfm_segment_sizes"}
+
+
 def run_analysis(
     name: str, tables: Marketplace, as_of: AsOf = None, k: int = 10
 ) -> DataFrame:
@@ -67,8 +71,8 @@ def run_analysis(
         analysis = ANALYSES[name]
     except KeyError:
         raise KeyError(f"unknown analysis {name!r}; known: {', '.join(sorted(ANALYSES))}") from None
-    if as_of is None:
-        as_of = report_date(tables.purchases)
+    if as_of is None and name in _NEEDS_AS_OF:
+        as_of = read_report_date(tables.purchases)
     return analysis(tables, as_of, k)
 
 
