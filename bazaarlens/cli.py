@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="bazaarlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

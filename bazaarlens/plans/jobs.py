@@ -98,33 +98,39 @@ def dedupe_raw_tables(spark: SparkSession, base_dir: str, output_dir: str | None
 # --- joins --------------------------------------------------------------------
 
 def delivered_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose status is exactly 'delivered', all columns."""
     return joins.delivered_orders(read_table(spark, base_dir, "purchases"))
 
 
 def orders_with_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with its buyer record and person."""
     return joins.orders_with_customers(
         read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "buyers")
     )
 
 
 def items_with_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item sold with its order's status, buyer record and person."""
     purchases, lines, buyers = _rfm_inputs(spark, base_dir)
     return joins.items_with_customers(lines, purchases, buyers)
 
 
 def items_with_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item sold with its product category."""
     return joins.items_with_products(
         read_table(spark, base_dir, "purchase_lines"), read_table(spark, base_dir, "catalog")
     )
 
 
 def items_with_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item sold with its seller's zip prefix and city."""
     return joins.items_with_sellers(
         read_table(spark, base_dir, "purchase_lines"), read_table(spark, base_dir, "merchants")
     )
 
 
 def orders_without_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that have no order lines, one row per order id."""
     return rfm.orders_without_items(
         read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "purchase_lines")
     )
@@ -141,47 +147,57 @@ def _lines_merchants(spark, base_dir):
 
 
 def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows sold per product category, most first."""
     return sales.category_sales(*_lines_catalog(spark, base_dir))
 
 
 def category_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean item price per product category, dearest first."""
     return sales.category_avg_price(*_lines_catalog(spark, base_dir))
 
 
 def translated_category_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean item price per category under its English name, dearest first."""
     return sales.translated_category_prices(
         *_lines_catalog(spark, base_dir), read_table(spark, base_dir, "category_names")
     )
 
 
 def seller_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows sold per seller with its zip prefix and city, most first."""
     return sales.seller_sales(*_lines_merchants(spark, base_dir))
 
 
 def category_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders per product category."""
     return sales.category_distinct_orders(*_lines_catalog(spark, base_dir))
 
 
 def seller_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders per seller."""
     return sales.seller_distinct_orders(*_lines_merchants(spark, base_dir))
 
 
 def category_sales_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item rows per customer state and product category."""
     purchases, lines, buyers = _rfm_inputs(spark, base_dir)
     return sales.category_sales_by_state(lines, purchases, buyers, read_table(spark, base_dir, "catalog"))
 
 
 def top_categories(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` categories with the most item rows, with their rank."""
     return sales.top_categories(*_lines_catalog(spark, base_dir), k)
 
 
 def top_priced_categories(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` dearest categories under English names, with their rank."""
     return sales.top_priced_categories(
         *_lines_catalog(spark, base_dir), read_table(spark, base_dir, "category_names"), k
     )
 
 
 def top_sellers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` sellers with the most item rows, with their rank."""
     return sales.top_sellers(*_lines_merchants(spark, base_dir), k)
 
 
@@ -191,6 +207,7 @@ def measure_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_sellers_per_year(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` sellers with the most item rows in each purchase year."""
     return sales.top_sellers_per_year(
         read_table(spark, base_dir, "purchase_lines"), read_table(spark, base_dir, "purchases"), k
     )
@@ -203,48 +220,59 @@ def _purchases(spark, base_dir):
 
 
 def calendar_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order row with its weekday and month names."""
     return seasonality.calendar_names(_purchases(spark, base_dir))
 
 
 def calendar_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month and weekday order counts in calendar order, with positions."""
     return seasonality.calendar_order(_purchases(spark, base_dir))
 
 
 def orders_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per calendar purchase date, ascending."""
     return seasonality.orders_per_date(_purchases(spark, base_dir))
 
 
 def orders_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per month name, years pooled, January first."""
     return seasonality.orders_per_month(_purchases(spark, base_dir))
 
 
 def orders_per_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per weekday name, Sunday first."""
     return seasonality.orders_per_weekday(_purchases(spark, base_dir))
 
 
 def orders_per_hour_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per hour of the day, dates pooled."""
     return seasonality.orders_per_hour_of_day(_purchases(spark, base_dir))
 
 
 def orders_per_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per weekday and hour, for a weekly heat map."""
     return seasonality.orders_per_weekday_hour(_purchases(spark, base_dir))
 
 
 def orders_per_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per calendar year and month."""
     return seasonality.orders_per_year_month(_purchases(spark, base_dir))
 
 
 # --- geography ------------------------------------------------------------------
 
 def customers_per_state(spark: SparkSession, base_dir: str, include_ids: bool = True) -> DataFrame:
+    """Buyer records per state, with the sorted list of their ids."""
     return geo.customers_per_state(read_table(spark, base_dir, "buyers"), include_ids)
 
 
 def persons_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct people per customer state."""
     return geo.persons_per_state(read_table(spark, base_dir, "buyers"))
 
 
 def persons_per_state_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct people per customer state, estimated with HyperLogLog."""
     return geo.persons_per_state_approx(read_table(spark, base_dir, "buyers"))
 
 
@@ -254,24 +282,29 @@ def persons_in_several_states(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean coordinates of every state's samples."""
     return geo.state_centroids(read_table(spark, base_dir, "geo_points"))
 
 
 def city_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean coordinates per city name."""
     return geo.city_centroids(read_table(spark, base_dir, "geo_points"))
 
 
 def city_centroids_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean coordinates per state and city."""
     return geo.city_centroids_by_state(read_table(spark, base_dir, "geo_points"))
 
 
 def state_bubble_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map layer: customers, centre, bubble radius and label per state."""
     return geo.state_bubble_layer(
         read_table(spark, base_dir, "buyers"), read_table(spark, base_dir, "geo_points")
     )
 
 
 def state_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered orders, people and spend per customer state, with its centre."""
     purchases, lines, buyers = _rfm_inputs(spark, base_dir)
     return geo.state_spend_summary(purchases, lines, buyers, read_table(spark, base_dir, "geo_points"))
 
@@ -279,47 +312,58 @@ def state_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- RFM --------------------------------------------------------------------------
 
 def customer_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered orders per person."""
     return rfm.customer_frequency(_purchases(spark, base_dir), read_table(spark, base_dir, "buyers"))
 
 
 def customer_last_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest delivered purchase time per person."""
     return rfm.customer_last_purchase(_purchases(spark, base_dir), read_table(spark, base_dir, "buyers"))
 
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price plus freight over items of delivered orders per person."""
     return rfm.customer_spend(*_rfm_inputs(spark, base_dir))
 
 
 def rfm_table(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Recency, spend and frequency per scored person."""
     purchases, lines, buyers = _rfm_inputs(spark, base_dir)
     return rfm.rfm_table(purchases, lines, buyers, _as_of(spark, base_dir, as_of))
 
 
 def metric_bounds(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Minimum and maximum of recency, frequency and spend."""
     return rfm.metric_bounds(rfm_table(spark, base_dir, as_of))
 
 
 def minmax_score(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Frequency and monetary scores, 0 to 100, per person."""
     return _scored(spark, base_dir, as_of).select(rfm.PERSON, "frequency_score", "monetary_score")
 
 
 def minmax_score_reversed(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Recency score, 0 to 200 with recent buyers high, per person."""
     return _scored(spark, base_dir, as_of).select(rfm.PERSON, "recency_score")
 
 
 def rfm_weighted_score(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weighted RFM score per person."""
     return _scored(spark, base_dir, as_of).select(rfm.PERSON, "rfm_score")
 
 
 def rfm_tier(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weighted score and tier 1 to 5 per person."""
     return _scored(spark, base_dir, as_of).select(rfm.PERSON, "rfm_score", "rfm_final_score")
 
 
 def rfm_segment_sizes(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """People per RFM tier."""
     return rfm.segment_sizes(_scored(spark, base_dir, as_of))
 
 
 def rfm_segment_shares(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Name, size and share of every non-empty RFM tier."""
     return rfm.segment_shares(_scored(spark, base_dir, as_of))
 
 
@@ -333,10 +377,12 @@ def rfm_tier_transitions(spark: SparkSession, base_dir: str, days: int = 90) ->
 
 
 def tier_by_state(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct scored people per customer state and tier."""
     return rfm.tier_by_state(_scored(spark, base_dir, as_of), read_table(spark, base_dir, "buyers"))
 
 
 def spend_quantiles_by_tier(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Tier sizes and approximate spend quartiles per tier."""
     return rfm.spend_quantiles_by_tier(_scored(spark, base_dir, as_of))
 
 

@@ -37,6 +37,7 @@ class Marketplace:
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

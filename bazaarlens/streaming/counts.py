@@ -38,10 +38,12 @@ def read_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
 
 
 def purchases_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The purchases files of ``source_dir`` as a stream."""
     return read_stream(spark, source_dir, PURCHASES, max_files_per_trigger)
 
 
 def purchase_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order-line files of ``source_dir`` as a stream."""
     return read_stream(spark, source_dir, PURCHASE_LINES, max_files_per_trigger)
 
 
