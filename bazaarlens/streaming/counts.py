@@ -17,7 +17,8 @@ has arrived, then stop), the usual shape of a scheduled incremental job;
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,25 @@ def purchase_lines_stream(spark: SparkSession, source_dir: str, max_files_per_tr
     return read_stream(spark, source_dir, PURCHASE_LINES, max_files_per_trigger)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query takes its shuffle partition count from the session when
+    it first starts and keeps it in its checkpoint; the session setting is
+    changed only while the query starts and restored afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 # --- aggregations (valid on streams and on static tables alike) -----------
 
 def date_counts(purchases: DataFrame) -> DataFrame:
@@ -95,8 +115,10 @@ def start_complete_counts(
     checkpoint_path: str,
     available_now: bool = True,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query that keeps ``output_path`` equal to the aggregate so far."""
+    """Start a query that keeps ``output_path`` equal to the aggregate so far;
+    ``partitions`` sets its state partitions on first start."""
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(overwrite_sink(output_path))
@@ -106,7 +128,8 @@ def start_complete_counts(
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(counts.sparkSession, partitions):
+        return writer.start()
 
 
 def _run(query: StreamingQuery, spark: SparkSession, output_path: str) -> DataFrame:
@@ -122,10 +145,13 @@ def run_orders_per_date_stream(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Process the purchases files that have arrived; return the date counts."""
     counts = date_counts(purchases_stream(spark, source_dir, max_files_per_trigger))
-    return _run(start_complete_counts(counts, output_path, checkpoint_path), spark, output_path)
+    return _run(
+        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
+    )
 
 
 def run_category_sales_stream(
@@ -135,11 +161,14 @@ def run_category_sales_stream(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Process the order-line files that have arrived; return item rows per category."""
     lines = purchase_lines_stream(spark, source_dir, max_files_per_trigger)
     counts = category_counts(lines, catalog)
-    return _run(start_complete_counts(counts, output_path, checkpoint_path), spark, output_path)
+    return _run(
+        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
+    )
 
 
 def run_seller_sales_stream(
@@ -149,11 +178,14 @@ def run_seller_sales_stream(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Process the order-line files that have arrived; return item rows per seller."""
     lines = purchase_lines_stream(spark, source_dir, max_files_per_trigger)
     counts = seller_counts(lines, merchants)
-    return _run(start_complete_counts(counts, output_path, checkpoint_path), spark, output_path)
+    return _run(
+        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
+    )
 
 
 # --- event-time counts with a lateness limit ------------------------------
@@ -200,17 +232,19 @@ def run_orders_per_day_watermarked(
     checkpoint_path: str,
     lateness: str = "3 days",
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Append finalised day counts to a Parquet table; return the days final so far."""
     counts = watermarked_day_counts(purchases_stream(spark, source_dir, max_files_per_trigger), lateness)
-    query = (
+    writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(spark, partitions):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from bazaarlens.functions.money import from_cents, line_amount_cents
 from bazaarlens.operators.joins import DELIVERED
-from bazaarlens.streaming.counts import purchase_lines_stream, purchases_stream
+from bazaarlens.streaming.counts import purchase_lines_stream, purchases_stream, state_partitions
 
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
@@ -160,8 +160,10 @@ def start_rfm_merge(
     status: str = DELIVERED,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    partitions: int | None = None,
 ):
-    """Start the merging query; returns the StreamingQuery."""
+    """Start the merging query; returns the StreamingQuery. ``partitions``
+    sets the state partitions of the join on first start."""
     table = SnapshotTable(spark, table_path)
     events = contribution_stream(
         purchases_stream(spark, orders_dir, max_files_per_trigger),
@@ -188,7 +190,8 @@ def start_rfm_merge(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_rfm_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -209,11 +212,12 @@ def run_rfm_merge(
     checkpoint_path: str,
     status: str = DELIVERED,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Merge everything that has arrived, then return the person table."""
     query = start_rfm_merge(
         spark, orders_dir, lines_dir, buyers, table_path, checkpoint_path, status,
-        max_files_per_trigger,
+        max_files_per_trigger, partitions=partitions,
     )
     query.awaitTermination()
     if query.exception() is not None:
