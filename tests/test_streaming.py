@@ -155,3 +155,13 @@ def test_replayed_batches_count_once(spark, t, scratch_dir):
     assert as_set(counts.run_orders_per_date_stream(spark, src, out, cck, max_files_per_trigger=1)) == counted
     assert os.path.exists(os.path.join(cck, "commits", str(last)))
     assert counted == as_set(seasonality.orders_per_date(t.purchases))
+
+
+def test_state_partitions_are_set_for_the_query_only(spark, t, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    arrive(t.purchases, src, "all")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts.run_orders_per_date_stream(spark, src, out, ckpt, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
