@@ -127,3 +127,11 @@ def test_calendar_counts_ignore_the_session_time_zone(spark, t):
         assert [tuple(r) for r in seasonality.orders_per_date(t.purchases).collect()] == dates
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_state_customer_ids_is_the_long_form_of_the_lists(t):
+    pairs = geo.state_customer_ids(t.buyers).collect()
+    lists = geo.customers_per_state(t.buyers).collect()
+    assert sorted((r.customer_state, r.customer_id) for r in pairs) == sorted(
+        (r.customer_state, c) for r in lists for c in r.customer_ids
+    )

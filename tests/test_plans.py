@@ -64,3 +64,10 @@ def test_repartitioning_changes_no_result(spark, t):
         t.purchases.repartition(5), t.purchase_lines.repartition(3), t.buyers.repartition(7), AS_OF
     )
     assert sorted(tuple(r) for r in shuffled.collect()) == base
+
+
+def test_lines_are_folded_per_product_and_seller_before_dimension_joins(t):
+    cats = plan(sales.category_sales(t.purchase_lines, t.catalog))
+    assert "HashAggregate(keys=[product_id" in cats
+    sellers = plan(sales.seller_sales(t.purchase_lines, t.merchants))
+    assert "HashAggregate(keys=[seller_id" in sellers
