@@ -281,16 +281,12 @@ def scored_people(
     """Every scored person with metrics, the three scores, weighted score,
     tier (``rfm_final_score``) and segment name, from one clock reading."""
     rfm = rfm_table(purchases, purchase_lines, buyers, as_of, params.status)
-    scored = with_scores(rfm, params)
-    # Weighted score, tier and name in one projection over the scores.
-    score = weighted_score(params)
-    tier = tier_of(score, params)
-    return scored.select(
-        "*",
-        score.alias("rfm_score"),
-        tier.alias("rfm_final_score"),
-        segment_name(tier).alias("segment"),
-    )
+    # One projection per derived column, each reading the column before it,
+    # so no score expression is copied into the next (which would inflate the
+    # generated code several times over).
+    scored = with_scores(rfm, params).select("*", weighted_score(params).alias("rfm_score"))
+    tiered = scored.select("*", tier_of(F.col("rfm_score"), params).alias("rfm_final_score"))
+    return tiered.select("*", segment_name(F.col("rfm_final_score")).alias("segment"))
 
 
 def rfm_profile(
