@@ -33,7 +33,8 @@ class NearDuplicateParams:
     A signature has ``values`` numbers of ``bits`` bits. At 85 percent
     similarity each differs with a chance of 0.15, so more than ``distance``
     of 16 differ for about one pair in a thousand; most of those still share
-    a key by chance.
+    a key by chance. ``sketch`` is the size, in 64-bit numbers, of the bit
+    sketch that rules out pairs before their sets are compared.
     """
 
     percent: int = 85
@@ -42,6 +43,7 @@ class NearDuplicateParams:
     bits: int = 16
     chunks: int = 4
     distance: int = 7
+    sketch: int = 16
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +91,19 @@ def _signer(params: NearDuplicateParams):
     return sign
 
 
-def _shingler(size: int):
+def _shingler(params: NearDuplicateParams):
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = 64 * params.sketch
         for batch in slices(batches):
-            hashes, offsets = shingle_sets(batch, size)
-            sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_pydict({"set_id": batch.column("set_id"), "shingles": sets})
+            hashes, offsets = shingle_sets(batch, params.shingle)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            uses = np.bincount(rows * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=batch.num_rows * bits)
+            sketches = np.packbits((uses & 1).astype(bool), bitorder="little").view(np.int64)
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * params.sketch
+            columns = {"set_id": batch.column("set_id")}
+            columns["sketch"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(sketches))
+            columns["shingles"] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return shingle
 
@@ -123,24 +132,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, params: NearDuplicateParams) -
     return both.where(100 * F.col("both") >= params.percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _pairs_across(members: DataFrame, sets: DataFrame, params: NearDuplicateParams) -> DataFrame:
-    """Possible links between members (set_id, n, component) of different components.
+def _pairs_with_hubs(shared: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """Hold all sets under a key against one hub.
 
-    Of two similar sets, the rarest few shingles of each (as many as may be
-    missing from the other, and one more) have one in common. Copies that were
-    each edited in their own way hold rare shingles nobody else has, so this
-    exact rule passes over them without comparing all pairs.
+    Of several edited copies, the one nearest to their common origin shares
+    most keys, so the set with the most neighbours is the hub.
+    """
+    central = shared.groupBy("set_id").agg(F.sum("uses").alias("rank"))
+    placed = shared.join(central, "set_id")
+    hubs = placed.groupBy("key").agg(F.max(F.struct("rank", "set_id", "n")).alias("hub"))
+    pairs = placed.join(hubs, "key").where("set_id != hub.set_id")
+    pairs = pairs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
+    return pairs.where(_near_in_size(params)).distinct()
+
+
+def _pairs_across(shared: DataFrame, parts: DataFrame, sets: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """All possible links between sets that share a key but no component.
+
+    A sketch holds, for each of its bits, whether an odd number of the set's
+    shingles falls on it. Two sketches differ in no more bits than their sets
+    differ in shingles, so a pair whose sketches differ in too many cannot be
+    similar enough and is passed over within the join. Each other pair comes
+    out once, at the smallest key it shares.
     """
-    spread = sets.join(members, "set_id").select("set_id", F.explode("shingles").alias("shingle"))
-    common = spread.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    known = spread.join(common, "shingle").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
-    own = F.col("n") - F.size("common")  # shingles of no other member come first
-    rarest = F.col("n") - F.ceil(F.col("n") * params.percent / 100) + 1 - own
-    heads = known.join(members, "set_id").withColumn("rarest", rarest.cast("int")).where("rarest > 0")
-    heads = heads.select("set_id", "n", "component", F.explode(F.slice("common.shingle", F.lit(1), F.col("rarest"))).alias("shingle"))
-    one, two = (heads.select("shingle", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"of_{x}")) for x in "ab")
-    met = one.join(two, "shingle").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & _near_in_size(params))
-    return met.select("a", "b", "n_a", "n_b").distinct()
+    placed = shared.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    spans = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(spans.where("low != high").select("key"), "key")
+    own = placed.groupBy("set_id").agg(F.collect_list("key").alias("keys")).join(sets.select("set_id", "sketch"), "set_id")
+    placed = stored(placed.select("key", "set_id", "n", "component").join(own, "set_id"), "open_keys")
+    one, two = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "key"]) for x in "ab")
+    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(params.sketch)), F.lit(0))
+    most = (100 - params.percent) * (F.col("n_a") + F.col("n_b"))  # shingles in one set only, times 100 + percent
+    first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    near = (F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")) & _near_in_size(params)
+    met = one.join(two, "key").where(near & ((100 + params.percent) * differ <= most) & first)
+    return met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b")
 
 
 def near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
@@ -161,27 +187,15 @@ def near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicate
     sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
     )
-    keys = sets.select(F.explode(chunk_keys(F.col("signature"), params)).alias("key"), F.struct("set_id", "n").alias("member"))
-    hubs = keys.groupBy("key").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub != last").drop("last")
-    shared = stored(keys.join(hubs, "key"), "shared_keys")
-
-    # Every set is first held against one hub of each of its keys.
-    pairs = shared.select(
-        F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b"), F.col("hub.n").alias("n_a"), F.col("member.n").alias("n_b")
-    )
-    pairs = pairs.where(_near_in_size(params) & (F.col("a") != F.col("b"))).distinct()
-    met = shared.select(F.col("member.set_id").alias("set_id")).distinct()
+    keys = sets.select(F.explode(chunk_keys(F.col("signature"), params)).alias("key"), "set_id", "n")
+    used = keys.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared = stored(keys.join(used, "key"), "shared_keys")
+    met = shared.select("set_id").distinct()
     texts = rows.join(sets.join(met, "set_id").select("doc_id", "set_id"), "doc_id")
-    shingles = stored(map_batches(texts, _shingler(params.shingle), "set_id binary, shingles array<long>"), "shingles")
-    links = stored(_confirmed(pairs, shingles, params), "links")
-    parts = connected_components(links)
-
-    # Where a key still joins several components, links that miss its hub remain to be found.
-    placed = shared.select("key", "member.*").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = stored(placed.join(open_keys, "key", "left_semi").select("set_id", "n", "component").distinct(), "members")
-    more = stored(_confirmed(_pairs_across(members, shingles, params), shingles, params), "links")
+    shingles = stored(map_batches(texts, _shingler(params), "set_id binary, sketch array<long>, shingles array<long>"), "shingles")
+    links = stored(_confirmed(_pairs_with_hubs(shared, params), shingles, params), "links")
+    parts = connected_components(links).withColumnRenamed("node", "set_id")
+    more = stored(_confirmed(_pairs_across(shared, parts, shingles, params), shingles, params), "links")
     parts = connected_components(links.unionAll(more)).withColumnRenamed("node", "set_id")
 
     named = sets.join(parts, "set_id").select("set_id", "component", "doc_id")
