@@ -48,19 +48,13 @@ def _piece_starts(text: Bytes) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of pieces seen before."""
+class PieceMemory:
+    """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        alphabet = set(pre_tokenizers.ByteLevel.alphabet())
-        for token, number in vocabulary.items():
-            # Byte-level tokens spell each byte as one character.
-            self.lengths[number] = len(token) if set(token) <= alphabet else len(token.encode())
+    A subclass says where pieces start and encodes new ones.
+    """
+
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
@@ -68,27 +62,25 @@ class PieceEncoder:
         self.first = self.counts = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, keys: np.ndarray, text: Bytes, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode new pieces. Those that open with white space are joined into long texts and told apart by length."""
-        joined = np.isin(text.data[starts], (0x20, 0x0A))
-        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
-        keys, starts, ends = keys[order], starts[order], ends[order]
-        pieces = [text.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
-        n = int(joined.sum())
-        batch = [b"".join(pieces[i : min(i + 1000, n)]).decode() for i in range(0, n, 1000)] + [p.decode() for p in pieces[n:]]
-        new = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        ids = np.concatenate(new)
-        first = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(ends - starts) - (ends - starts), side="right")
-        counts = np.diff(np.append(first, len(ids)))
-        keys, first = np.concatenate([self.keys, keys]), np.concatenate([self.first, first + len(self.ids)])
+    def piece_starts(self, text: Bytes) -> np.ndarray:
+        raise NotImplementedError
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        raise NotImplementedError
+
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
+        ids, counts = self.encode_pieces(pieces)
+        first = np.cumsum(counts) - counts + len(self.ids)
+        keys, first = np.concatenate([self.keys, keys]), np.concatenate([self.first, first])
         counts, order = np.concatenate([self.counts, counts]), np.argsort(keys, kind="stable")
         self.keys, self.first, self.counts = keys[order], first[order], counts[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text in them."""
         text = column_bytes(texts)
-        starts = _piece_starts(text)
+        starts = self.piece_starts(text)
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         ends = np.append(starts[1:], len(text.data))
@@ -98,7 +90,8 @@ class PieceEncoder:
             self._forget()
             new[:] = True
         if new.any():
-            self._learn(keys[new], text, starts[example[new]], ends[example[new]])
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+            self._learn(keys[new], [text.data[a:b].tobytes() for a, b in spans])
         known = np.searchsorted(self.keys, keys)[place]
         counts = self.counts[known]
         total = np.zeros(len(counts) + 1, np.int64)
@@ -107,6 +100,39 @@ class PieceEncoder:
         return self.ids[at], total[np.searchsorted(starts, text.offsets)]
 
 
+class PieceEncoder(PieceMemory):
+    """Encodes with a byte-level tokenizer."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+        for token, number in vocabulary.items():
+            # Byte-level tokens spell each byte as one character.
+            self.lengths[number] = len(token) if set(token) <= alphabet else len(token.encode())
+
+    def piece_starts(self, text: Bytes) -> np.ndarray:
+        return _piece_starts(text)
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that open with white space are encoded as one long text and told apart by their lengths."""
+        batch, run = [], []
+        for piece in pieces:
+            if run and (piece[0] not in b" \n" or len(run) == 1000):
+                batch.append(b"".join(run).decode())
+                run = []
+            run.append(piece)
+        batch.append(b"".join(run).decode())
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)])
+        ends = np.cumsum([len(p) for p in pieces])
+        last = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="left") + 1
+        return ids, np.diff(last, prepend=0)
+
+
 _encoders: dict[str, PieceEncoder] = {}
 
 
