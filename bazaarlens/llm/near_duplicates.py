@@ -208,6 +208,15 @@ def near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicate
     return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
+    """Keep one document of each group, with all its columns.
+
+    Rows without doc_id stay. Rows that repeat an id stay if one of them is kept.
+    """
+    verdicts = near_duplicates(docs, params).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(verdicts.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents below ``base_dir``."""
     return near_duplicates(documents(spark, base_dir))

@@ -126,6 +126,16 @@ def sized_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(weighed.select("doc_id", "source", "size", weight.alias("quality")), "sizes")
 
 
+def mixed_documents(docs: DataFrame, labels: DataFrame, params: MixParams = MixParams()) -> DataFrame:
+    """The mix itself: each document as often as it is taken, with all its columns.
+
+    Rows that repeat an id are taken equally often.
+    """
+    passes = mix_sources(sized_documents(docs, labels), params).groupBy(F.col("doc_id").alias("of_doc")).agg(F.max("passes").alias("passes"))
+    taken = stored(passes.where("passes > 0"), "passes").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["of_doc"])).select(*[docs[c] for c in docs.columns])
+
+
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes."""
     sized = sized_documents(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 4_000_000
 """Text bytes handled at once; a longer single text is handled alone."""
+SLICE_ROWS = 50_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -54,24 +55,24 @@ def column_bytes(column: pa.Array) -> Bytes:
     return Bytes(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0])
 
 
-def _cuts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+def _cuts(texts: pa.Array, limit: int, rows: int) -> Iterator[tuple[int, int]]:
     ends, first = column_bytes(texts).offsets, 0
     while first < len(texts):
         last = int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + rows, len(texts))
         yield first, last
         first = last
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into runs of rows of about ``limit`` bytes, or one longer row."""
-    return (texts.slice(first, last - first) for first, last in _cuts(texts, limit))
+    return (texts.slice(first, last - first) for first, last in _cuts(texts, limit, SLICE_ROWS))
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches likewise by their ``text`` column."""
+def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches likewise by their ``text`` column, into ``rows`` rows at most."""
     for batch in batches:
-        for first, last in _cuts(batch.column("text"), limit):
+        for first, last in _cuts(batch.column("text"), limit, rows):
             yield batch.slice(first, last - first)
 
 
