@@ -153,6 +153,8 @@ def fit_classifier(labelled: DataFrame, docs: DataFrame, params: ClassifierParam
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     one = texts.select("doc_hash", "label", "text").repartition(1)
     row = map_batches(one, _fitter(params), "scales binary, weights binary, slope double, shift double").first()
+    if row is None:
+        return fit([], np.empty(0, np.int64), params)
     return Model(np.frombuffer(row.scales, np.float32), np.frombuffer(row.weights, np.float32), row.slope, row.shift)
 
 

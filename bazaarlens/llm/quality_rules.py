@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.tables import documents, map_batches, with_text_column
-from bazaarlens.llm.words import Bytes, Words, column_bytes, counts_per_row, find_words, mix, ngram_buckets, range_hashes, slices, windows
+from bazaarlens.llm.words import Bytes, Words, column_bytes, counts_per_row, find_lines, find_words, mix, ngram_buckets, range_hashes, slices, windows
 
 SYMBOLS = "#*$%&|<>"
 
@@ -54,12 +54,8 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _repeated_lines(text: Bytes, words: Words) -> np.ndarray:
     """Per row, the lines that hold a word and equal an earlier line of the text."""
-    breaks = np.flatnonzero(text.data == 0x0A)
-    starts = np.union1d(text.offsets[:-1][np.diff(text.offsets) > 0], breaks + 1)
-    starts = starts[starts < len(text.data)]
+    starts, ends = find_lines(text)
     rows = np.searchsorted(text.offsets, starts, side="right") - 1
-    next_break = np.append(breaks, len(text.data))[np.searchsorted(breaks, starts)]
-    ends = np.minimum(next_break, text.offsets[rows + 1])
     full = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends, rows = starts[full], ends[full], rows[full]
     keys = mix(range_hashes(text.data, starts, ends) ^ mix(rows.astype(np.uint64)))

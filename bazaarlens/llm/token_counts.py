@@ -17,23 +17,12 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.tables import documents, with_text_column
 from bazaarlens.llm.tokens import default_tokenizer_path, encoder, tokenizer_json
-from bazaarlens.llm.words import Bytes, column_bytes
+from bazaarlens.llm.words import Bytes, column_bytes, find_lines
 
 Sections = tuple[np.ndarray, np.ndarray]
 """Byte starts and ends of sections, ascending and apart, none across two texts."""
 
 
-def line_sections(text: Bytes) -> Sections:
-    """Every line of a text without its line end; empty lines are left out."""
-    breaks = np.flatnonzero(text.data == 0x0A)
-    starts = np.union1d(text.offsets[:-1], breaks + 1)
-    ends = np.union1d(text.offsets[1:], breaks)
-    starts = starts[starts < len(text.data)]
-    ends = ends[np.searchsorted(ends, starts)]
-    full = ends > starts
-    return starts[full], ends[full]
-
-
 def section_counts(texts: pa.Array, definition: str, find: Callable[[Bytes], Sections], rule: str) -> pa.StructArray:
     """Tokens of each text, outside all sections, and of each section with its character positions."""
     text = column_bytes(texts)
@@ -56,10 +45,11 @@ def section_counts(texts: pa.Array, definition: str, find: Callable[[Bytes], Sec
 
 
 def count_section_tokens(
-    docs: DataFrame, definition: str, find: Callable[[Bytes], Sections] = line_sections, rule: str = "first"
+    docs: DataFrame, definition: str, find: Callable[[Bytes], Sections] = find_lines, rule: str = "first"
 ) -> DataFrame:
     """Add n_tokens, n_outside and sections (start, end, n_tokens) to documents.
 
+    Sections are the lines of a text, unless ``find`` says otherwise.
     A token that crosses a section's edge belongs where its first byte lies
     (``rule="first"``) or its last (``rule="last"``); every token counts once.
     Positions are characters, end exclusive. NULL and empty texts have no

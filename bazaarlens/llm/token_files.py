@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bazaarlens.llm.tables import documents, map_batches, new_folder, stored, with_text_column
 from bazaarlens.llm.tokens import default_tokenizer_path, encoder, tokenizer_json
@@ -97,7 +98,13 @@ def _checksums(words: np.ndarray, block_words: np.ndarray) -> list[int]:
     return [zlib.crc32(part.astype("<u4").tobytes()) for part in np.split(words, np.cumsum(block_words)[:-1])]
 
 
-def _segment_writer(frequencies: np.ndarray):
+def number_kind(definition: str, end_id: int) -> str:
+    """Two bytes hold an id of most vocabularies, four any other."""
+    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+    return "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
+
+
+def _segment_writer(frequencies: np.ndarray, kind: str):
     def segment(coder: Coder, first: int, doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(texts)
         states, block_words, words = coder.encode(ids)
@@ -121,7 +128,7 @@ def _segment_writer(frequencies: np.ndarray):
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 doc_ids.append(doc_id)
-                texts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(ids.as_buffer(), kind))
                 size += len(texts[-1])
                 if size >= SEGMENT_IDS:
                     yield segment(coder, first, doc_ids, texts)
@@ -132,14 +139,14 @@ def _segment_writer(frequencies: np.ndarray):
     return write
 
 
-def _id_counts(encoded: DataFrame) -> np.ndarray:
+def _id_counts(encoded: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs; tasks add up first, so a row per task and used id is shuffled."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         used = np.flatnonzero(total)
@@ -151,15 +158,17 @@ def _id_counts(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
-def encode_documents(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Add ``ids``: the token ids of each whole text and the end id, as little-endian 32-bit numbers."""
+def encode_documents(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
+    """Add ``ids``: the token ids of each whole text and the end id, as numbers of the given kind."""
+    size = np.dtype(kind).itemsize
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, offsets = encoder(definition).encode(texts)
         ends = offsets[1:] + np.arange(1, len(offsets))
-        with_ends = np.full(len(ids) + len(texts), end_id, "<u4")
-        with_ends[np.delete(np.arange(len(with_ends)), ends - 1)] = ids
-        limits = pa.array(np.append(0, ends * 4).astype(np.int32))
+        with_ends, is_end = np.full(len(ids) + len(texts), end_id, kind), np.zeros(len(ids) + len(texts), bool)
+        is_end[ends - 1] = True
+        with_ends[~is_end] = ids
+        limits = pa.array(np.append(0, ends * size).astype(np.int32))
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, limits.buffers()[1], pa.py_buffer(with_ends)])
 
     return with_text_column(docs, "ids", encode, "binary")
@@ -172,10 +181,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     rows that share an id are ordered by their ids. A NULL or empty text is
     an end id alone.
     """
-    encoded = stored(encode_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), definition, end_id).drop("text"), "token-ids")
-    frequencies = shared_frequencies(_id_counts(encoded))
+    kind = number_kind(definition, end_id)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    encoded = stored(encode_documents(rows, definition, end_id, kind).drop("text"), "token-ids")
+    frequencies = shared_frequencies(_id_counts(encoded, kind))
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    map_batches(ordered, _segment_writer(frequencies), SEGMENT_SCHEMA).write.option("compression", "uncompressed").parquet(f"{path}/segments")
+    map_batches(ordered, _segment_writer(frequencies, kind), SEGMENT_SCHEMA).write.option("compression", "uncompressed").parquet(f"{path}/segments")
     table = docs.sparkSession.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary")
     table.coalesce(1).write.parquet(f"{path}/table")
 

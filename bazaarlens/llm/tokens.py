@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -84,7 +85,9 @@ class PieceMemory:
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         ends = np.append(starts[1:], len(text.data))
-        keys, example, place = np.unique(range_hashes(text.data, starts, ends), return_index=True, return_inverse=True)
+        place, keys = pd.factorize(range_hashes(text.data, starts, ends))
+        example = np.empty(len(keys), np.int64)
+        example[place] = np.arange(len(place))
         new = ~np.isin(keys, self.keys, assume_unique=True)
         if len(self.keys) + new.sum() > KNOWN_PIECES:
             self._forget()

@@ -76,6 +76,16 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, rows: in
             yield batch.slice(first, last - first)
 
 
+def find_lines(text: Bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all lines that are not empty, without their line ends."""
+    breaks = np.flatnonzero(text.data == 0x0A)
+    starts = np.union1d(text.offsets[:-1], breaks + 1)
+    starts = starts[starts < len(text.data)]
+    row_ends = text.offsets[np.searchsorted(text.offsets, starts, side="right")]
+    ends = np.minimum(np.append(breaks, len(text.data))[np.searchsorted(breaks, starts)], row_ends)
+    return starts[ends > starts], ends[ends > starts]
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, grown to the longest slice seen."""
 
