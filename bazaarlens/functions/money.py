@@ -1,9 +1,10 @@
 """Exact money arithmetic.
 
-Prices and freight are doubles with two decimals. Summing doubles gives a
-result that depends on the order rows meet in, which in Spark depends on
-partitioning. Summing whole cents as 64-bit integers is exact and order-free;
-the total is turned back into currency units once, at the end.
+Summing doubles gives a result that depends on the order rows meet in, which
+in Spark depends on partitioning. Amounts are therefore summed as decimals
+with ten places, which is exact and order-free, and the total is turned back
+into a double once, at the end. An amount that is not a number, or too large
+for a decimal, counts as unknown, like NULL.
 """
 
 from __future__ import annotations
@@ -11,19 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AMOUNT = "decimal(28,10)"
+TOTAL = "decimal(38,10)"
 
-def to_cents(amount: Column | str) -> Column:
-    """A two-decimal amount as a whole number of cents (NULL stays NULL)."""
+
+def exact(amount: Column | str) -> Column:
+    """An amount as a decimal (NULL stays NULL)."""
     col = F.col(amount) if isinstance(amount, str) else amount
-    return F.round(col * 100).cast("long")
+    return F.when(~F.isnan(col.cast("double")), col).try_cast(AMOUNT)
 
 
-def from_cents(cents: Column | str) -> Column:
-    """Cents back to currency units, as a double."""
-    col = F.col(cents) if isinstance(cents, str) else cents
-    return col.cast("double") / F.lit(100.0)
+def as_number(total: Column | str) -> Column:
+    """A decimal total as a double."""
+    col = F.col(total) if isinstance(total, str) else total
+    return col.cast("double")
 
 
-def line_amount_cents(price: str = "price", freight: str = "freight_value") -> Column:
-    """Price plus freight of one line, in cents; NULL if either is NULL."""
-    return to_cents(price) + to_cents(freight)
+def line_amount(price: str = "price", freight: str = "freight_value") -> Column:
+    """Price plus freight of one line; NULL if either is unknown."""
+    return (exact(price) + exact(freight)).cast(AMOUNT)

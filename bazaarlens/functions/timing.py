@@ -25,6 +25,9 @@ class ReportDate:
     micros: Column
 
 
+LATEST = "latest"
+"""As-of choice of the jobs: the midnight after the latest purchase in the data."""
+
 AsOf = dt.datetime | str | Column | ReportDate | None
 
 

@@ -21,23 +21,28 @@ SCORES = ["recency_score", "frequency_score", "monetary_score"]
 
 
 def kmeans_segments(
-    scored: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 20, params: RfmParams = DEFAULT
+    scored: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 300, params: RfmParams = DEFAULT
 ) -> DataFrame:
     """One row per scored person with their scores and a k-means ``segment`` 1..k.
 
-    A NULL score (a person whose spend is unknown) is clustered as 0. The
+    A NULL score (a person whose spend is unknown) is clustered as 0 and stays
+    NULL in the result. Raises RuntimeError if the centres still move after
+    ``max_iter`` steps. The
     feature table is checkpointed once (under the session's checkpoint
     folder): k-means passes over it many times, and the RFM plan behind it
     should run only once.
     """
     checkpoint_root(scored.sparkSession)
-    features = scored.select(PERSON, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SCORES])
+    filled = {f"_{c}": F.coalesce(F.col(c), F.lit(0.0)) for c in SCORES}
+    features = scored.select(PERSON, *SCORES).withColumns(filled)
     assembled = (
-        VectorAssembler(inputCols=SCORES, outputCol="_features").transform(features).checkpoint(eager=True)
+        VectorAssembler(inputCols=list(filled), outputCol="_features").transform(features).checkpoint(eager=True)
     )
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster"
     ).fit(assembled)
+    if model.hasSummary and model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge within {max_iter} steps")
     weights = (params.recency_weight, params.frequency_weight, params.monetary_weight)
     strength = [sum(w * x for w, x in zip(weights, centre)) for centre in model.clusterCenters()]
     order = sorted(range(len(strength)), key=lambda i: (strength[i], i))

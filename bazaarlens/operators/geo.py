@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.money import from_cents, line_amount_cents
+from bazaarlens.functions.money import as_number, line_amount
 from bazaarlens.operators.joins import DELIVERED, delivered_orders
 
 LAT, LNG = "geolocation_lat", "geolocation_lng"
@@ -108,12 +108,12 @@ def state_spend_summary(
 ) -> DataFrame:
     """Delivered orders, people and spend per customer state, with its centre.
 
-    Lines are summed per order first (exact cents; a line with a NULL price
+    Lines are summed per order first (exact amounts; a line with a NULL price
     or freight adds nothing), then each (order, buyer record) combination
     carries its order's total, as the three-way join would.
     """
     per_order = purchase_lines.groupBy("order_id").agg(
-        F.sum(line_amount_cents()).alias("cents")
+        F.sum(line_amount()).alias("amount")
     )
     orders = delivered_orders(purchases, status).select("order_id", "customer_id")
     records = buyers.select("customer_id", "customer_unique_id", "customer_state")
@@ -123,12 +123,12 @@ def state_spend_summary(
         orders.join(per_order, "order_id", "left")
         .join(records, "customer_id")
         .groupBy("customer_state", "customer_unique_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
     summary = per_person.groupBy("customer_state").agg(
         F.sum("n").alias("delivered_orders"),
         F.count("customer_unique_id").alias("num_persons"),
-        from_cents(F.sum("cents")).alias("spend"),
+        as_number(F.sum("amount")).alias("spend"),
     )
     centres = state_centroids(geo_points).withColumnRenamed("geolocation_state", "customer_state")
     return summary.join(centres, "customer_state", "left").select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.money import from_cents, line_amount_cents
+from bazaarlens.functions.money import as_number, line_amount
 from bazaarlens.functions.timing import wall_clock_micros, whole_days_between
 from bazaarlens.operators.joins import DELIVERED, delivered_orders
 
@@ -58,7 +58,7 @@ def seller_revenue(
     nothing; NULL when nothing adds). Totals are taken per seller before the
     merchants table is joined."""
     lines = purchase_lines.where(F.col("seller_id").isNotNull()).select(
-        "order_id", "seller_id", line_amount_cents().alias("cents")
+        "order_id", "seller_id", line_amount().alias("amount")
     )
     orders = delivered_orders(purchases, status).select("order_id")
     # Two levels, (seller, order) then seller, count orders exactly without
@@ -66,12 +66,12 @@ def seller_revenue(
     per_order = (
         lines.join(orders, "order_id")
         .groupBy("seller_id", "order_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
     per_seller = per_order.groupBy("seller_id").agg(
         F.sum("n").alias("item_rows"),
         F.count(F.lit(1)).alias("distinct_orders"),
-        from_cents(F.sum("cents")).alias("revenue"),
+        as_number(F.sum("amount")).alias("revenue"),
     )
     sellers = merchants.select("seller_id", "seller_zip_code_prefix", "seller_city")
     return per_seller.join(sellers, "seller_id").select(
@@ -142,7 +142,7 @@ def category_revenue_by_month(
     NULL category and NULL purchase time form their own groups. Lines are
     folded per (product, year, month) before the catalog is joined."""
     lines = purchase_lines.where(F.col("product_id").isNotNull()).select(
-        "order_id", "product_id", line_amount_cents().alias("cents")
+        "order_id", "product_id", line_amount().alias("amount")
     )
     orders = delivered_orders(purchases, status).select(
         "order_id", F.year(TS).alias("year"), F.month(TS).alias("month")
@@ -150,12 +150,12 @@ def category_revenue_by_month(
     per_product = (
         lines.join(orders, "order_id")
         .groupBy("product_id", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
     return (
         per_product.join(catalog.select("product_id", "product_category_name"), "product_id")
         .groupBy("product_category_name", "year", "month")
-        .agg(F.sum("n").alias("item_rows"), from_cents(F.sum("cents")).alias("revenue"))
+        .agg(F.sum("n").alias("item_rows"), as_number(F.sum("amount")).alias("revenue"))
     )
 
 

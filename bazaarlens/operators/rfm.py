@@ -7,7 +7,7 @@ status count.
 Plan. The three per-person metrics are built in one aggregation, not as
 three joins of orders to buyers joined again afterwards:
 
-1. lines are summed per order (exact cents, line count) - one shuffle on
+1. lines are summed per order (exact amounts, line count) - one shuffle on
    ``order_id`` with map-side partial sums, none if lines are bucketed by it;
 2. delivered orders meet the per-order totals on ``order_id`` (left join, so
    orders without lines still count for frequency and recency), then their
@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.money import from_cents, line_amount_cents
+from bazaarlens.functions.money import as_number, line_amount
 from bazaarlens.functions.timing import (
     AsOf,
     ReportDate,
@@ -81,9 +81,9 @@ DEFAULT = RfmParams()
 # --- per-person metrics -----------------------------------------------------
 
 def _order_line_totals(purchase_lines: DataFrame) -> DataFrame:
-    """Per order: cent total of price + freight (NULL if no line adds) and line count."""
+    """Per order: total of price + freight (NULL if no line adds) and line count."""
     return purchase_lines.groupBy("order_id").agg(
-        F.sum(line_amount_cents()).alias("_cents"),
+        F.sum(line_amount()).alias("_amount"),
         F.count(F.lit(1)).alias("_lines"),
     )
 
@@ -129,7 +129,7 @@ def customer_spend(
         orders.join(_order_line_totals(purchase_lines), "order_id")
         .join(buyers.select("customer_id", PERSON), "customer_id")
         .groupBy(PERSON)
-        .agg(from_cents(F.sum("_cents")).alias("spend"))
+        .agg(as_number(F.sum("_amount")).alias("spend"))
         .orderBy(F.col("spend").desc_nulls_last(), F.col(PERSON).asc_nulls_last())
     )
 
@@ -151,7 +151,7 @@ def person_metrics(
         .agg(
             F.count(F.lit(1)).alias("frequency"),
             F.max(TS).alias("last_purchase_time"),
-            from_cents(F.sum("_cents")).alias("spend"),
+            as_number(F.sum("_amount")).alias("spend"),
             F.sum("_lines").alias("_lines"),
         )
         .where(F.col("_lines") > 0)

@@ -15,20 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.money import from_cents, to_cents
+from bazaarlens.functions.money import as_number, exact
 from bazaarlens.operators.ranking import rank_all, top_k, top_k_per_group
 
 CATEGORY = "product_category_name"
 
 
 def _product_line_stats(purchase_lines: DataFrame) -> DataFrame:
-    """Per product: item rows with an order id, and price total and count in cents."""
+    """Per product: item rows with an order id, and price total and count."""
     return (
         purchase_lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             F.count("order_id").alias("n_items"),
-            F.sum(to_cents("price")).alias("price_cents"),
+            F.sum(exact("price")).alias("price_total"),
             F.count("price").alias("n_priced"),
         )
     )
@@ -42,7 +42,7 @@ def _category_line_stats(purchase_lines: DataFrame, catalog: DataFrame) -> DataF
         .groupBy(CATEGORY)
         .agg(
             F.sum("n_items").alias("n_items"),
-            F.sum("price_cents").alias("price_cents"),
+            F.sum("price_total").alias("price_total"),
             F.sum("n_priced").alias("n_priced"),
         )
     )
@@ -60,14 +60,14 @@ def category_sales(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def category_avg_price(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mean item price per category, freight excluded, dearest first.
 
-    The mean is the exact cent total divided by the number of priced items,
+    The mean is the exact total divided by the number of priced items,
     NULL when no item of the category has a price.
     """
     return (
         _category_line_stats(purchase_lines, catalog)
         .select(
             CATEGORY,
-            F.try_divide(from_cents("price_cents"), F.col("n_priced").cast("double")).alias(
+            F.try_divide(as_number("price_total"), F.col("n_priced").cast("double")).alias(
                 "average_price"
             ),
         )
@@ -221,7 +221,7 @@ def top_sellers_per_year(
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered under their
-# names. Money is summed in whole cents, as the operators do.
+# names. Amounts have two decimals there, so whole cents are exact.
 
 CATEGORY_SALES_SQL = """
 SELECT c.product_category_name, count(l.order_id) AS num_orders

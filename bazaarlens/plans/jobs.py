@@ -7,22 +7,23 @@ de-duplicated tables, the per-person profile and the marketplace report);
 those write under ``output_dir``, or under the session's shared checkpoint
 folder when none is given, and return what they wrote.
 
-RFM jobs measure recency from the report date of the data, the midnight
-after the latest purchase, read once per job with a one-column aggregate,
-unless an ``as_of`` time is given; the library operators themselves default
-to the current time.
+RFM jobs measure recency from ``as_of``, by default the current time. With
+``as_of="latest"`` it is the report date of the data: the midnight after the
+latest purchase, read once per job with a one-column aggregate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.timing import read_report_date
+from bazaarlens.functions.timing import LATEST, read_report_date
 from bazaarlens.operators import clustering, geo, joins, retention, rfm, sales, seasonality
+from bazaarlens.operators.joins import DELIVERED
 from bazaarlens.plans.output import shared_dir, write_table, write_tables
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
 from bazaarlens.sources import quality
@@ -36,8 +37,8 @@ AsOf = dt.datetime | str | None
 
 
 def _as_of(spark: SparkSession, base_dir: str, as_of: AsOf) -> dt.datetime | str | None:
-    """The given as-of time, or the report date of the data (read once)."""
-    if as_of is None:
+    """The given as-of time; ``LATEST`` stands for the report date of the data (read once)."""
+    if as_of == LATEST:
         return read_report_date(read_table(spark, base_dir, "purchases"))
     return as_of
 
@@ -62,10 +63,12 @@ def load_marketplace_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_and_register(spark, base_dir)
 
 
-def named_analysis(spark: SparkSession, base_dir: str, name: str = "rfm_segment_shares") -> DataFrame:
+def named_analysis(
+    spark: SparkSession, base_dir: str, name: str = "rfm_segment_shares", as_of: AsOf = None
+) -> DataFrame:
     """Load and register the tables, then run the analysis called ``name`` over the views."""
     _load_and_register(spark, base_dir)
-    return run_analysis(name, tables_from_views(spark))
+    return run_analysis(name, tables_from_views(spark), as_of)
 
 
 def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,16 +454,22 @@ def marketplace_report(
     output_dir: str | None = None,
     as_of: AsOf = None,
     k: int = 10,
+    status: str = DELIVERED,
 ) -> DataFrame:
     """Run the eight marketplace analyses and write each to ``<output_dir>/<name>``.
 
-    Raw rows are used as they are. Writing replaces earlier output of the
+    Raw rows are used as they are; ``status`` is that of the orders scored for
+    customer segments. Writing replaces earlier output of the
     same name. Returns ``result_name`` and ``num_rows`` per written table.
     """
     tables = read_marketplace(spark, base_dir)
     as_of_value = _as_of(spark, base_dir, as_of)
     out = output_dir or shared_dir(spark, "marketplace_report")
     results = {name: analysis(tables, as_of_value, k) for name, analysis in REPORT_ANALYSES.items()}
+    if status != DELIVERED:
+        params = replace(rfm.DEFAULT, status=status)
+        people = rfm.scored_people(tables.purchases, tables.purchase_lines, tables.buyers, as_of_value, params)
+        results["rfm_segment_shares"] = rfm.segment_shares(people)
     counts = [
         written.agg(F.count(F.lit(1)).alias("num_rows")).select(
             F.lit(name).alias("result_name"), "num_rows"

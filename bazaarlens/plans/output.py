@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -38,8 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared checkpoint folder for a job's output."""
-    return os.path.join(checkpoint_root(spark), "bazaarlens", *parts)
+    """A new sub-folder of the shared checkpoint folder for one run's output.
+
+    Every call gives another folder, so a run never replaces what an earlier
+    or concurrent one wrote.
+    """
+    return os.path.join(checkpoint_root(spark), "bazaarlens", *parts, uuid.uuid4().hex)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

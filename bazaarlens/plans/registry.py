@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.functions.timing import AsOf, read_report_date
+from bazaarlens.functions.timing import LATEST, AsOf, read_report_date
 from bazaarlens.operators import geo, rfm, sales, seasonality
 from bazaarlens.sources.tables import Marketplace
 
@@ -65,13 +65,13 @@ _NEEDS_AS_OF = {"rfm_segment_shares", "rfm_table", "rfm_segment_sizes"}
 def run_analysis(
     name: str, tables: Marketplace, as_of: AsOf = None, k: int = 10
 ) -> DataFrame:
-    """The result of the analysis called ``name``; as-of defaults to the
-    report date of the data (the midnight after the latest purchase)."""
+    """The result of the analysis called ``name``; as-of defaults to now, and
+    ``LATEST`` stands for the midnight after the latest purchase."""
     try:
         analysis = ANALYSES[name]
     except KeyError:
         raise KeyError(f"unknown analysis {name!r}; known: {', '.join(sorted(ANALYSES))}") from None
-    if as_of is None and name in _NEEDS_AS_OF:
+    if as_of == LATEST and name in _NEEDS_AS_OF:
         as_of = read_report_date(tables.purchases)
     return analysis(tables, as_of, k)
 

@@ -25,8 +25,10 @@ ORDER_STATUSES = [
 
 
 def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL in any ``subset`` column (default: all columns)."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    """Rows with no NULL in any ``subset`` column (default: all columns). NaN is a value and stays."""
+    for column in subset or df.columns:
+        df = df.where(df[column].isNotNull())
+    return df
 
 
 # --- validation -------------------------------------------------------------
@@ -115,7 +117,7 @@ def raw_table_validation(tables: Marketplace) -> DataFrame:
 # --- quarantine -------------------------------------------------------------
 
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return df.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
 
 
 def flag_invalid_lines(
@@ -123,11 +125,12 @@ def flag_invalid_lines(
 ) -> DataFrame:
     """Every line with ``reason``: its first failed check, or NULL if it passes.
 
-    Left joins against distinct reference keys keep exactly one output row
-    per input line.
+    Left joins against unique reference keys keep exactly one output row per
+    input line. Products and sellers are unique in their tables; joined as
+    they are, without an aggregation in between, hot ones can be split.
     """
     lines = (
-        purchase_lines.join(_known(purchases, "order_id", "_has_order"), "order_id", "left")
+        purchase_lines.join(_known(purchases, "order_id", "_has_order").distinct(), "order_id", "left")
         .join(_known(catalog, "product_id", "_has_product"), "product_id", "left")
         .join(_known(merchants, "seller_id", "_has_seller"), "seller_id", "left")
     )

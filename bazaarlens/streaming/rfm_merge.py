@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaarlens.functions.money import from_cents, line_amount_cents
+from bazaarlens.functions.money import TOTAL, as_number, line_amount
 from bazaarlens.operators.joins import DELIVERED
 from bazaarlens.streaming.counts import purchase_lines_stream, purchases_stream, state_partitions
 
@@ -40,7 +40,7 @@ PERSON_TABLE_SCHEMA = T.StructType(
         T.StructField(PERSON, T.StringType()),
         T.StructField("frequency", T.LongType()),
         T.StructField("last_purchase_time", T.TimestampNTZType()),
-        T.StructField("cents", T.LongType()),
+        T.StructField("amount", T.DecimalType(38, 10)),
         T.StructField("lines", T.LongType()),
     ]
 )
@@ -54,17 +54,17 @@ def contribution_stream(orders: DataFrame, lines: DataFrame, status: str = DELIV
         "customer_id",
         "ts",
         F.lit(1).cast("long").alias("freq"),
-        F.lit(None).cast("long").alias("cents"),
+        F.lit(None).cast(TOTAL).alias("amount"),
         F.lit(0).cast("long").alias("lines"),
     )
     line_events = (
-        lines.select("order_id", line_amount_cents().alias("cents"))
+        lines.select("order_id", line_amount().cast(TOTAL).alias("amount"))
         .join(delivered.select("order_id", "customer_id"), "order_id")
         .select(
             "customer_id",
             F.lit(None).cast("timestamp_ntz").alias("ts"),
             F.lit(0).cast("long").alias("freq"),
-            "cents",
+            "amount",
             F.lit(1).cast("long").alias("lines"),
         )
     )
@@ -81,7 +81,7 @@ def person_deltas(events: DataFrame, buyers: DataFrame) -> DataFrame:
         .agg(
             F.sum("freq").alias("frequency"),
             F.max("ts").alias("last_purchase_time"),
-            F.sum("cents").alias("cents"),
+            F.sum("amount").cast(TOTAL).alias("amount"),
             F.sum("lines").alias("lines"),
         )
     )
@@ -103,7 +103,7 @@ def merge_people(current: DataFrame, deltas: DataFrame) -> DataFrame:
         F.greatest(F.col("a.last_purchase_time"), F.col("b.last_purchase_time")).alias(
             "last_purchase_time"
         ),
-        add("cents").cast("long").alias("cents"),
+        add("amount").cast(TOTAL).alias("amount"),
         add("lines").cast("long").alias("lines"),
     )
 
@@ -199,7 +199,7 @@ def current_rfm_table(spark: SparkSession, table_path: str) -> DataFrame:
     delivered order, with frequency, last purchase time and spend."""
     snap = SnapshotTable(spark, table_path).latest_before(None)
     return snap.where(F.col("lines") > 0).select(
-        PERSON, "frequency", "last_purchase_time", from_cents("cents").alias("spend")
+        PERSON, "frequency", "last_purchase_time", as_number("amount").alias("spend")
     )
 
 
