@@ -340,6 +340,37 @@ def tier_by_state(scored: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def late_delivery_by_tier(
+    scored: DataFrame, purchases: DataFrame, buyers: DataFrame, status: str = DELIVERED
+) -> DataFrame:
+    """Per tier, delivered orders with a delivery time and those that arrived
+    on a later day than promised (count and percent).
+
+    Orders are folded per person before they meet the tiers. A tier whose
+    orders all lack a delivery time has ``late_pct`` NULL.
+    """
+    arrived = F.to_date("order_delivered_customer_date")
+    per_person = (
+        delivered_orders(purchases, status)
+        .join(buyers.select("customer_id", PERSON), "customer_id")
+        .groupBy(PERSON)
+        .agg(
+            F.count(arrived).alias("num_orders"),
+            F.count_if(arrived > F.to_date("order_estimated_delivery_date")).alias("late_orders"),
+        )
+    )
+    return (
+        scored.select(PERSON, F.col("rfm_final_score").cast("int").alias("cluster"))
+        .join(per_person, PERSON, "left")
+        .groupBy("cluster")
+        .agg(
+            F.coalesce(F.sum("num_orders"), F.lit(0)).alias("num_orders"),
+            F.coalesce(F.sum("late_orders"), F.lit(0)).alias("late_orders"),
+        )
+        .withColumn("late_pct", F.try_divide(F.lit(100.0) * F.col("late_orders"), F.col("num_orders").cast("double")))
+    )
+
+
 def spend_quantiles_by_tier(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact tier sizes and approximate spend quartiles per tier.
 

@@ -384,6 +384,12 @@ def tier_by_state(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> Dat
     return rfm.tier_by_state(_scored(spark, base_dir, as_of), read_table(spark, base_dir, "buyers"))
 
 
+def late_delivery_by_tier(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of delivered orders that arrived after the promised date, per RFM tier."""
+    purchases, _, buyers = _rfm_inputs(spark, base_dir)
+    return rfm.late_delivery_by_tier(_scored(spark, base_dir, as_of), purchases, buyers)
+
+
 def spend_quantiles_by_tier(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
     """Tier sizes and approximate spend quartiles per tier."""
     return rfm.spend_quantiles_by_tier(_scored(spark, base_dir, as_of))
