@@ -5,10 +5,10 @@ is new rows. Progress (source offsets and aggregation state) lives in the
 query's checkpoint folder, so a restarted query neither loses nor recounts
 rows.
 
-Count tables are small (one row per date, category or seller), so each
-micro-batch emits the complete aggregate and ``foreachBatch`` overwrites the
-result table with it. Replaying a batch after a crash rewrites the same
-content, which makes the sink idempotent.
+Lines are counted per product or seller within the stream. Only these counts
+meet the catalog or merchants table, once per micro-batch, so a product or
+seller with very many lines costs no more than any other. Every batch writes
+the result as a new snapshot; readers see the newest finished one.
 
 ``run_*`` helpers drive a query with the available-now trigger (process what
 has arrived, then stop), the usual shape of a scheduled incremental job;
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.functions.timing import wall_clock_micros
 from bazaarlens.schema import PURCHASE_LINES, PURCHASES
+from bazaarlens.streaming.batches import SnapshotTable
 
 TS = "order_purchase_timestamp"
 
@@ -49,25 +50,32 @@ def purchase_lines_stream(spark: SparkSession, source_dir: str, max_files_per_tr
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start a stateful query with ``partitions`` state partitions.
+def state_settings(spark: SparkSession, partitions: int | None, store: str | None = None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions in a ``store`` of that class.
 
-    A streaming query takes its shuffle partition count from the session when
-    it first starts and keeps it in its checkpoint; the session setting is
-    changed only while the query starts and restored afterwards.
+    A streaming query takes both from the session when it first starts and
+    keeps them in its checkpoint; the session settings are changed only while
+    the query starts and restored afterwards.
     """
-    if not partitions:
-        yield
-        return
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    wanted = {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.stateStore.providerClass": store}
+    wanted = {name: str(value) for name, value in wanted.items() if value}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
+# --- counts ---------------------------------------------------------------
+
+DATE_COUNTS = "datetime date, num_orders bigint"
+CATEGORY_COUNTS = "product_category_name string, num_orders bigint"
+SELLER_COUNTS = "seller_id string, seller_zip_code_prefix string, seller_city string, num_orders bigint"
+DAY_COUNTS = "day date, num_orders bigint"
 
-# --- aggregations (valid on streams and on static tables alike) -----------
 
 def date_counts(purchases: DataFrame) -> DataFrame:
     """Orders per purchase date; late rows count toward their own date."""
@@ -76,67 +84,53 @@ def date_counts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def category_counts(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Item rows per category; lines with NULL or unknown product drop out."""
+def lines_per(purchase_lines: DataFrame, key: str) -> DataFrame:
+    """Item rows per product or seller id; lines without one drop out."""
+    return purchase_lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("num_orders"))
+
+
+def category_totals(per_product: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Item rows per category; unknown products drop out."""
     products = catalog.select("product_id", "product_category_name")
-    return (
-        purchase_lines.select("product_id")
-        .join(products, "product_id")
-        .groupBy("product_category_name")
-        .agg(F.count(F.lit(1)).alias("num_orders"))
-    )
+    return per_product.join(products, "product_id").groupBy("product_category_name").agg(F.sum("num_orders").alias("num_orders"))
 
 
-def seller_counts(purchase_lines: DataFrame, merchants: DataFrame) -> DataFrame:
+def seller_totals(per_seller: DataFrame, merchants: DataFrame) -> DataFrame:
     """Item rows per known seller with its zip prefix and city."""
     sellers = merchants.select("seller_id", "seller_zip_code_prefix", "seller_city")
-    return (
-        purchase_lines.select("seller_id")
-        .join(sellers, "seller_id")
-        .groupBy("seller_id", "seller_zip_code_prefix", "seller_city")
-        .agg(F.count(F.lit(1)).alias("num_orders"))
-    )
-
-
-# --- sinks ------------------------------------------------------------------
-
-def overwrite_sink(output_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the table with the batch's rows."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+    return per_seller.join(sellers, "seller_id").select("seller_id", "seller_zip_code_prefix", "seller_city", "num_orders")
 
-    return write
 
+# --- running ----------------------------------------------------------------
 
-def start_complete_counts(
+def start_snapshots(
     counts: DataFrame,
-    output_path: str,
+    mode: str,
+    table: SnapshotTable,
+    result: Callable[[DataFrame, int], DataFrame],
     checkpoint_path: str,
     available_now: bool = True,
-    query_name: str | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query that keeps ``output_path`` equal to the aggregate so far;
+    """Start a query that makes a new snapshot of ``table`` of each batch by ``result(batch, batch id)``;
     ``partitions`` sets its state partitions on first start."""
+    table.check_progress(checkpoint_path)
     writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_sink(output_path))
+        counts.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: table.replace(result(batch, batch_id), batch_id))
         .option("checkpointLocation", checkpoint_path)
     )
-    if query_name:
-        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(counts.sparkSession, partitions):
+    with state_settings(counts.sparkSession, partitions):
         return writer.start()
 
 
-def _run(query: StreamingQuery, spark: SparkSession, output_path: str) -> DataFrame:
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query has processed what has arrived; raise what made it fail."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output_path)
 
 
 def run_orders_per_date_stream(
@@ -149,9 +143,9 @@ def run_orders_per_date_stream(
 ) -> DataFrame:
     """Process the purchases files that have arrived; return the date counts."""
     counts = date_counts(purchases_stream(spark, source_dir, max_files_per_trigger))
-    return _run(
-        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
-    )
+    table = SnapshotTable(spark, output_path, DATE_COUNTS)
+    finish(start_snapshots(counts, "complete", table, lambda batch, _: batch, checkpoint_path, partitions=partitions))
+    return table.current()
 
 
 def run_category_sales_stream(
@@ -164,11 +158,10 @@ def run_category_sales_stream(
     partitions: int | None = None,
 ) -> DataFrame:
     """Process the order-line files that have arrived; return item rows per category."""
-    lines = purchase_lines_stream(spark, source_dir, max_files_per_trigger)
-    counts = category_counts(lines, catalog)
-    return _run(
-        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
-    )
+    counts = lines_per(purchase_lines_stream(spark, source_dir, max_files_per_trigger), "product_id")
+    table = SnapshotTable(spark, output_path, CATEGORY_COUNTS)
+    finish(start_snapshots(counts, "complete", table, lambda batch, _: category_totals(batch, catalog), checkpoint_path, partitions=partitions))
+    return table.current()
 
 
 def run_seller_sales_stream(
@@ -181,11 +174,10 @@ def run_seller_sales_stream(
     partitions: int | None = None,
 ) -> DataFrame:
     """Process the order-line files that have arrived; return item rows per seller."""
-    lines = purchase_lines_stream(spark, source_dir, max_files_per_trigger)
-    counts = seller_counts(lines, merchants)
-    return _run(
-        start_complete_counts(counts, output_path, checkpoint_path, partitions=partitions), spark, output_path
-    )
+    counts = lines_per(purchase_lines_stream(spark, source_dir, max_files_per_trigger), "seller_id")
+    table = SnapshotTable(spark, output_path, SELLER_COUNTS)
+    finish(start_snapshots(counts, "complete", table, lambda batch, _: seller_totals(batch, merchants), checkpoint_path, partitions=partitions))
+    return table.current()
 
 
 # --- event-time counts with a lateness limit ------------------------------
@@ -203,9 +195,7 @@ def wall_clock_event_time(ts: str = TS) -> F.Column:
 def watermarked_day_counts(purchases: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Orders per purchase day, event time, dropping rows later than ``lateness``.
 
-    The watermark is the latest purchase time seen minus ``lateness``. A
-    day's count is final, and emitted, once the watermark passes the day's
-    end. A row older than the watermark as it stood before its micro-batch
+    The watermark is the latest purchase time seen minus ``lateness``. A row older than the watermark as it stood before its micro-batch
     is dropped; a row for a day still open is counted. Rows without a
     purchase time are dropped.
     """
@@ -234,18 +224,16 @@ def run_orders_per_day_watermarked(
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Append finalised day counts to a Parquet table; return the days final so far."""
+    """Process the purchases files that have arrived; return the orders of every day so far.
+
+    Days still open are included and grow as their rows arrive. The state
+    holds open days only; the table keeps the others.
+    """
     counts = watermarked_day_counts(purchases_stream(spark, source_dir, max_files_per_trigger), lateness)
-    writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-    )
-    with state_partitions(spark, partitions):
-        query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.schema("day date, num_orders bigint").parquet(output_path)
+    table = SnapshotTable(spark, output_path, DAY_COUNTS)
+
+    def merged(changed: DataFrame, batch_id: int) -> DataFrame:
+        return table.before(batch_id).join(changed, "day", "left_anti").unionByName(changed)
+
+    finish(start_snapshots(counts, "update", table, merged, checkpoint_path, partitions=partitions))
+    return table.current()

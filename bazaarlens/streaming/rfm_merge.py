@@ -13,47 +13,42 @@ time and spend, plus the number of lines behind the spend.
 
 Each micro-batch's contributions meet the buyer records (copies multiply, as
 in the batch joins), are summed per person and merged (upsert) into the
-person table. The table is kept as one snapshot per batch id under
-``<table_path>/batch=<id>``: batch k reads the newest finished snapshot
-before k and writes its own, so replaying a batch after a crash rewrites the
-same snapshot instead of counting twice.
+person table. A batch writes only the people it touches, in a folder of its
+own; readers add up what the batches wrote. Every ``FOLD_EVERY`` batches the
+changes are folded into one table, so reading stays cheap and the cost of a
+batch follows the batch. A batch that runs again after a crash rewrites its
+folder instead of counting twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaarlens.functions.money import TOTAL, as_number, line_amount
 from bazaarlens.operators.joins import DELIVERED
-from bazaarlens.streaming.counts import purchase_lines_stream, purchases_stream, state_partitions
+from bazaarlens.streaming.batches import BatchFolders
+from bazaarlens.streaming.counts import finish, purchase_lines_stream, purchases_stream, state_settings
 
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
 
-PERSON_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField(PERSON, T.StringType()),
-        T.StructField("frequency", T.LongType()),
-        T.StructField("last_purchase_time", T.TimestampNTZType()),
-        T.StructField("amount", T.DecimalType(38, 10)),
-        T.StructField("lines", T.LongType()),
-    ]
-)
+PERSON_TABLE = f"{PERSON} string, frequency bigint, last_purchase_time timestamp_ntz, amount {TOTAL}, lines bigint"
+FOLD_EVERY = 20
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+"""Keeps the orders and lines seen so far on disk rather than in executor memory."""
+
 
 def contribution_stream(orders: DataFrame, lines: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Per-buyer-record contributions from the two streams, append-only."""
     delivered = orders.where(F.col("order_status") == F.lit(status)).select(
-        "order_id", "customer_id", F.col(TS).alias("ts")
+        "order_id", "customer_id", F.col(TS).alias("last_purchase_time")
     )
     order_events = delivered.select(
         "customer_id",
-        "ts",
-        F.lit(1).cast("long").alias("freq"),
+        "last_purchase_time",
+        F.lit(1).cast("long").alias("frequency"),
         F.lit(None).cast(TOTAL).alias("amount"),
         F.lit(0).cast("long").alias("lines"),
     )
@@ -62,8 +57,8 @@ def contribution_stream(orders: DataFrame, lines: DataFrame, status: str = DELIV
         .join(delivered.select("order_id", "customer_id"), "order_id")
         .select(
             "customer_id",
-            F.lit(None).cast("timestamp_ntz").alias("ts"),
-            F.lit(0).cast("long").alias("freq"),
+            F.lit(None).cast("timestamp_ntz").alias("last_purchase_time"),
+            F.lit(0).cast("long").alias("frequency"),
             "amount",
             F.lit(1).cast("long").alias("lines"),
         )
@@ -71,83 +66,43 @@ def contribution_stream(orders: DataFrame, lines: DataFrame, status: str = DELIV
     return order_events.unionByName(line_events)
 
 
-def person_deltas(events: DataFrame, buyers: DataFrame) -> DataFrame:
-    """A batch of contributions summed per non-NULL person."""
-    people = buyers.select("customer_id", PERSON)
-    return (
-        events.join(people, "customer_id")
-        .where(F.col(PERSON).isNotNull())
-        .groupBy(PERSON)
-        .agg(
-            F.sum("freq").alias("frequency"),
-            F.max("ts").alias("last_purchase_time"),
-            F.sum("amount").cast(TOTAL).alias("amount"),
-            F.sum("lines").alias("lines"),
-        )
+def summed(rows: DataFrame) -> DataFrame:
+    """Contributions or table rows added up per person."""
+    return rows.groupBy(PERSON).agg(
+        F.sum("frequency").alias("frequency"),
+        F.max("last_purchase_time").alias("last_purchase_time"),
+        F.sum("amount").cast(TOTAL).alias("amount"),
+        F.sum("lines").alias("lines"),
     )
 
 
-def merge_people(current: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Upsert: new people are inserted, existing ones have the deltas added."""
-    a, b = current.alias("a"), deltas.alias("b")
-
-    def add(col: str) -> F.Column:
-        x, y = F.col(f"a.{col}"), F.col(f"b.{col}")
-        return F.when(x.isNull() & y.isNull(), F.lit(None)).otherwise(
-            F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))
-        )
+def person_changes(events: DataFrame, buyers: DataFrame) -> DataFrame:
+    """A batch of contributions summed per non-NULL person."""
+    people = buyers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull())
+    return summed(events.join(people, "customer_id"))
 
-    return a.join(b, PERSON, "full_outer").select(
-        PERSON,
-        add("frequency").cast("long").alias("frequency"),
-        F.greatest(F.col("a.last_purchase_time"), F.col("b.last_purchase_time")).alias(
-            "last_purchase_time"
-        ),
-        add("amount").cast(TOTAL).alias("amount"),
-        add("lines").cast("long").alias("lines"),
-    )
 
+class PersonTable(BatchFolders):
+    """Changes per batch, and all changes up to some batch folded into one table."""
 
-class SnapshotTable:
-    """A table kept as one Parquet snapshot per micro-batch id."""
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, PERSON_TABLE)
 
-    _NAME = re.compile(r"^batch=(\d+)$")
+    def current(self, upto: int | None = None) -> DataFrame:
+        """Everyone's totals, over the batches up to one or over all."""
+        inside = lambda i: upto is None or i <= upto
+        # A batch that folds reads the fold before it, also when it runs again.
+        folded = [i for i in self.finished("folded") if upto is None or i < upto][-1:]
+        changes = [i for i in self.finished("changes") if inside(i) and i > (folded or [-1])[0]]
+        return summed(self.read("folded", folded).unionByName(self.read("changes", changes)))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._written_this_run: list[int] = []
-
-    def _finished_ids(self) -> list[int]:
-        if not self._fs.exists(self._jpath):
-            return []
-        ids = []
-        for status in self._fs.listStatus(self._jpath):
-            m = self._NAME.match(status.getPath().getName())
-            if m and self._fs.exists(status.getPath().suffix("/_SUCCESS")):
-                ids.append(int(m.group(1)))
-        return sorted(ids)
-
-    def snapshot_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-    def latest_before(self, batch_id: int | None = None) -> DataFrame:
-        """The newest finished snapshot with id below ``batch_id`` (or any), else empty."""
-        ids = [i for i in self._finished_ids() if batch_id is None or i < batch_id]
-        if not ids:
-            return self.spark.createDataFrame([], PERSON_TABLE_SCHEMA)
-        return self.spark.read.schema(PERSON_TABLE_SCHEMA).parquet(self.snapshot_path(ids[-1]))
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
-        self._written_this_run.append(batch_id)
-        # Snapshots this run wrote and that are now two or more versions old.
-        for old in [i for i in self._written_this_run if i < batch_id - 1]:
-            self._fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.snapshot_path(old)), True)
-            self._written_this_run.remove(old)
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        self.write(changes, "changes", batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            self.write(self.current(batch_id), "folded", batch_id)
+            # What the last fold replaced; its readers have had a whole fold's time.
+            self.forget("changes", batch_id - FOLD_EVERY + 1)
+            self.forget("folded", batch_id - FOLD_EVERY)
 
 
 def start_rfm_merge(
@@ -164,7 +119,8 @@ def start_rfm_merge(
 ):
     """Start the merging query; returns the StreamingQuery. ``partitions``
     sets the state partitions of the join on first start."""
-    table = SnapshotTable(spark, table_path)
+    table = PersonTable(spark, table_path)
+    table.check_progress(checkpoint_path)
     events = contribution_stream(
         purchases_stream(spark, orders_dir, max_files_per_trigger),
         purchase_lines_stream(spark, lines_dir, max_files_per_trigger),
@@ -178,8 +134,7 @@ def start_rfm_merge(
         # recomputed from the same batch.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            deltas = person_deltas(batch, buyers)
-            table.write(merge_people(table.latest_before(batch_id), deltas), batch_id)
+            table.merge(person_changes(batch, buyers), batch_id)
         finally:
             batch.unpersist()
 
@@ -190,15 +145,14 @@ def start_rfm_merge(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions, STATE_STORE):
         return writer.start()
 
 
 def current_rfm_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The person table as it stands: people with at least one line on a
     delivered order, with frequency, last purchase time and spend."""
-    snap = SnapshotTable(spark, table_path).latest_before(None)
-    return snap.where(F.col("lines") > 0).select(
+    return PersonTable(spark, table_path).current().where(F.col("lines") > 0).select(
         PERSON, "frequency", "last_purchase_time", as_number("amount").alias("spend")
     )
 
@@ -215,11 +169,10 @@ def run_rfm_merge(
     partitions: int | None = None,
 ) -> DataFrame:
     """Merge everything that has arrived, then return the person table."""
-    query = start_rfm_merge(
-        spark, orders_dir, lines_dir, buyers, table_path, checkpoint_path, status,
-        max_files_per_trigger, partitions=partitions,
+    finish(
+        start_rfm_merge(
+            spark, orders_dir, lines_dir, buyers, table_path, checkpoint_path, status,
+            max_files_per_trigger, partitions=partitions,
+        )
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return current_rfm_table(spark, table_path)

@@ -106,19 +106,29 @@ def test_watermark_drops_rows_later_than_the_limit(spark, scratch_dir):
     arrive(frame(spark, "purchases", cols, [("d", "c", ts("2020-01-01 12:00:00"))]), src, "4")
     got = counts.run_orders_per_day_watermarked(spark, src, out, ckpt, lateness="1 day", max_files_per_trigger=1)
     days = {r.day.isoformat(): r.num_orders for r in got.collect()}
-    assert days.get("2020-01-01") == 1
-    assert days.get("2020-01-02") == 1
-
-
-def test_person_table_snapshots_replace_on_replay(spark, scratch_dir):
-    table = rfm_merge.SnapshotTable(spark, os.path.join(scratch_dir, "snap"))
-    people = spark.createDataFrame([("u1", 1, None, 100, 1)], rfm_merge.PERSON_TABLE_SCHEMA)
-    table.write(people, 0)
-    table.write(people.withColumn("frequency", F.lit(2).cast("long")), 1)
-    # Replaying batch 1 reads snapshot 0 again and rewrites snapshot 1.
-    assert table.latest_before(1).collect()[0].frequency == 1
-    table.write(people.withColumn("frequency", F.lit(2).cast("long")), 1)
-    assert table.latest_before(None).collect()[0].frequency == 2
+    # All days are there, the last one too, which is still open.
+    assert days == {"2020-01-01": 1, "2020-01-02": 1, "2020-01-10": 1, "2020-01-20": 1}
+
+
+def test_person_table_adds_up_batches_across_folds_and_replays(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rfm_merge, "FOLD_EVERY", 2)
+    table = rfm_merge.PersonTable(spark, os.path.join(scratch_dir, "people"))
+    change = spark.createDataFrame([("u1", 1, None, 100, 1)], rfm_merge.PERSON_TABLE.replace("decimal(38,10)", "int"))
+    change = change.withColumn("amount", F.col("amount").cast("decimal(38,10)"))
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table.merge(change, batch_id)
+        row = table.current().first()
+        assert (row.frequency, float(row.amount), row.lines) == (batch_id + 1, 100.0 * (batch_id + 1), batch_id + 1)
+    assert table.finished("folded") == [1, 3]
+    assert table.finished("changes") == [2, 3, 4]
+
+
+def test_new_stream_does_not_add_to_old_results(spark, t, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    arrive(t.purchases, src, "all")
+    counts.run_orders_per_date_stream(spark, src, out, os.path.join(scratch_dir, "one"))
+    with pytest.raises(ValueError, match="progress"):
+        counts.run_orders_per_date_stream(spark, src, out, os.path.join(scratch_dir, "two"))
 
 
 def _forget_last_commit(checkpoint):
