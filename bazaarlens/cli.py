@@ -43,8 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result")
     report = sub.add_parser("report", help="write the eight report tables")
     report.add_argument("--data", required=True)
+    report.add_argument("--csv", action="store_true", help="--data holds <table>.csv instead of Parquet")
     report.add_argument("--out", required=True)
-    report.add_argument("--as-of", default=None, help="recency reference time (default: report date)")
+    report.add_argument("--as-of", default=None, help="recency reference time (default: now)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         JOBS[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
     else:
-        jobs.marketplace_report(spark, args.data, output_dir=args.out, as_of=args.as_of).show(truncate=False)
+        write = jobs.marketplace_report_from_csv if args.csv else jobs.marketplace_report
+        write(spark, args.data, output_dir=args.out, as_of=args.as_of).show(truncate=False)
     return 0
 
 

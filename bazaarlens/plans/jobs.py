@@ -17,17 +17,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.timing import LATEST, read_report_date
-from bazaarlens.operators import clustering, geo, joins, retention, rfm, sales, seasonality
+from bazaarlens.operators import clustering, geo, joins, orders, retention, rfm, sales, seasonality
 from bazaarlens.operators.joins import DELIVERED
 from bazaarlens.plans.output import shared_dir, write_table, write_tables
 from bazaarlens.plans.registry import REPORT_ANALYSES, run_analysis, tables_from_views
 from bazaarlens.sources import quality
 from bazaarlens.sources.tables import (
+    Marketplace,
+    read_marketplace_csv,
     load_marketplace_tables as _load_and_register,
     read_marketplace,
     read_table,
@@ -452,8 +455,55 @@ def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# --- following orders ------------------------------------------------------------
+
+def order_stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours that orders spend in approval, handling and transport, per purchase month."""
+    return orders.order_stage_times(_purchases(spark, base_dir))
+
+
+def person_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The states each person ordered from over time."""
+    return orders.person_state_history(_purchases(spark, base_dir), read_table(spark, base_dir, "buyers"))
+
+
+def categories_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that hold both of two product categories, and their lift."""
+    return orders.categories_bought_together(*_lines_catalog(spark, base_dir))
+
+
+def freight_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean freight per 100 km between seller and buyer."""
+    t = read_marketplace(spark, base_dir)
+    return orders.freight_by_distance(t.purchase_lines, t.purchases, t.buyers, t.merchants, t.geo_points)
+
+
+def wide_sales_table(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one row per item sold with its order, buyer, product and seller; return the table.
+
+    Files lie in one folder per purchase month, so a month can be read alone.
+    """
+    t = read_marketplace(spark, base_dir)
+    sales_rows = orders.wide_sales(t.purchase_lines, t.purchases, t.buyers, t.catalog, t.category_names, t.merchants)
+    out = output_dir or shared_dir(spark, "wide_sales_table")
+    by_month = sales_rows.withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
+    # Rebalancing gives each month few files, and several tasks where it is large.
+    by_month.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(out)
+    return spark.read.parquet(out).select(sales_rows.columns)
+
+
 # --- the report ---------------------------------------------------------------------
 
+def write_report(tables: Marketplace, out: str, as_of: dt.datetime | str | None, k: int, status: str) -> dict[str, DataFrame]:
+    """Run the eight analyses of the report and write each to ``<out>/<name>``; returns what was written."""
+    results = {name: analysis(tables, as_of, k) for name, analysis in REPORT_ANALYSES.items()}
+    if status != DELIVERED:
+        params = replace(rfm.DEFAULT, status=status)
+        people = rfm.scored_people(tables.purchases, tables.purchase_lines, tables.buyers, as_of, params)
+        results["rfm_segment_shares"] = rfm.segment_shares(people)
+    return write_tables(results, out)
+
+
 def marketplace_report(
     spark: SparkSession,
     base_dir: str,
@@ -468,24 +518,51 @@ def marketplace_report(
     customer segments. Writing replaces earlier output of the
     same name. Returns ``result_name`` and ``num_rows`` per written table.
     """
-    tables = read_marketplace(spark, base_dir)
-    as_of_value = _as_of(spark, base_dir, as_of)
     out = output_dir or shared_dir(spark, "marketplace_report")
-    results = {name: analysis(tables, as_of_value, k) for name, analysis in REPORT_ANALYSES.items()}
-    if status != DELIVERED:
-        params = replace(rfm.DEFAULT, status=status)
-        people = rfm.scored_people(tables.purchases, tables.purchase_lines, tables.buyers, as_of_value, params)
-        results["rfm_segment_shares"] = rfm.segment_shares(people)
+    written = write_report(read_marketplace(spark, base_dir), out, _as_of(spark, base_dir, as_of), k, status)
     counts = [
-        written.agg(F.count(F.lit(1)).alias("num_rows")).select(
-            F.lit(name).alias("result_name"), "num_rows"
-        )
-        for name, written in write_tables(results, out).items()
+        table.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("result_name"), "num_rows")
+        for name, table in written.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+CHART_SERIES = {
+    "rfm_segment_shares": ("segment", "num_customers"),
+    "state_bubble_layer": ("customer_state", "num_customers"),
+    "orders_per_date": ("datetime", "num_orders"),
+    "orders_per_month": ("month", "num_orders"),
+    "orders_per_weekday": ("day", "num_orders"),
+    "top_categories": ("product_category_name", "num_orders"),
+    "top_priced_categories": ("product_category_name", "average_price"),
+    "top_sellers": ("seller_id", "num_orders"),
+}
+"""The label and value that a chart of each report table shows."""
+
+
+def marketplace_report_from_csv(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    as_of: AsOf = None,
+    k: int = 10,
+    status: str = DELIVERED,
+) -> DataFrame:
+    """The marketplace report from ``<csv_dir>/<table>.csv``: its tables written, its chart series returned.
+
+    The files are parsed once, into Parquet tables that all analyses share.
+    Returns ``result_name``, ``label`` and ``value`` per row of each table.
+    """
+    raw = shared_dir(spark, "csv_tables")
+    stored = write_tables(read_marketplace_csv(spark, csv_dir).as_dict(), raw)
+    as_of_value = read_report_date(stored["purchases"]) if as_of == LATEST else as_of
+    out = output_dir or shared_dir(spark, "marketplace_report_from_csv")
+    written = write_report(Marketplace(**stored), out, as_of_value, k, status)
+    series = [
+        written[name].select(F.lit(name).alias("result_name"), F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value"))
+        for name, (label, value) in CHART_SERIES.items()
     ]
-    report = counts[0]
-    for part in counts[1:]:
-        report = report.unionByName(part)
-    return report
+    return reduce(DataFrame.unionByName, series)
 
 
 # Reference SQL (DuckDB dialect).

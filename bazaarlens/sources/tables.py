@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.calendar import month_name, weekday_name
@@ -92,12 +92,22 @@ def load_marketplace_tables(spark: SparkSession, base_dir: str, prefix: str = ""
     return table_row_counts(views)
 
 
+_ABSENT = "\0"
+"""What the CSV reader takes an empty field without quotes for; a quoted one is empty text."""
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    options = {"header": True, "multiLine": multi_line, "escape": '"', "nullValue": _ABSENT, "emptyValue": ""}
+    return spark.read.options(**options)
+
+
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a raw CSV table with a header row and inferred column types.
 
     Nothing is dropped. Values are kept as written: outer spaces survive
-    (leading and trailing white space are not trimmed on read) and quoted
-    commas stay inside their value. Type inference turns an all-digit column
+    (leading and trailing white space are not trimmed on read), quoted
+    commas stay inside their value, and quoted empty text is told from a
+    missing value. Type inference turns an all-digit column
     such as a zip prefix into an integer, so its leading zeros are lost; read
     with ``read_table`` when declared types are wanted. Inference costs one
     extra pass over the input.
@@ -105,13 +115,7 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     Large files are split across tasks; set ``multi_line`` when quoted values
     may hold line breaks, which makes each file a single task.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return _csv_reader(spark, multi_line).option("inferSchema", True).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
@@ -121,12 +125,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
     declared type, so zip prefixes keep their leading zeros and timestamps
     stay zone-free. A value that does not parse as its type becomes NULL.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
+    raw = _csv_reader(spark, multi_line).csv(path)
     return raw.select(
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_TABLES[name].fields]
     )
+
+
+def read_marketplace_csv(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> Marketplace:
+    """All seven raw tables from ``<csv_dir>/<table>.csv``, each a file or a folder of files."""
+    return Marketplace(**{name: read_csv_table(spark, os.path.join(csv_dir, f"{name}.csv"), name, multi_line) for name in RAW_TABLES})

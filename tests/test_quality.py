@@ -66,7 +66,7 @@ def test_raw_csv_keeps_text_and_infers_zip_as_integer(spark, scratch_dir):
     rows = [("s1", "01234", " alfa, centro ", "SP"), ("s2", "20000", 'beta "b"', None)]
     df = spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
     path = os.path.join(scratch_dir, "m.csv")
-    (df.write.option("header", True).option("quoteAll", True).option("escape", '"')
+    (df.write.option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = read_raw_csv(spark, path)
     assert dict(back.dtypes)["seller_zip_code_prefix"] == "int"
@@ -108,7 +108,7 @@ def test_raw_csv_multi_line_values(spark, scratch_dir):
     rows = [("s1", "01234", "alfa\nbloco 2", "SP"), ("s2", "20000", "beta", "RJ")]
     df = spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
     path = os.path.join(scratch_dir, "m.csv")
-    df.write.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
     back = {r.seller_id: r.seller_city for r in read_raw_csv(spark, path, multi_line=True).collect()}
     assert back == {"s1": "alfa\nbloco 2", "s2": "beta"}
 
@@ -122,7 +122,7 @@ def test_csv_with_declared_types_round_trips_every_table(spark, scratch_dir):
     for name in RAW_TABLES:
         table = read_table(spark, folder, name)
         path = os.path.join(scratch_dir, f"{name}.csv")
-        (table.write.option("header", True).option("quoteAll", True).option("escape", '"')
+        (table.write.option("header", True).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         back = read_csv_table(spark, path, name)
         assert back.schema == table.schema
