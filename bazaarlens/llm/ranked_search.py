@@ -3,9 +3,9 @@
 A shard indexes a few thousand documents. For a query, terms that few
 documents of the shard use are added up from their postings. What the frequent
 terms can still add is bounded by their greatest weights within each block of
-documents. Only documents that could reach the query's current k-th best
-score are scored in full, so the results are exactly those of scoring
-everything. Document frequencies and lengths are those of the whole corpus,
+documents. Only blocks that could hold a document as good as the query's
+current k-th best are scored in full, so the results are exactly those of
+scoring everything. Document frequencies and lengths are those of the whole corpus,
 which makes scores of different shards comparable when they are merged.
 """
 
@@ -125,30 +125,26 @@ class Searcher:
         asked[q.rows[hit[common]], column] = q.weights[hit[common]]
         bounds = asked @ table.reshape(len(used), -1, p.block).max(axis=2) if len(used) else np.zeros((len(q.ids), table.shape[1] // p.block))
 
-        # The best by rare terms raise the bar; then come all documents that may still clear it.
-        likely = np.argpartition(partial, -min(p.k, n), axis=1)[:, -min(p.k, n) :]
-        rows = np.repeat(np.arange(len(q.ids)), likely.shape[1])
-        self._score(rows, likely.ravel(), partial, asked, table, doc_ids)
-        open_ = partial + np.repeat(bounds, p.block, axis=1)[:, :n] * (1 + 1e-9) + 1e-6 >= self.scores[:, -1:]
-        open_[rows, likely.ravel()] = False
-        self._score(*np.nonzero(open_), partial, asked, table, doc_ids)
-
-    def _score(self, rows: np.ndarray, docs: np.ndarray, partial: np.ndarray, asked: np.ndarray, table: np.ndarray, doc_ids: np.ndarray) -> None:
-        """Score (query, document) pairs, ordered by query, in full and merge them into the best k."""
-        k, by_doc = self.params.k, np.ascontiguousarray(table.T)
-        for start in range(0, len(rows), 10_000):
-            r, d = rows[start : start + 10_000], docs[start : start + 10_000]
-            scores = np.round(partial[r, d] + np.einsum("ij,ij->i", asked[r], by_doc[d]), 6)
-            touched = np.unique(r)
-            r = np.concatenate([r, np.repeat(touched, k)])
-            scores = np.concatenate([scores, self.scores[touched].ravel()])
-            found = np.concatenate([doc_ids[d], self.found[touched].ravel()])
-            order = np.lexsort((found, -scores, r))
-            r = r[order]
-            rank = np.arange(len(r)) - np.searchsorted(r, r)
-            best = order[rank < k]
-            self.scores[touched] = scores[best].reshape(-1, k)
-            self.found[touched] = found[best].reshape(-1, k)
+        # Block by block, score the queries whose best could still enter their top k there.
+        for number, start in enumerate(range(0, n, p.block)):
+            part = slice(start, min(start + p.block, n))
+            best = partial[:, part].max(axis=1) + bounds[:, number] * (1 + 1e-9) + 1e-6
+            rows = np.flatnonzero(best >= self.scores[:, -1])
+            scores = np.round(partial[rows, part] + asked[rows] @ table[:, part], 6)
+            row, column = np.nonzero((scores > 0) & (scores >= self.scores[rows, -1:]))
+            self._merge(rows[row], doc_ids[part][column], scores[row, column])
+
+    def _merge(self, rows: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge scored documents of queries ``rows`` into the best k; of equal scores the smaller doc_id comes first."""
+        k, touched = self.params.k, np.unique(rows)
+        rows = np.concatenate([rows, np.repeat(touched, k)])
+        scores = np.concatenate([scores, self.scores[touched].ravel()])
+        doc_ids = np.concatenate([doc_ids, self.found[touched].ravel()])
+        order = np.lexsort((doc_ids, -scores, rows))
+        rows = rows[order]
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        self.scores[touched] = scores[best].reshape(-1, k)
+        self.found[touched] = doc_ids[best].reshape(-1, k)
 
 
 def _search_shards(shared, mean_length: float, params: SearchParams):
