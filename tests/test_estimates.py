@@ -60,7 +60,8 @@ def test_kmeans_segments_are_ordered_by_strength(spark):
     assert {r.segment for r in rows} <= {1, 2, 3, 4}
     strength: dict[int, list[float]] = {}
     for r in rows:
-        w = 0.45 * r.recency_score + 0.30 * r.frequency_score + 0.25 * (r.monetary_score or 0.0)
+        # Unknown scores are clustered as 0.
+        w = 0.45 * (r.recency_score or 0.0) + 0.30 * r.frequency_score + 0.25 * (r.monetary_score or 0.0)
         strength.setdefault(r.segment, []).append(w)
     means = [sum(v) / len(v) for _, v in sorted(strength.items())]
     assert means == sorted(means)
@@ -72,7 +73,7 @@ def test_kmeans_assigns_points_to_the_nearest_segment_mean(spark):
     t = read_marketplace(spark, os.path.join(data_root(), "sf0.01"))
     scored = rfm.scored_people(t.purchases, t.purchase_lines, t.buyers, AS_OF)
     rows = clustering.kmeans_segments(scored, k=5).collect()
-    points = np.array([[r.recency_score, r.frequency_score, r.monetary_score or 0.0] for r in rows])
+    points = np.array([[r.recency_score or 0.0, r.frequency_score, r.monetary_score or 0.0] for r in rows])
     labels = np.array([r.segment for r in rows])
     segments = sorted(set(labels))
     means = np.array([points[labels == s].mean(axis=0) for s in segments])
