@@ -21,6 +21,8 @@ from bazaarlens.llm.tables import documents, map_batches, with_text_column
 from bazaarlens.llm.words import Bytes, Words, column_bytes, counts_per_row, find_lines, find_words, mix, ngram_buckets, range_hashes, slices, windows
 
 SYMBOLS = "#*$%&|<>"
+SMOOTHING = 3.0
+"""Uses added to both sides of each log-likelihood ratio."""
 
 
 @dataclass(frozen=True)
@@ -109,14 +111,14 @@ def term_counts(docs: DataFrame, bits: int) -> np.ndarray:
 
 
 def log_ratios(trusted: np.ndarray, everything: np.ndarray) -> np.ndarray:
-    """Log of the trusted share over the overall share of each bucket.
+    """Log of each bucket's uses in trusted texts over those expected there from its overall use.
 
-    Trusted counts are smoothed towards the overall shares, so rare buckets
-    stay near 0 and an empty trusted set makes every ratio 0.
+    Both counts are smoothed by the same few uses, so a bucket moves away from
+    0 only as far as its own uses show, whatever the size of the corpus: rare
+    buckets stay near 0, and an empty trusted set makes every ratio 0.
     """
-    overall = (everything + 1) / (everything + 1).sum()
-    weight = 100_000.0
-    return np.log((trusted + weight * overall) / (trusted.sum() + weight) / overall)
+    expected = everything * (trusted.sum() / max(everything.sum(), 1))
+    return np.log((trusted + SMOOTHING) / (expected + SMOOTHING))
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, params: QualityRuleParams = QualityRuleParams()) -> DataFrame:

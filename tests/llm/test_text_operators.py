@@ -105,6 +105,23 @@ def test_quality_rules_match_plain_counts(docs, nothing):
     assert quality_rules.quality_rules(nothing, nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [1_000, 100_000, 10_000_000])
+def test_rare_words_count_little_at_any_corpus_size(size):
+    trusted, everything = np.array([size, 0, 0]), np.array([2 * size, 1, size])
+    common, rare, shunned = quality_rules.log_ratios(trusted, everything)
+    assert common > 0 > rare > -0.2 and shunned < -2
+    assert not quality_rules.log_ratios(np.zeros(3), everything).any()
+
+
+def test_clean_texts_outside_the_trusted_set_are_kept(spark):
+    draw = np.random.default_rng(2)
+    usual, junk = [f"word{i}" for i in range(300)], [f"junk{i}" for i in range(40)]
+    rows = [(i, " ".join([*draw.choice(junk if i % 10 == 0 else usual, 250), *[f"own{i}x{k}" for k in range(50)]]), None, None) for i in range(1000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    judged = quality_rules.quality_rules(table, table.where("doc_id % 10 IN (1, 2, 3, 4, 5)")).collect()
+    assert all(r.kept == (r.doc_id % 10 != 0) for r in judged)
+
+
 def test_classifier_separates_held_out_texts(spark, nothing):
     draw = np.random.default_rng(1)
     good, bad = ["river", "stone", "light", "cloud", "amber"], ["zap!!", "win$$", "click", "now##", "free"]
