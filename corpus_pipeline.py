@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.near_duplicates import drop_near_duplicates
+from bazaarlens.llm.near_duplicates import NearDuplicateParams, drop_near_duplicates
 from bazaarlens.llm.piece_encoding import encode_pieces, load_piece_model
 from bazaarlens.llm.pseudonyms import pseudonymize
 from bazaarlens.llm.quality_classifier import fit_classifier, score_quality
@@ -26,8 +26,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near-duplicates of other documents."""
-    return drop_near_duplicates(docs)
+    """Drop documents that share 80 percent of their shingles with others."""
+    return drop_near_duplicates(docs, NearDuplicateParams(percent=80))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
