@@ -9,7 +9,6 @@ original text it came from, so all findings are reported there.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,6 +29,8 @@ URL = re.compile(r"(?<![^\s%])[^\s%]*+%[0-9A-Fa-f]{2}\S*")
 UNICODE = re.compile(r"(?<![^\s\\])[^\s\\]*+\\u[0-9A-Fa-f]{4}\S*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
+_UNREADABLE = re.compile("[\udc80-\udcff]")
+_SEPARATOR = re.compile(r"[+/_-]")
 _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})")
 
 MOST_UNPACKED = 1 << 26
@@ -57,31 +58,28 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *match.span()
 
 
-def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer | None:
-    """Bytes with the origin of each, as text; None unless they are readable UTF-8."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not text or any(ord(c) < 32 and c not in "\t\n\r\f\v" for c in text):
-        return None
-    if len(text) == len(data):
-        return Layer(text, starts, ends)
-    first = [i for i, b in enumerate(data) if b & 0xC0 != 0x80] + [len(data)]
-    return Layer(text, [starts[i] for i in first[:-1]], [ends[i - 1] for i in first[1:]])
+def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer:
+    """Bytes with the origin of each, as text; each byte that is not UTF-8 becomes one replacement character."""
+    text = data.decode(errors="surrogateescape")
+    if len(text) < len(data):
+        first = [0]
+        for c in text:
+            first.append(first[-1] + (1 if "\udc80" <= c <= "\udcff" else len(c.encode())))
+        starts, ends = [starts[i] for i in first[:-1]], [ends[i - 1] for i in first[1:]]
+    return Layer(_UNREADABLE.sub("\ufffd", text), starts, ends)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """The content of gzip or zlib data."""
-    if data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
+def _unpack(data: bytes, at: int) -> bytes | None:
+    """The content of gzip or zlib data that begins at ``at``."""
+    if data[at : at + 2] == b"\x1f\x8b" or (len(data) > at + 2 and data[at] == 0x78 and (data[at] * 256 + data[at + 1]) % 31 == 0):
         try:
-            return zlib.decompressobj(47).decompress(data, MOST_UNPACKED)
+            return zlib.decompressobj(47).decompress(data[at:], MOST_UNPACKED)
         except zlib.error:
             return None
     return None
 
 
-def _url(fragment: str) -> Layer | None:
+def _url(fragment: str) -> Layer:
     data, starts, ends = bytearray(), [], []
     at = 0
     while at < len(fragment):
@@ -94,7 +92,7 @@ def _url(fragment: str) -> Layer | None:
     return _from_bytes(bytes(data), starts, ends)
 
 
-def _unicode(fragment: str) -> Layer | None:
+def _unicode(fragment: str) -> Layer:
     units, starts, ends = [], [], []
     at = 0
     while at < len(fragment):
@@ -110,28 +108,40 @@ def _unicode(fragment: str) -> Layer | None:
     return Layer(text, starts, ends)
 
 
-def _base64(fragment: str) -> Layer | None:
+def _base64(fragment: str) -> Iterator[Layer]:
+    """What a run of base64 characters says from its start and from after each separator.
+
+    Paths and names join encoded text with characters that base64 also uses.
+    Starts that lie a multiple of four characters apart read the same bytes,
+    so at most four readings cover them all.
+    """
     body = fragment.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[: len(body) - (len(body) % 4 == 1)]
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except (binascii.Error, ValueError):
-        return None
-    content = _unpack(data)
-    if content is not None:
-        return _from_bytes(content, [0] * len(content), [len(fragment)] * len(content))
-    if min(data[:12]) < 9 or max(data[:12]) >= 0xF5:
-        return None
-    return _from_bytes(data, [i * 4 // 3 for i in range(len(data))], [-(-(i + 1) * 4 // 3) for i in range(len(data))])
+    begins: dict[int, list[int]] = {}
+    for begin in (0, *(match.end() for match in _SEPARATOR.finditer(body))):
+        begins.setdefault(begin % 4, []).append(begin)
+    for own in begins.values():
+        part = body[own[0] :]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        for begin in own:
+            content = _unpack(data, (begin - own[0]) // 4 * 3)
+            if content:
+                yield _from_bytes(content, [begin] * len(content), [len(fragment)] * len(content))
+        if data:
+            size = range(len(data))
+            yield _from_bytes(data, [own[0] + i * 4 // 3 for i in size], [own[0] - (-(i + 1) * 4 // 3) for i in size])
 
 
 def _fragments(text: str) -> Iterator[tuple[int, Layer]]:
-    for sign, pattern, decode in (("%", URL, _url), ("\\u", UNICODE, _unicode), ("", BASE64, _base64)):
+    for sign, pattern, decode in (("%", URL, _url), ("\\u", UNICODE, _unicode)):
         if sign in text:
             for match in pattern.finditer(text):
                 layer = decode(match[0])
-                if layer is not None and layer.text != match[0]:
+                if layer.text != match[0]:
                     yield match.start(), layer
+    for match in BASE64.finditer(text):
+        for layer in _base64(match[0]):
+            yield match.start(), layer
 
 
 def find_in_text(text: str) -> list[dict]:

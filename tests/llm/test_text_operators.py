@@ -226,6 +226,21 @@ def test_wrapped_secrets_are_found_in_place(wrapped):
     assert any(s["kind"] == "assign" and s["depth"] > 0 and 2 <= s["start"] < s["end"] <= 2 + len(wrapped) for s in found)
 
 
+@pytest.mark.parametrize("before", ["https://example.com/", "a/", "key-", "x_y_", "path/to+"])
+@pytest.mark.parametrize("after", ["", "/raw", "-end"])
+def test_base64_within_a_path_is_found(before, after):
+    for plain in (SECRET.encode(), gzip.compress(SECRET.encode())):
+        wrapped = base64.b64encode(plain).decode().rstrip("=" if after else "")
+        found = secrets.find_in_text(before + wrapped + after)
+        assert any(s["kind"] == "assign" and len(before) <= s["start"] < s["end"] <= len(before + wrapped + after) for s in found)
+
+
+def test_unreadable_bytes_do_not_hide_a_url_fragment():
+    text = "see caf%E9?%C3%A9&token%3Dabcdef12"  # made up for the test
+    (found,) = secrets.find_in_text(text)
+    assert text[found["start"] : found["end"]] == "token%3Dabcdef12"
+
+
 def test_plain_secrets(spark, docs, nothing):
     assert [(s["kind"], s["start"], s["end"]) for s in secrets.find_in_text("Token : 'abcdef' token=ab AKIA" + "Z" * 16)] == [("assign", 0, 15), ("access", 26, 46)]
     assert all(r.secrets == [] for r in secrets.find_secrets(docs).collect())
