@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,10 @@ _UNREADABLE = re.compile("[\udc80-\udcff]")
 _SEPARATOR = re.compile(r"[+/_-]")
 _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})")
 
-MOST_UNPACKED = 1 << 26
-"""Bytes taken from one compressed fragment, so that a crafted one cannot fill the memory."""
+CHUNK = 1 << 22
+"""Bytes of compressed content that are unpacked and scanned at a time, so that a crafted one cannot fill the memory."""
+OVERLAP = 1 << 20
+"""Bytes that a chunk repeats of the one before it, so that what lies across the border is seen whole."""
 
 
 @dataclass
@@ -69,14 +72,77 @@ def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer:
     return Layer(_UNREADABLE.sub("\ufffd", text), starts, ends)
 
 
-def _unpack(data: bytes, at: int) -> bytes | None:
-    """The content of gzip or zlib data that begins at ``at``."""
-    if data[at : at + 2] == b"\x1f\x8b" or (len(data) > at + 2 and data[at] == 0x78 and (data[at] * 256 + data[at + 1]) % 31 == 0):
-        try:
-            return zlib.decompressobj(47).decompress(data[at:], MOST_UNPACKED)
-        except zlib.error:
-            return None
-    return None
+def _is_packed(data: bytes) -> bool:
+    """Whether gzip or zlib data begins here."""
+    if data[:2] != b"\x1f\x8b" and (len(data) < 3 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
+        return False
+    try:
+        zlib.decompressobj(47).decompress(data[:4096], 1)
+    except zlib.error:
+        return False
+    return True
+
+
+def _members(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of compressed data, one member after another, and what follows the last as it is."""
+    unpacker, data = None, b""
+    for chunk in chunks:
+        data += chunk
+        while data:
+            if unpacker is None:
+                data = data.lstrip(b"\0")  # padding between members
+                if not _is_packed(data):
+                    if len(data) >= 4096:
+                        yield data
+                        yield from chunks
+                        return
+                    break
+                unpacker = zlib.decompressobj(47)
+            try:
+                content = unpacker.decompress(data, CHUNK)
+                while content:
+                    yield content
+                    data = unpacker.unconsumed_tail
+                    content = b"" if unpacker.eof else unpacker.decompress(data, CHUNK)
+            except zlib.error:
+                return
+            data = unpacker.unused_data
+            if unpacker.eof:
+                unpacker = None
+    if data:
+        yield data
+
+
+def _chunks(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in overlapping chunks."""
+    held, new = bytearray(), False
+    for part in parts:
+        held += part
+        new = True
+        if len(held) >= CHUNK:
+            yield bytes(held)
+            del held[:-OVERLAP]
+            new = False
+    if new:
+        yield bytes(held)
+
+
+def _unpack(data: bytes) -> Iterator[bytes]:
+    """The content of compressed data in overlapping chunks, however often it was compressed."""
+    parts: Iterator[bytes] = iter([data])
+    outer = set()
+    while True:
+        head = b""
+        while len(head) < 4096 and (part := next(parts, b"")):
+            head += part
+        if head in outer:  # data that unpacks to itself holds nothing else
+            return
+        parts = chain([head], parts)
+        if not _is_packed(head):
+            break
+        outer.add(head)
+        parts = _members(parts)
+    yield from _chunks(parts)
 
 
 def _url(fragment: str) -> Layer:
@@ -124,8 +190,8 @@ def _base64(fragment: str) -> Iterator[Layer]:
         part = part[: len(part) - (len(part) % 4 == 1)]
         data = base64.b64decode(part + "=" * (-len(part) % 4))
         for begin in own:
-            content = _unpack(data, (begin - own[0]) // 4 * 3)
-            if content:
+            at = (begin - own[0]) // 4 * 3
+            for content in _unpack(data[at:]) if _is_packed(data[at : at + 4096]) else ():
                 yield _from_bytes(content, [begin] * len(content), [len(fragment)] * len(content))
         if data:
             size = range(len(data))
@@ -147,21 +213,24 @@ def _fragments(text: str) -> Iterator[tuple[int, Layer]]:
 def find_in_text(text: str) -> list[dict]:
     """All secrets of a text: kind, start, end and depth (how many encodings deep), by start and kind."""
     found = {(start, KINDS.index(kind), end): 0 for kind, start, end in scan(text)}
-    work: list[tuple[Layer | None, int]] = [(None, 0)]
-    seen = {(0, text)}
-    while work:
-        outer, depth = work.pop()
-        for at, layer in _fragments(text if outer is None else outer.text):
-            if outer is None:
-                layer.starts, layer.ends = [at + i for i in layer.starts], [at + i for i in layer.ends]
-            else:
-                layer.starts, layer.ends = [outer.starts[at + i] for i in layer.starts], [outer.ends[at + i - 1] for i in layer.ends]
-            if (layer.starts[0], layer.text) in seen:
-                continue
-            seen.add((layer.starts[0], layer.text))
-            work.append((layer, depth + 1))
-            for kind, start, end in scan(layer.text):
-                found.setdefault((layer.starts[start], KINDS.index(kind), layer.ends[end - 1]), depth + 1)
+    seen = {(0, hash(text))}
+    work: list[tuple[Layer | None, Iterator[tuple[int, Layer]]]] = [(None, _fragments(text))]
+    while work:  # innermost first, so that one layer of each depth is held at a time
+        outer, fragments = work[-1]
+        at, layer = next(fragments, (0, None))
+        if layer is None:
+            work.pop()
+            continue
+        if outer is None:
+            layer.starts, layer.ends = [at + i for i in layer.starts], [at + i for i in layer.ends]
+        else:
+            layer.starts, layer.ends = [outer.starts[at + i] for i in layer.starts], [outer.ends[at + i - 1] for i in layer.ends]
+        if (layer.starts[0], hash(layer.text)) in seen:
+            continue
+        seen.add((layer.starts[0], hash(layer.text)))
+        for kind, start, end in scan(layer.text):
+            found.setdefault((layer.starts[start], KINDS.index(kind), layer.ends[end - 1]), len(work))
+        work.append((layer, _fragments(layer.text)))
     return [{"kind": KINDS[k], "start": start, "end": end, "depth": depth} for (start, k, end), depth in sorted(found.items())]
 
 

@@ -235,6 +235,24 @@ def test_base64_within_a_path_is_found(before, after):
         assert any(s["kind"] == "assign" and len(before) <= s["start"] < s["end"] <= len(before + wrapped + after) for s in found)
 
 
+@pytest.mark.parametrize(
+    "packed",
+    [
+        gzip.compress(gzip.compress(SECRET.encode())),
+        zlib.compress(gzip.compress(zlib.compress(SECRET.encode()))),
+        gzip.compress(b"first member") + gzip.compress(SECRET.encode()),
+        gzip.compress(gzip.compress(b"first member") + gzip.compress(SECRET.encode())),
+        gzip.compress(b"\xff no text " + SECRET.encode()),
+        gzip.compress(b"a b " * (1 << 24) + SECRET.encode()),
+        gzip.compress(b"." * (secrets.CHUNK - 10) + SECRET.encode() + b" ." * 100),
+    ],
+    ids=["twice", "thrice", "members", "inner members", "unreadable byte", "behind 64 MB", "across chunks"],
+)
+def test_compressed_layers_are_unpacked_to_the_end(packed):
+    wrapped = base64.b64encode(packed).decode()
+    assert ("assign", 2, 2 + len(wrapped)) in {(s["kind"], s["start"], s["end"]) for s in secrets.find_in_text(f"é {wrapped} end")}
+
+
 def test_unreadable_bytes_do_not_hide_a_url_fragment():
     text = "see caf%E9?%C3%A9&token%3Dabcdef12"  # made up for the test
     (found,) = secrets.find_in_text(text)
