@@ -20,7 +20,7 @@ from bazaarlens.llm.tables import documents
 ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w%+-]++(?:\.[\w%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-]|\.\d)"
-PHONE = r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4})(?![\w-])"
+PHONE = r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}[ .-]\d{1,2}(?:[ .-]\d{2}){3,5}|\+\d{1,3}[ .-]\d(?:[ .-]\d{3,4}){2}|\(\d{3}\) ?\d{3}-\d{4}|(?:1-)?\d{3}-\d{3}-\d{4}|(?:1\.)?\d{3}\.\d{3}\.\d{4}(?!\.\d)|\d{3}-\d{2}-\d{4})(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./-])\d\d\3\d{4})(?![\w/-]|\.\d)"
 ANY = "|".join([EMAIL, CARD, PHONE, ADDRESS, DATE])
@@ -90,8 +90,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code after a plus sign stays."""
-    code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?=\D)", 1))
+    """The country code after a plus sign stays, and so does a leading 1."""
+    code = F.length(F.regexp_extract(value, r"^(?:\+|(?=1[.-]))(\d{1,3})(?=\D)", 1))
     number = _digits(value).substr(code + 1, F.length(value))
     return F.transform(F.array(_permuted_digits(number, key, "phone")), lambda d: _in_format(value, d, code))[0]
 

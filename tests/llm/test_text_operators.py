@@ -287,6 +287,16 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymize(nothing, "key").count() == 0
 
 
+def test_common_phone_formats_get_pseudonyms(spark):
+    # The numbers are made up for the test.
+    numbers = ["+33 6 12 34 56 78", "+61 4 1234 5678", "1-555-123-4567", "555.123.4567", "1.555.123.4567"]
+    table = spark.createDataFrame([(i, f"call {n}.", None, None) for i, n in enumerate(numbers)], SCHEMA)
+    for old, r in zip(numbers, pseudonyms.pseudonymize(table, "key").orderBy("doc_id").collect()):
+        new = r.text[5:-1]
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+        assert old[0] not in "+1" or re.match(r"\+?\d+", new)[0] == re.match(r"\+?\d+", old)[0]
+
+
 def test_feistel_step_is_a_permutation(spark):
     a, b = F.lit(7).cast("long"), F.lit(11).cast("long")
     pairs = spark.range(77).select(pseudonyms.permuted(F.floor(F.col("id") / 11), F.col("id") % 11, a, b, "key", "test").alias("p"))
