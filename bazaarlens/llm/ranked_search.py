@@ -39,14 +39,14 @@ class SearchParams:
     query_block: int = 3000
 
 
-SHARD_ROWS = 2000
-"""Documents of a shard at most: a table of all its documents by all queries of a block must fit in memory."""
+SHARD_BYTES, SHARD_ROWS = 4_000_000, 2000
+"""Text and documents of a shard at most: a table of all its documents by all queries of a block must fit in memory."""
 INDEX_SCHEMA = "doc_ids array<long>, n_words long, lengths binary, terms binary, uses binary, docs binary, counts binary"
 
 
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shard: its terms in order, and the documents and counts of each."""
-    for batch in slices(batches, rows=SHARD_ROWS):
+    for batch in slices(batches, SHARD_BYTES, SHARD_ROWS):
         words = find_words(column_bytes(batch.column("text")), fold_case=True)
         rows = words.rows()
         order = np.lexsort((rows, words.hashes))

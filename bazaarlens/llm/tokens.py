@@ -9,6 +9,8 @@ and the tokenizer sees each of them once per task instead of every time.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from bazaarlens.llm.words import Bytes, column_bytes, range_hashes
 
-KNOWN_PIECES = 1_500_000
+T = TypeVar("T")
+KNOWN_PIECES = 500_000
 """Pieces remembered by a worker before it starts afresh."""
 
 
@@ -49,6 +52,12 @@ def _piece_starts(text: Bytes) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _ends_visibly(piece: bytes) -> bool:
+    """The same test on the last character of one piece."""
+    last = piece[-1]
+    return 0x20 < last < 0x7F if last < 0x80 else piece[-2] == 0xC3 or last > 0xAF or 0x8A < last < 0x9F
+
+
 class PieceMemory:
     """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
@@ -104,13 +113,12 @@ class PieceMemory:
 
 
 class PieceEncoder(PieceMemory):
-    """Encodes with a byte-level tokenizer."""
+    """Encodes with a byte-level tokenizer. A special token written out in a text gets its own id, as in the tokenizer's own calls."""
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         alphabet = set(pre_tokenizers.ByteLevel.alphabet())
@@ -122,10 +130,10 @@ class PieceEncoder(PieceMemory):
         return _piece_starts(text)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces that open with white space are encoded as one long text and told apart by their lengths."""
+        """Pieces that would also be cut apart inside a text are encoded as one long text and told apart by their lengths."""
         batch, run = [], []
         for piece in pieces:
-            if run and (piece[0] not in b" \n" or len(run) == 1000):
+            if run and (piece[0] not in b" \n" or not _ends_visibly(run[-1]) or len(run) == 1000):
                 batch.append(b"".join(run).decode())
                 run = []
             run.append(piece)
@@ -136,12 +144,21 @@ class PieceEncoder(PieceMemory):
         return ids, np.diff(last, prepend=0)
 
 
-_encoders: dict[str, PieceEncoder] = {}
+_held: dict[str, object] = {}
+
+
+def held_by_worker(key: str, make: Callable[[], T]) -> T:
+    """What ``make`` builds, kept from task to task until another key is asked for.
+
+    Workers outlive operators, so one operator's memory must not stay while
+    the next one works.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
 
 
 def encoder(definition: str) -> PieceEncoder:
-    """This worker's encoder for a tokenizer, kept from task to task."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = PieceEncoder(definition)
-    return _encoders[definition]
+    """This worker's encoder for a tokenizer."""
+    return held_by_worker(definition, lambda: PieceEncoder(definition))

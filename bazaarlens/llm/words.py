@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 """Text bytes handled at once; a longer single text is handled alone."""
 SLICE_ROWS = 50_000
 
@@ -94,7 +94,7 @@ class _Powers:
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES // 4)
+            size = max(n, SLICE_BYTES)
             steps = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
             for s in steps:
                 s[0] = 1

@@ -139,7 +139,6 @@ def test_classifier_separates_held_out_texts(spark, nothing):
 
 def test_token_files_round_trip(spark, docs, nothing, tokenizer):
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     path = new_folder(spark, "token-test")
     token_files.write_token_files(docs, path, tokenizer, end_id=7)
     rows = token_files.read_token_files(spark, path).orderBy("start").collect()
