@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.tables import documents, map_batches, with_text_column
+from bazaarlens.llm.tables import documents, map_batches, with_membership, with_text_columns
 from bazaarlens.llm.words import Bytes, Words, column_bytes, counts_per_row, find_lines, find_words, mix, ngram_buckets, range_hashes, slices, windows
 
 SYMBOLS = "#*$%&|<>"
@@ -88,26 +88,28 @@ def text_counts(texts: pa.Array, log_ratios: np.ndarray, bits: int) -> pa.Struct
     )
 
 
-def term_counts(docs: DataFrame, bits: int) -> np.ndarray:
-    """How often all documents together use each bucket.
+def term_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often trusted documents, and all documents, use each bucket. ``docs`` has text and the boolean trusted.
 
     Tasks add up their own documents first and send each used bucket once;
-    the result has one number per bucket, whatever the size of the corpus.
+    the result has two numbers per bucket, whatever the size of the corpus.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
+        total = np.zeros((2, 1 << bits), np.int64)
         for batch in slices(batches):
-            _, buckets = ngram_buckets(find_words(column_bytes(batch.column("text")), fold_case=True), bits)
-            total += np.bincount(buckets, minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(used), "uses": pa.array(total[used])})
+            rows, buckets = ngram_buckets(find_words(column_bytes(batch.column("text")), fold_case=True), bits)
+            trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
+            total[0] += np.bincount(buckets[trusted[rows]], minlength=1 << bits)
+            total[1] += np.bincount(buckets, minlength=1 << bits)
+        used = np.flatnonzero(total[1])
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(used), "trusted": pa.array(total[0, used]), "uses": pa.array(total[1, used])})
 
-    counted = map_batches(docs.select(F.col("text").cast("string").alias("text")), count, "bucket long, uses long")
-    table = counted.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
-    total = np.zeros(1 << bits, np.int64)
-    total[table["bucket"].to_numpy()] = table["uses"].to_numpy()
-    return total
+    counted = map_batches(docs.select(F.col("text").cast("string").alias("text"), "trusted"), count, "bucket long, trusted long, uses long")
+    table = counted.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("uses").alias("uses")).toArrow()
+    total = np.zeros((2, 1 << bits), np.int64)
+    total[:, table["bucket"].to_numpy()] = table["trusted"].to_numpy(), table["uses"].to_numpy()
+    return total[0], total[1]
 
 
 def log_ratios(trusted: np.ndarray, everything: np.ndarray) -> np.ndarray:
@@ -122,28 +124,26 @@ def log_ratios(trusted: np.ndarray, everything: np.ndarray) -> np.ndarray:
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, params: QualityRuleParams = QualityRuleParams()) -> DataFrame:
-    """Judge every document by the rules; ``trusted`` holds documents (text) known to be good.
+    """Judge every document by the rules; ``trusted`` holds the ids (doc_id) of documents known to be good.
 
     Adds n_words, word_chars (characters in words), n_symbols, n_dup_lines,
     n_repeat_words, log_ratio, base_failed (too few words, or too many in
     repeated three-word windows) and kept. NULL and blank texts have no words
-    and fail. Columns of these names are replaced.
+    and fail. Columns of these names are replaced, all others stay.
     """
-    ratios = log_ratios(term_counts(trusted, params.bits), term_counts(docs, params.bits))
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    kind = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
-    names = [part.split()[0] for part in kind.split(", ")]
-    counted = with_text_column(docs.drop(*names), "counts", lambda texts: text_counts(texts, shared.value, params.bits), f"struct<{kind.replace(' ', ':').replace(',:', ',')}>")
-    flat = counted.withColumns({name: F.col(f"counts.{name}") for name in names}).drop("counts")
+    terms = term_counts(with_membership(docs.select("doc_id", "text"), trusted, "trusted"), params.bits)
+    shared = docs.sparkSession.sparkContext.broadcast(log_ratios(*terms))
+    fields = dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "long") | {"log_ratio": "double"}
+    counted = with_text_columns(docs.drop(*fields), lambda texts: text_counts(texts, shared.value, params.bits), fields)
     failed = (F.col("n_words") < params.min_words) | (100 * F.col("n_repeat_words") > params.max_repeat_percent * F.col("n_words"))
-    return flat.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= params.min_ratio))
+    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= params.min_ratio))
 
 
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule verdicts on all documents, trusting those labelled as good."""
     docs = documents(spark, base_dir).select("doc_id", "text")
     good = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    judged = quality_rules(docs, docs.join(good, "doc_id", "left_semi"))
+    judged = quality_rules(docs, good)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
     )

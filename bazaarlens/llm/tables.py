@@ -11,9 +11,12 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from bazaarlens.llm.words import text_slices
 
+MOST_BITMAPS = 1 << 16
+"""Bitmaps of 4 KB, for 32,768 ids each, that are broadcast at most."""
 _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -80,3 +83,37 @@ def with_text_column(df: DataFrame, name: str, function: Callable[[pa.Array], pa
         return pa.concat_arrays(parts) if parts else function(texts)
 
     return df.withColumn(name, F.arrow_udf(apply, kind)(F.col("text").cast("string")))
+
+
+def free_name(df: DataFrame, name: str = "held") -> str:
+    """``name`` with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_text_columns(df: DataFrame, function: Callable[[pa.Array], pa.StructArray], fields: dict[str, str]) -> DataFrame:
+    """Like ``with_text_column``, for several columns (name and type) that ``function`` returns as one struct."""
+    held = free_name(df)
+    struct = with_text_column(df, held, function, f"struct<{','.join(f'{name}:{kind}' for name, kind in fields.items())}>")
+    return struct.withColumns({name: F.col(f"{held}.{name}") for name in fields}).drop(held)
+
+
+def with_membership(df: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add the boolean column ``name``: whether a row's doc_id is among those of ``ids``. NULL never is.
+
+    Ids are sent to the rows as bitmaps, so no text is moved. Where the ids are
+    no whole numbers, or too scattered for that, rows are joined with them.
+    """
+    wanted = ids.where("doc_id IS NOT NULL").select("doc_id")
+    bucket = F.bitmap_bucket_number("doc_id")
+    whole = all(isinstance(t.schema["doc_id"].dataType, IntegralType) for t in (df, ids))
+    if not whole or wanted.select(bucket).distinct().count() > MOST_BITMAPS:
+        return df.join(wanted.distinct().withColumn(name, F.lit(True)), "doc_id", "left").fillna(False, [name])
+    place, held = free_name(df, "id_range"), free_name(df, "id_bits")
+    bitmaps = wanted.groupBy(bucket.alias(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias(held))
+    position = F.bitmap_bit_position("doc_id")
+    byte = F.conv(F.hex(F.substring(held, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    member = F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1, F.lit(False))
+    return df.withColumn(place, bucket).join(F.broadcast(bitmaps), place, "left").withColumn(name, member).drop(place, held)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.tables import documents, with_text_column
+from bazaarlens.llm.tables import documents, with_text_columns
 from bazaarlens.llm.tokens import default_tokenizer_path, encoder, tokenizer_json
 from bazaarlens.llm.words import Bytes, column_bytes, find_lines
 
@@ -53,14 +53,12 @@ def count_section_tokens(
     A token that crosses a section's edge belongs where its first byte lies
     (``rule="first"``) or its last (``rule="last"``); every token counts once.
     Positions are characters, end exclusive. NULL and empty texts have no
-    tokens and no sections. Columns of these names are replaced.
+    tokens and no sections. Columns of these names are replaced, all others stay.
     """
     if rule not in ("first", "last"):
         raise ValueError(f"unknown rule {rule!r}")
-    kind = "struct<n_tokens:long,n_outside:long,sections:array<struct<start:long,end:long,n_tokens:long>>>"
-    counted = with_text_column(docs, "counts", lambda texts: section_counts(texts, definition, find, rule), kind)
-    names = ("n_tokens", "n_outside", "sections")
-    return counted.withColumns({name: F.col(f"counts.{name}") for name in names}).drop("counts")
+    fields = {"n_tokens": "long", "n_outside": "long", "sections": "array<struct<start:long,end:long,n_tokens:long>>"}
+    return with_text_columns(docs.drop(*fields), lambda texts: section_counts(texts, definition, find, rule), fields)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
