@@ -12,7 +12,7 @@ encoding that merging step by step would give.
 
 from __future__ import annotations
 
-import os
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.tables import documents, with_text_column
-from bazaarlens.llm.tokens import PieceMemory, default_tokenizer_path
+from bazaarlens.llm.tokens import PieceMemory, default_tokenizer_path, held_by_worker
 from bazaarlens.llm.words import Bytes
 
 SPACE = "▁"
-INDEXED_CHARACTERS = 1_000_000
+INDEXED_CHARACTERS = 250_000
 """Characters of new words that are indexed together."""
+LONG_WORD = 300
+"""Longer words are relaxed one by one, as few others would share their steps."""
+LONG_PART = 20_000
 _NEVER = np.int64(1) << 40
 
 
@@ -211,12 +214,35 @@ class PieceWords(PieceMemory):
         starts, ends = np.concatenate([starts, rest]), np.concatenate([ends, rest + 1])
         numbers = np.concatenate([numbers, np.full(len(rest), self.other)])
 
-        # Relax edge by edge from the left, in all words at once.
-        depth = starts - np.repeat(word_starts, lengths + 1)[starts]
+        last, back = np.full(len(text) + 1, -1, np.int64), np.zeros(len(text) + 1, np.int64)
+        owner = np.repeat(np.arange(len(words)), lengths + 1)
+        is_long = lengths > LONG_WORD
+        path = []
+        for word in np.flatnonzero(is_long):
+            own = owner[starts] == word
+            path.append((word, *self._relax_long(starts[own], ends[own], numbers[own], int(word_starts[word] + lengths[word]))))
+        short = ~is_long[owner[starts]]
+        self._relax(starts[short], ends[short], numbers[short], word_starts[owner[starts[short]]], last, back)
+
+        # Walk back from the end of every other word.
+        word = np.flatnonzero(~is_long)
+        at = (word_starts + lengths)[word]
+        while len(at):
+            path.append((word, at, last[at]))
+            at = back[at]
+            go = at > word_starts[word]
+            at, word = at[go], word[go]
+        word = np.concatenate([np.broadcast_to(w, len(a)) for w, a, _ in path])
+        at, number = (np.concatenate([p[i] for p in path]) for i in (1, 2))
+        order = np.argsort(at, kind="stable")
+        return self._spell_out(text, at[order], word[order], number[order], len(words))
+
+    def _relax(self, starts, ends, numbers, word_starts, last, back) -> None:
+        """Relax edges from the left, in all words at once; sets the last piece before each position and where it starts."""
+        depth = starts - word_starts
         order = np.argsort(depth, kind="stable")
         starts, ends, numbers, depth = starts[order], ends[order], numbers[order], depth[order]
-        last, back = np.full(len(text) + 1, -1, np.int64), np.zeros(len(text) + 1, np.int64)
-        steps = np.searchsorted(depth, np.arange(lengths.max() + 1))
+        steps = np.searchsorted(depth, np.arange(depth.max(initial=-1) + 2))
         for step, (a, b) in enumerate(zip(steps[:-1], steps[1:])):
             start, end, number = starts[a:b], ends[a:b], numbers[a:b]
             if step:
@@ -226,16 +252,28 @@ class PieceWords(PieceMemory):
                 start, end, number = start[fits], end[fits], number[fits]
             last[end], back[end] = number, start
 
-        # Walk back from the end of every word.
-        at, word, path = word_starts + lengths, np.arange(len(words)), []
-        while len(at):
-            path.append((at, word, last[at]))
-            at = back[at]
-            go = at > word_starts[word]
-            at, word = at[go], word[go]
-        at, word, number = (np.concatenate(x) for x in zip(*path))
-        order = np.argsort(at, kind="stable")
-        return self._spell_out(text, at[order], word[order], number[order], len(words))
+    def _relax_long(self, starts, ends, numbers, word_end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one long word: which neighbours stay apart is found part by part. Returns its pieces' ends and numbers."""
+        order = np.argsort(starts, kind="stable")
+        starts, ends, numbers = starts[order], ends[order], numbers[order]
+        by_end = np.argsort(ends, kind="stable")
+        sorted_ends = ends[by_end]
+        best = {int(starts[0]): (-1, -1)}
+        for first in range(int(starts[0]), word_end, LONG_PART):
+            a, b = np.searchsorted(starts, [first, first + LONG_PART])
+            low, high = np.searchsorted(sorted_ends, starts[a:b]), np.searchsorted(sorted_ends, starts[a:b], side="right")
+            counts = high - low
+            before = by_end[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]
+            pairs = np.unique(numbers[before] << 32 | np.repeat(numbers[a:b], counts))
+            apart = set(pairs[self.stay_apart(pairs >> 32, pairs & 0xFFFFFFFF)].tolist())
+            for start, end, number in zip(starts[a:b].tolist(), ends[a:b].tolist(), numbers[a:b].tolist()):
+                if start in best and (best[start][0] < 0 or best[start][0] << 32 | number in apart):
+                    best[end] = number, start
+        path, at = [], word_end
+        while best[at][0] >= 0:
+            path.append((at, best[at][0]))
+            at = best[at][1]
+        return tuple(np.array(path, np.int64).T)
 
     def _spell_out(self, text, ends, words, numbers, n_words) -> tuple[np.ndarray, np.ndarray]:
         """Write characters outside the vocabulary as bytes, or as unknown where the model has no bytes."""
@@ -253,20 +291,15 @@ class PieceWords(PieceMemory):
         return ids, np.bincount(words, counts, n_words).astype(np.int64)
 
 
-_matchers: dict[int, PieceWords] = {}
-
-
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``pieces``, the piece ids of each whole text. NULL and empty texts have none."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def encode(texts: pa.Array) -> pa.Array:
-        if id(shared.value) not in _matchers:
-            _matchers.clear()
-            _matchers[id(shared.value)] = PieceWords(shared.value)
+        own = held_by_worker(key, lambda: PieceWords(shared.value))
         texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
         marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        ids, offsets = _matchers[id(shared.value)].encode(marked)
+        ids, offsets = own.encode(marked)
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
     return with_text_column(docs, "pieces", encode, "array<int>")
