@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 URL = re.compile(r"(?<![^\s%])[^\s%]*+%[0-9A-Fa-f]{2}\S*")
 UNICODE = re.compile(r"(?<![^\s\\])[^\s\\]*+\\u[0-9A-Fa-f]{4}\S*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 _ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
 _UNREADABLE = re.compile("[\udc80-\udcff]")
 _SEPARATOR = re.compile(r"[+/_-]")
@@ -37,7 +40,7 @@ _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})")
 CHUNK = 1 << 22
 """Bytes of compressed content that are unpacked and scanned at a time, so that a crafted one cannot fill the memory."""
 OVERLAP = 1 << 20
-"""Bytes that a chunk repeats of the one before it, so that what lies across the border is seen whole."""
+"""Bytes that a chunk repeats of the one before it, at least: what lies across the border is seen whole."""
 
 
 @dataclass
@@ -45,8 +48,8 @@ class Layer:
     """Decoded text; character i stands for characters ``starts[i]:ends[i]`` of the original."""
 
     text: str
-    starts: list[int]
-    ends: list[int]
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -61,14 +64,13 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *match.span()
 
 
-def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer:
+def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer:
     """Bytes with the origin of each, as text; each byte that is not UTF-8 becomes one replacement character."""
     text = data.decode(errors="surrogateescape")
     if len(text) < len(data):
-        first = [0]
-        for c in text:
-            first.append(first[-1] + (1 if "\udc80" <= c <= "\udcff" else len(c.encode())))
-        starts, ends = [starts[i] for i in first[:-1]], [ends[i - 1] for i in first[1:]]
+        sizes = np.fromiter((1 if "\udc80" <= c <= "\udcff" else len(c.encode()) for c in text), np.int64, len(text))
+        last = np.cumsum(sizes)
+        starts, ends = starts[last - sizes], ends[last - 1]
     return Layer(_UNREADABLE.sub("\ufffd", text), starts, ends)
 
 
@@ -114,15 +116,19 @@ def _members(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _chunks(parts: Iterable[bytes]) -> Iterator[bytes]:
-    """The same bytes in overlapping chunks."""
-    held, new = bytearray(), False
+    """The same bytes in overlapping chunks.
+
+    A chunk goes on from where the last run without a space began, so that no
+    encoded fragment is cut, however long it is.
+    """
+    held, enough, new = bytearray(), CHUNK, False
     for part in parts:
         held += part
         new = True
-        if len(held) >= CHUNK:
+        if len(held) >= enough:
             yield bytes(held)
-            del held[:-OVERLAP]
-            new = False
+            del held[: max(min(held.rfind(b" ") + 1, len(held) - OVERLAP), 0)]
+            enough, new = max(CHUNK, 2 * len(held)), False
     if new:
         yield bytes(held)
 
@@ -155,7 +161,7 @@ def _url(fragment: str) -> Layer:
         starts += [at] * len(part)
         ends += [at + size] * len(part)
         at += size
-    return _from_bytes(bytes(data), starts, ends)
+    return _from_bytes(bytes(data), np.array(starts), np.array(ends))
 
 
 def _unicode(fragment: str) -> Layer:
@@ -170,8 +176,8 @@ def _unicode(fragment: str) -> Layer:
     text = "".join(units)
     if any("\ud800" <= c <= "\udfff" for c in text):  # halves of one character: report at the whole fragment
         text = text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-        return Layer(text, [0] * len(text), [len(fragment)] * len(text))
-    return Layer(text, starts, ends)
+        return Layer(text, np.zeros(len(text), np.int64), np.full(len(text), len(fragment)))
+    return Layer(text, np.array(starts), np.array(ends))
 
 
 def _base64(fragment: str) -> Iterator[Layer]:
@@ -192,10 +198,23 @@ def _base64(fragment: str) -> Iterator[Layer]:
         for begin in own:
             at = (begin - own[0]) // 4 * 3
             for content in _unpack(data[at:]) if _is_packed(data[at : at + 4096]) else ():
-                yield _from_bytes(content, [begin] * len(content), [len(fragment)] * len(content))
+                yield _from_bytes(content, np.broadcast_to(begin, len(content)), np.broadcast_to(len(fragment), len(content)))
         if data:
-            size = range(len(data))
-            yield _from_bytes(data, [own[0] + i * 4 // 3 for i in size], [own[0] - (-(i + 1) * 4 // 3) for i in size])
+            place = np.arange(len(data))
+            yield _from_bytes(data, own[0] + place * 4 // 3, own[0] + ((place + 1) * 4 + 2) // 3)
+
+
+def _wrapped(fragment: str) -> Iterator[Layer]:
+    """Base64 broken into lines of one width, as in mail and key files; the last line may be shorter."""
+    lines = list(_LINE.finditer(fragment))
+    width = len(lines[0][0])
+    full = next((i for i, line in enumerate(lines) if len(line[0]) != width), len(lines))
+    lines = lines[: full + (full < len(lines) and len(lines[full][0]) < width)]
+    if len(lines) < 2:
+        return
+    place = np.concatenate([np.arange(*line.span()) for line in lines])
+    for layer in _base64("".join(line[0] for line in lines)):
+        yield Layer(layer.text, place[layer.starts], place[layer.ends - 1] + 1)
 
 
 def _fragments(text: str) -> Iterator[tuple[int, Layer]]:
@@ -205,9 +224,14 @@ def _fragments(text: str) -> Iterator[tuple[int, Layer]]:
                 layer = decode(match[0])
                 if layer.text != match[0]:
                     yield match.start(), layer
+                if sign == "%" and "+" in match[0]:  # forms write spaces so
+                    yield match.start(), decode(match[0].replace("+", " "))
     for match in BASE64.finditer(text):
         for layer in _base64(match[0]):
             yield match.start(), layer
+    for match in WRAPPED.finditer(text):
+        for layer in _wrapped(match[0]):
+            yield match.start(), layer
 
 
 def find_in_text(text: str) -> list[dict]:
@@ -222,14 +246,14 @@ def find_in_text(text: str) -> list[dict]:
             work.pop()
             continue
         if outer is None:
-            layer.starts, layer.ends = [at + i for i in layer.starts], [at + i for i in layer.ends]
+            layer.starts, layer.ends = at + layer.starts, at + layer.ends
         else:
-            layer.starts, layer.ends = [outer.starts[at + i] for i in layer.starts], [outer.ends[at + i - 1] for i in layer.ends]
-        if (layer.starts[0], hash(layer.text)) in seen:
+            layer.starts, layer.ends = outer.starts[at + layer.starts], outer.ends[at + layer.ends - 1]
+        if (key := (int(layer.starts[0]), hash(layer.text))) in seen:
             continue
-        seen.add((layer.starts[0], hash(layer.text)))
+        seen.add(key)
         for kind, start, end in scan(layer.text):
-            found.setdefault((layer.starts[start], KINDS.index(kind), layer.ends[end - 1]), len(work))
+            found.setdefault((int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1])), len(work))
         work.append((layer, _fragments(layer.text)))
     return [{"kind": KINDS[k], "start": start, "end": end, "depth": depth} for (start, k, end), depth in sorted(found.items())]
 
