@@ -23,6 +23,8 @@ CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}
 PHONE = r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}[ .-]\d{1,2}(?:[ .-]\d{2}){3,5}|\+\d{1,3}[ .-]\d(?:[ .-]\d{3,4}){2}|\(\d{3}\) ?\d{3}-\d{4}|(?:1-)?\d{3}-\d{3}-\d{4}|(?:1\.)?\d{3}\.\d{3}\.\d{4}(?!\.\d)|\d{3}-\d{2}-\d{4})(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./-])\d\d\3\d{4})(?![\w/-]|\.\d)"
+# Country calling codes: one digit, two digits, or else three.
+CALLING_CODE = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = "|".join([EMAIL, CARD, PHONE, ADDRESS, DATE])
 
 _CYCLE_DAYS = (189, 773)  # their product is the 146,097 days after which the calendar repeats
@@ -90,8 +92,12 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code after a plus sign stays, and so does a leading 1."""
-    code = F.length(F.regexp_extract(value, r"^(?:\+|(?=1[.-]))(\d{1,3})(?=\D)", 1))
+    """The calling code after a plus sign stays, and so does a leading 1.
+
+    Only the digits after it count, so a number gets the same pseudonym however it is written.
+    """
+    called = F.length(F.regexp_extract(F.regexp_replace(value, r"[^+\d]", ""), CALLING_CODE, 1))
+    code = F.when(value.rlike(r"^1[.-]"), 1).otherwise(called)
     number = _digits(value).substr(code + 1, F.length(value))
     return F.transform(F.array(_permuted_digits(number, key, "phone")), lambda d: _in_format(value, d, code))[0]
 
