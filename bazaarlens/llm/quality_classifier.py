@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.tables import documents, map_batches, with_text_column
+from bazaarlens.llm.tables import documents, free_name, map_batches, with_text_column
 from bazaarlens.llm.words import column_bytes, find_words, ngram_buckets, slices
 
 
@@ -158,20 +158,25 @@ def fit_classifier(labelled: DataFrame, docs: DataFrame, params: ClassifierParam
     return Model(np.frombuffer(row.scales, np.float32), np.frombuffer(row.weights, np.float32), row.slope, row.shift)
 
 
-def score_quality(docs: DataFrame, model: Model, params: ClassifierParams = ClassifierParams()) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from the threshold on) to documents.
+def score_quality(docs: DataFrame, model: Model, params: ClassifierParams = ClassifierParams(), score: str = "score") -> DataFrame:
+    """Add a score (0 to 1) to documents, in the column that ``score`` names.
 
     Only the text is looked at. NULL, empty and blank texts get the score of a
-    document without words. Columns of these names are replaced.
+    document without words. A column of that name is replaced, all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: pa.Array) -> pa.Array:
+    def scores(texts: pa.Array) -> pa.Array:
         rows, buckets = _distinct_buckets(texts, params.bits)
         return pa.array(shared.value.scores(shared.value.margins(rows, buckets, len(texts))))
 
-    scored = with_text_column(docs, "score", score, "double")
-    return scored.withColumn("predicted", (F.col("score") >= params.threshold).cast("int"))
+    return with_text_column(docs, score, scores, "double")
+
+
+def keep_good(docs: DataFrame, model: Model, params: ClassifierParams = ClassifierParams()) -> DataFrame:
+    """The documents whose score reaches the threshold, with their own columns only."""
+    score = free_name(docs, "score")
+    return score_quality(docs, model, params, score).where(F.col(score) >= params.threshold).drop(score)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,4 +189,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = fit_classifier(labels.where(~held_out), docs)
     ids = docs.withColumn("held_out", held_out)
-    return score_quality(ids, model).select("doc_id", "held_out", "score", "predicted")
+    predicted = (F.col("score") >= ClassifierParams().threshold).cast("int").alias("predicted")
+    return score_quality(ids, model).select("doc_id", "held_out", "score", predicted)

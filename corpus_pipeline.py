@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bazaarlens.llm.near_duplicates import NearDuplicateParams, drop_near_duplicates
 from bazaarlens.llm.piece_encoding import encode_pieces, load_piece_model
 from bazaarlens.llm.pseudonyms import pseudonymize
-from bazaarlens.llm.quality_classifier import fit_classifier, score_quality
+from bazaarlens.llm.quality_classifier import fit_classifier, keep_good
 from bazaarlens.llm.source_mixing import mixed_documents
 from bazaarlens.llm.tables import documents, stored
 from bazaarlens.llm.tokens import default_tokenizer_path
@@ -22,7 +22,7 @@ from bazaarlens.llm.tokens import default_tokenizer_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, fit_classifier(labels, docs)).where("predicted = 1").select(docs.columns)
+    return keep_good(docs, fit_classifier(labels, docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

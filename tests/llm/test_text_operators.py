@@ -29,7 +29,7 @@ from bazaarlens.llm import (
     token_counts,
     token_files,
 )
-from bazaarlens.llm.tables import new_folder
+from bazaarlens.llm.tables import new_folder, with_membership
 from bazaarlens.llm.tokens import default_tokenizer_path, tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -131,7 +131,7 @@ def test_classifier_separates_held_out_texts(spark, nothing):
     model = quality_classifier.fit_classifier(labels, table)
     scored = quality_classifier.score_quality(table, model).collect()
     assert all(0 <= r.score <= 1 for r in scored)
-    assert all(r.predicted == r.doc_id % 2 for r in scored if 200 <= r.doc_id < 300)
+    assert all((r.score >= 0.7) == r.doc_id % 2 for r in scored if 200 <= r.doc_id < 300)
     one_class = quality_classifier.fit_classifier(labels.where("label = 1"), table)
     assert len({r.score for r in quality_classifier.score_quality(table, one_class).collect()}) == 1
     assert quality_classifier.score_quality(nothing, model).count() == 0
@@ -187,6 +187,38 @@ def test_pieces_equal_the_library_and_decode(docs, nothing):
     assert piece_encoding.encode_pieces(nothing, model).count() == 0
 
 
+def test_a_word_of_any_length_equals_the_library(spark):
+    path = default_tokenizer_path("piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), piece_encoding.load_piece_model(path)
+    letters = "".join(np.random.default_rng(6).choice(list("abcdefghinorst日"), 60_000))
+    rows = [(letters,), ("a" * 1000 + " b",), (f"x {letters[:5000]} y",), ("thing " * 250_000,)]
+    for r in piece_encoding.encode_pieces(spark.createDataFrame(rows, "text string"), model).collect():
+        assert r.pieces == library.encode(r.text)
+
+
+def test_columns_of_the_caller_stay(spark, tokenizer):
+    names = "counts string, score string, predicted string, held string, id_range string, n long"
+    docs = spark.createDataFrame([(1, "some words", *"abcde", 1), (2, None, *"abcde", 2)], f"doc_id long, text string, {names}")
+    model = quality_classifier.fit([], np.empty(0, np.int64), quality_classifier.ClassifierParams(threshold=0.4))
+    for out in (
+        quality_rules.quality_rules(docs, docs.where("n = 1")),
+        token_counts.count_section_tokens(docs, tokenizer),
+        quality_classifier.keep_good(docs, model, quality_classifier.ClassifierParams(threshold=0.4)),
+        with_membership(docs, docs.where("n = 1"), "member"),
+    ):
+        assert out.select(docs.columns).orderBy("n").collect() == docs.orderBy("n").collect()
+
+
+@pytest.mark.parametrize("most", [1 << 16, 0])
+def test_membership_by_bitmap_and_by_join(spark, monkeypatch, most):
+    monkeypatch.setattr("bazaarlens.llm.tables.MOST_BITMAPS", most)
+    ids = [None, -200_000, -1, 0, 1, 7, 8, 32_767, 32_768, 1 << 40, 7]
+    table = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    found = with_membership(table, spark.createDataFrame([(i,) for i in ids[::2]], "doc_id long"), "member").collect()
+    assert len(found) == len(ids)
+    assert all(r.member == (r.doc_id is not None and r.doc_id in ids[::2]) for r in found)
+
+
 def test_search_equals_scoring_everything(docs, nothing):
     texts = {r.doc_id: Counter(WORD.findall("".join(c.lower() if c.isascii() else c for c in r.text or ""))) for r in docs.collect() if r.doc_id is not None}
     uses, n = Counter(w for c in texts.values() for w in c), len(texts)
@@ -286,6 +318,22 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymize(nothing, "key").count() == 0
 
 
+def test_a_number_has_one_pseudonym_however_it_is_written(spark):
+    # Invented numbers.
+    groups = [["+15551234567", "+1 555 123 4567", "+1 (555) 123-4567", "555-123-4567", "1-555-123-4567"], ["+4930123456", "+49 30 123 456"], ["+353 123 456 789", "+353123456789"]]
+    for group, code in zip(groups, ("1", "49", "353")):
+        docs = spark.createDataFrame([(v,) for v in group], "text string")
+        new = [r.text for r in pseudonymize_all(docs)]
+        digits = [re.sub(r"\D", "", t) for t in new]
+        assert all(n != v for n, v in zip(new, group))
+        assert len({d.removeprefix(code) if len(d) == len(re.sub(r"\D", "", group[0])) else d for d in digits}) == 1
+        assert all(n.startswith("+" + code) for n, v in zip(new, group) if v[0] == "+")
+
+
+def pseudonymize_all(docs):
+    return pseudonyms.pseudonymize(docs, "key").collect()
+
+
 def test_common_phone_formats_get_pseudonyms(spark):
     # The numbers are made up for the test.
     numbers = ["+33 6 12 34 56 78", "+61 4 1234 5678", "1-555-123-4567", "555.123.4567", "1.555.123.4567"]
