@@ -26,7 +26,7 @@ def kmeans_segments(
     """One row per scored person with their scores and a k-means ``segment`` 1..k.
 
     A NULL score (a person whose spend is unknown) is clustered as 0 and stays
-    NULL in the result. Raises RuntimeError if the centres still move after
+    NULL in the result. Without scored people the result is empty. Raises RuntimeError if the centres still move after
     ``max_iter`` steps. The
     feature table is checkpointed once (under the session's checkpoint
     folder): k-means passes over it many times, and the RFM plan behind it
@@ -38,6 +38,8 @@ def kmeans_segments(
     assembled = (
         VectorAssembler(inputCols=list(filled), outputCol="_features").transform(features).checkpoint(eager=True)
     )
+    if assembled.isEmpty():
+        return assembled.select(PERSON, *SCORES, F.lit(None).cast("int").alias("segment"))
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster"
     ).fit(assembled)

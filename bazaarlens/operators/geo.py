@@ -174,6 +174,8 @@ SELECT customer_state, count(DISTINCT customer_unique_id) AS num_persons
 FROM buyers GROUP BY customer_state
 """
 
+STATE_CUSTOMER_IDS_SQL = "SELECT customer_state, customer_id FROM buyers WHERE customer_id IS NOT NULL"
+
 STATE_CENTROIDS_SQL = """
 SELECT geolocation_state, avg(geolocation_lat) AS geolocation_lat,
        avg(geolocation_lng) AS geolocation_lng

@@ -29,7 +29,7 @@ def _product_line_stats(purchase_lines: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("n_items"),
             F.sum(exact("price")).alias("price_total"),
-            F.count("price").alias("n_priced"),
+            F.count(exact("price")).alias("n_priced"),
         )
     )
 

@@ -272,6 +272,11 @@ def customers_per_state(spark: SparkSession, base_dir: str, include_ids: bool =
     return geo.customers_per_state(read_table(spark, base_dir, "buyers"), include_ids)
 
 
+def state_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyer ids with their state, one row each, for states too large to list in one row."""
+    return geo.state_customer_ids(read_table(spark, base_dir, "buyers"))
+
+
 def persons_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct people per customer state."""
     return geo.persons_per_state(read_table(spark, base_dir, "buyers"))
@@ -489,7 +494,7 @@ def wide_sales_table(spark: SparkSession, base_dir: str, output_dir: str | None
     by_month = sales_rows.withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
     # Rebalancing gives each month few files, and several tasks where it is large.
     by_month.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(out)
-    return spark.read.parquet(out).select(sales_rows.columns)
+    return spark.read.schema(by_month.schema).parquet(out).select(sales_rows.columns)
 
 
 # --- the report ---------------------------------------------------------------------

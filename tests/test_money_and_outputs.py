@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.money import as_number, exact, line_amount
 from bazaarlens.operators.clustering import kmeans_segments
+from bazaarlens.operators.sales import category_avg_price
 from bazaarlens.plans import jobs
 from bazaarlens.sources.quality import drop_incomplete_rows
+from bazaarlens.sources.tables import read_marketplace
 
 
 def test_sums_keep_parts_of_a_cent(spark):
@@ -39,6 +41,26 @@ def test_unknown_scores_stay_null(spark):
         kmeans_segments(spark.createDataFrame(rows, columns), k=3, max_iter=1)
 
 
+def test_nobody_to_cluster(spark):
+    columns = "customer_unique_id string, recency_score double, frequency_score double, monetary_score double"
+    found = kmeans_segments(spark.createDataFrame([], columns), k=3)
+    assert found.columns[-1] == "segment" and found.count() == 0
+
+
+def test_a_price_that_is_no_number_does_not_lower_the_mean(spark):
+    lines = spark.createDataFrame([("a", "p", 10.0), ("b", "p", 20.0), ("c", "p", math.nan), ("d", "q", math.nan)], "order_id string, product_id string, price double")
+    catalog = spark.createDataFrame([("p", "toys"), ("q", "books")], "product_id string, product_category_name string")
+    assert {r.product_category_name: r.average_price for r in category_avg_price(lines, catalog).collect()} == {"toys": 15.0, "books": None}
+
+
+def test_wide_table_of_empty_tables(spark, scratch_dir):
+    t = read_marketplace(spark, os.path.join(data_root(), "sf0.001"))
+    for name in ("buyers", "purchases", "purchase_lines", "catalog", "category_names", "merchants"):
+        getattr(t, name).where("false").write.parquet(os.path.join(scratch_dir, "empty", f"{name}.parquet"))
+    t.geo_points.write.parquet(os.path.join(scratch_dir, "empty", "geo_points.parquet"))
+    assert jobs.wide_sales_table(spark, os.path.join(scratch_dir, "empty"), output_dir=os.path.join(scratch_dir, "out")).count() == 0
+
+
 def test_second_run_leaves_the_first_result(spark):
     one, two = (jobs.customer_rfm_profile(spark, os.path.join(data_root(), d), as_of="2021-10-01") for d in ("sf0.001", "odd"))
     assert one.count() > 0 and two.count() > 0
