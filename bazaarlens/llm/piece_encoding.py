@@ -32,6 +32,8 @@ INDEXED_CHARACTERS = 250_000
 LONG_WORD = 300
 """Longer words are relaxed one by one, as few others would share their steps."""
 LONG_PART = 20_000
+DECODED_IDS = 200_000
+"""Ids decoded at once, or those of one longer text."""
 _NEVER = np.int64(1) << 40
 
 
@@ -113,36 +115,36 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
 
 
 class PieceMatcher:
-    """Finds the occurrences of all vocabulary pieces in a text."""
+    """Finds the occurrences of all vocabulary pieces in a text.
+
+    Characters are numbered from 1 in code-point order, two bytes each; those
+    that no piece has are 0.
+    """
 
     def __init__(self, pieces: dict[str, int]) -> None:
         self.numbers = np.array(list(pieces.values()), np.int64)
         self.lengths = np.array([len(p) for p in pieces], np.int64)
         self.depth = int(self.lengths.max())
-        self.codes = np.zeros((len(pieces), self.depth), np.uint32)
-        for row, piece in enumerate(pieces):
-            self.codes[row, : len(piece)] = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
-        self.inside = np.arange(self.depth) < self.lengths[:, None]
-
-    def _bound(self, text: np.ndarray, order: np.ndarray, after: bool) -> np.ndarray:
-        """For each piece, the first suffix that is not below it, or (``after``) the first above all that start with it."""
-        low, high = np.zeros(len(self.codes), np.int64), np.full(len(self.codes), len(order), np.int64)
-        rows = np.arange(len(self.codes))
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            start = order[np.minimum(middle, len(order) - 1)]
-            found = text[start[:, None] + np.arange(self.depth)]
-            differ = (found != self.codes) & self.inside
-            at = differ.argmax(axis=1)
-            below = np.where(differ[rows, at], found[rows, at] < self.codes[rows, at], after)
-            low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
-        return low
+        self.alphabet = np.unique(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32))
+        own = self._numbered(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32))
+        inside = np.arange(self.depth) < self.lengths[:, None]
+        self.bounds = []
+        for filler in (0, 0xFFFF):  # below and above all texts that start with the piece
+            bound = np.full(inside.shape, filler, ">u2")
+            bound[inside] = own
+            self.bounds.append(bound.view(f"S{2 * self.depth}").ravel())
+
+    def _numbered(self, codes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.alphabet, codes), len(self.alphabet) - 1)
+        return np.where(self.alphabet[place] == codes, place + 1, 0).astype(">u2")
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece number of every occurrence."""
-        order = suffix_array(codes, self.depth)
-        padded = np.append(codes, np.zeros(self.depth, np.uint32))
-        first, last = self._bound(padded, order, False), self._bound(padded, order, True)
+        numbered = self._numbered(codes)
+        order = suffix_array(numbered, self.depth)
+        padded = np.append(numbered, np.zeros(self.depth)).astype(">u2")
+        suffixes = np.lib.stride_tricks.sliding_window_view(padded, self.depth)[order].view(f"S{2 * self.depth}").ravel()
+        first, last = np.searchsorted(suffixes, self.bounds[0]), np.searchsorted(suffixes, self.bounds[1], side="right")
         counts = last - first
         offsets = np.cumsum(counts) - counts
         starts = order[np.arange(counts.sum()) + np.repeat(first - offsets, counts)]
@@ -240,7 +242,7 @@ class PieceWords(PieceMemory):
     def _relax(self, starts, ends, numbers, word_starts, last, back) -> None:
         """Relax edges from the left, in all words at once; sets the last piece before each position and where it starts."""
         depth = starts - word_starts
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.uint16), kind="stable")  # short words only: fits, and sorts fast
         starts, ends, numbers, depth = starts[order], ends[order], numbers[order], depth[order]
         steps = np.searchsorted(depth, np.arange(depth.max(initial=-1) + 2))
         for step, (a, b) in enumerate(zip(steps[:-1], steps[1:])):
@@ -323,8 +325,14 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(pieces: pa.Array) -> pa.Array:
         lists = pc.fill_null(pieces, pa.scalar([], pieces.type))
-        offsets = lists.offsets.to_numpy()
-        return decode_ids(lists.flatten().to_numpy(), offsets - offsets[0], outputs.value)
+        ids, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        parts, first = [], 0
+        while first < len(lists):
+            last = max(int(np.searchsorted(offsets, offsets[first] + DECODED_IDS, side="right")) - 1, first + 1)
+            own = offsets[first : last + 1]
+            parts.append(decode_ids(ids[own[0] : own[-1]], own - own[0], outputs.value))
+            first = last
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("pieces"))
 

@@ -81,7 +81,8 @@ class PieceMemory:
 
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         ids, counts = self.encode_pieces(pieces)
-        first = np.cumsum(counts) - counts + len(self.ids)
+        first, order = np.cumsum(counts) - counts + len(self.ids), np.argsort(keys)
+        keys, first, counts = keys[order], first[order], counts[order]  # two sorted runs are merged fast
         keys, first = np.concatenate([self.keys, keys]), np.concatenate([self.first, first])
         counts, order = np.concatenate([self.counts, counts]), np.argsort(keys, kind="stable")
         self.keys, self.first, self.counts = keys[order], first[order], counts[order]
