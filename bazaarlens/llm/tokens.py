@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from bazaarlens.llm.words import Bytes, column_bytes, range_hashes
 
 T = TypeVar("T")
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
 """Pieces remembered by a worker before it starts afresh."""
 
 
