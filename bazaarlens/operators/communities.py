@@ -10,6 +10,19 @@ from bazaarlens.plans.output import checkpoint_root
 EXACT = "decimal(38,0)"
 
 
+def people_by_set(met: DataFrame, item: str) -> DataFrame:
+    """How many people share each set of items: held (sorted) and people. ``met`` has distinct people and items."""
+    sets = met.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set(item)).alias("held"))
+    return sets.groupBy("held").agg(F.count("*").alias("people"))
+
+
+def people_in_common(sets: DataFrame, item: str) -> DataFrame:
+    """The people who share each two items (``item`` before other) that anyone shares, as people."""
+    held = sets.where(F.size("held") > 1).select(F.posexplode("held").alias("place", item), "held", "people")
+    later = held.select(item, F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("other"), "people")
+    return later.groupBy(item, "other").agg(F.sum("people").alias("people"))
+
+
 def seller_links(purchase_lines: DataFrame, purchases: DataFrame, buyers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All sellers with a buyer, and the links among them (seller_id, other, strength), both ways.
 
@@ -22,13 +35,10 @@ def seller_links(purchase_lines: DataFrame, purchases: DataFrame, buyers: DataFr
     people = buyers.select("customer_id", "customer_unique_id").dropna().dropDuplicates(["customer_id"])
     sold = purchase_lines.select("order_id", "seller_id").dropna().distinct()
     met = sold.join(orders, "order_id").join(people, "customer_id").select("customer_unique_id", "seller_id").distinct()
-    baskets = met.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("seller_id")).alias("held"))
-    baskets = baskets.groupBy("held").agg(F.count("*").alias("people")).checkpoint()
+    baskets = people_by_set(met, "seller_id").checkpoint()
     total = baskets.agg(F.coalesce(F.sum("people"), F.lit(0)).cast(EXACT)).first()[0]
-    held = baskets.select(F.posexplode("held").alias("place", "seller_id"), "held", "people")
-    sellers = held.groupBy("seller_id").agg(F.sum("people").cast("decimal(19,0)").alias("buyers"))
-    later = held.select("seller_id", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("other"), "people")
-    shared = later.groupBy("seller_id", "other").agg(F.sum("people").cast("decimal(19,0)").alias("shared"))
+    sellers = baskets.select(F.explode("held").alias("seller_id"), "people").groupBy("seller_id").agg(F.sum("people").cast("decimal(19,0)").alias("buyers"))
+    shared = people_in_common(baskets, "seller_id").select("seller_id", "other", F.col("people").cast("decimal(19,0)").alias("shared"))
     others = sellers.select(F.col("seller_id").alias("other"), F.col("buyers").alias("other_buyers"))
     strength = F.col("shared") * F.lit(total).cast("decimal(19,0)") - F.col("buyers") * F.col("other_buyers")
     linked = shared.join(sellers, "seller_id").join(others, "other").select("seller_id", "other", strength.cast(EXACT).alias("strength"))

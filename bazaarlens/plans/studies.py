@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.operators import communities, delivery_risk, price_history, proximity, returning, trend_breaks
+from bazaarlens.operators import communities, delivery_risk, price_history, proximity, returning, suggestions, trend_breaks
 from bazaarlens.sources.tables import read_marketplace
 
 CUTOFF = "2021-07-01 00:00:00"
@@ -44,6 +44,12 @@ def expected_orders(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF) ->
     return returning.expected_orders(t.purchases, t.buyers, cutoff)
 
 
+def product_suggestions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Products that people with the same purchases also bought, per person."""
+    t = read_marketplace(spark, base_dir)
+    return suggestions.product_suggestions(t.purchase_lines, t.purchases, t.buyers, t.catalog, k)
+
+
 def order_trend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each state's daily order level changed lastingly."""
     t = read_marketplace(spark, base_dir)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import communities, delivery_risk, price_history, proximity, returning, trend_breaks
+from bazaarlens.operators import communities, delivery_risk, price_history, proximity, returning, suggestions, trend_breaks
 from bazaarlens.operators.communities import seller_communities
 from bazaarlens.operators.delivery_risk import late_delivery_risk
 from bazaarlens.operators.trend_breaks import level_runs, order_trend_breaks
@@ -24,6 +24,7 @@ from conftest import data_root, duck_for
 WITH_SQL = {
     "price_at_last_sale": (studies.price_at_last_sale, price_history.PRICE_AT_LAST_SALE_SQL),
     "nearest_sellers": (studies.nearest_sellers, proximity.NEAREST_SELLERS_SQL),
+    "product_suggestions": (studies.product_suggestions, suggestions.PRODUCT_SUGGESTIONS_SQL),
     "time_to_next_order": (studies.time_to_next_order, returning.TIME_TO_NEXT_ORDER_SQL),
 }
 
@@ -39,7 +40,7 @@ def test_study_matches_sql(spark, folder, name):
 def empty(spark, path):
     """The raw tables without rows."""
     t = read_marketplace(spark, path)
-    return {name: getattr(t, name).where("false") for name in ("purchases", "purchase_lines", "buyers", "merchants", "geo_points")}
+    return {name: getattr(t, name).where("false") for name in ("purchases", "purchase_lines", "buyers", "merchants", "geo_points", "catalog")}
 
 
 def test_empty_tables_give_empty_results(spark):
@@ -51,6 +52,7 @@ def test_empty_tables_give_empty_results(spark):
         returning.time_to_next_order(orders, buyers, "2021-10-01"),
         returning.expected_orders(orders, buyers, "2021-07-01"),
         trend_breaks.order_trend_breaks(orders, buyers),
+        suggestions.product_suggestions(lines, orders, buyers, t["catalog"]),
         communities.seller_communities(lines, orders, buyers),
         delivery_risk.late_delivery_risk(orders, lines, buyers, t["merchants"], "2021-07-01"),
     ):
