@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.calendar import (
     month_name,
     month_name_of_number,
-    month_position,
     weekday_name,
     weekday_name_of_number,
-    weekday_position,
 )
 
 TS = "order_purchase_timestamp"
@@ -93,19 +91,14 @@ def calendar_order(purchases: DataFrame, ts: str = TS) -> DataFrame:
     ``grain`` is 'month' or 'weekday'; ``position`` is the name's calendar
     position (January and Sunday are 1), NULL for the NULL-time row.
     """
-    months = orders_per_month(purchases, ts).select(
-        F.lit("month").alias("grain"),
-        F.col("month").alias("name"),
-        month_position("month").alias("position"),
-        "num_orders",
+    dates = _count(purchases, F.to_date(ts).alias("date"))  # read once, folded to a row per date
+    grains = F.array(
+        F.struct(F.lit("month").alias("grain"), F.month("date").alias("position")),
+        F.struct(F.lit("weekday").alias("grain"), F.dayofweek("date").alias("position")),
     )
-    days = orders_per_weekday(purchases, ts).select(
-        F.lit("weekday").alias("grain"),
-        F.col("day").alias("name"),
-        weekday_position("day").alias("position"),
-        "num_orders",
-    )
-    return months.unionByName(days).orderBy(
+    counts = dates.select(F.inline(grains), "num_orders").groupBy("grain", "position").agg(F.sum("num_orders").alias("num_orders"))
+    name = F.when(F.col("grain") == "month", month_name_of_number("position")).otherwise(weekday_name_of_number("position"))
+    return counts.select("grain", name.alias("name"), "position", "num_orders").orderBy(
         F.col("grain").asc(), F.col("position").asc_nulls_first()
     )
 

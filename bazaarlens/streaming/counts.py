@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,9 +116,17 @@ def start_snapshots(
     """Start a query that makes a new snapshot of ``table`` of each batch by ``result(batch, batch id)``;
     ``partitions`` sets its state partitions on first start."""
     table.check_progress(checkpoint_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # a merge reads the counts twice; their state is updated once
+        try:
+            table.replace(result(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (
         counts.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: table.replace(result(batch, batch_id), batch_id))
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
