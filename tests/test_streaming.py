@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import rfm, sales, seasonality
-from bazaarlens.streaming import counts, rfm_merge
+from bazaarlens.streaming import counts, rfm_merge, shipment_alerts
 from fixture_tables import frame, marketplace, ts
 
 
@@ -175,3 +175,44 @@ def test_state_partitions_are_set_for_the_query_only(spark, t, scratch_dir):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+
+
+def test_one_alert_per_late_shipment(spark, scratch_dir):
+    """Made-up orders: the clock passes their limits, lines come late, and the last batch runs again."""
+    orders, lines, out, ckpt = (os.path.join(scratch_dir, p) for p in ("orders", "lines", "out", "ckpt"))
+    columns = ["order_id", "order_status", "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    limit = ts("2020-01-05 00:00:00")
+
+    def bought(name, *rows):
+        arrive(frame(spark, "purchases", columns, list(rows)), orders, name)
+
+    def sold(name, *rows):
+        arrive(frame(spark, "purchase_lines", ["order_id", "shipping_limit_date"], list(rows)), lines, name)
+
+    def run():
+        return dict(tuple(r) for r in shipment_alerts.run_late_shipment_alerts(spark, orders, lines, out, ckpt, partitions=2).collect())
+
+    start = ts("2020-01-01 00:00:00")
+    handed_late = ("late", "shipped", start, ts("2020-01-05 00:00:01"), None)
+    bought("a", handed_late, ("on time", "shipped", start, limit, None), ("waits", "approved", start, None, None))
+    bought("b", ("off", "canceled", start, None, None), ("no status", None, start, None, None), (None, "approved", start, None, None))
+    sold("a", *[(i, limit) for i in ("late", "on time", "waits", "off", "no status", "no order", None)], ("late", None))
+    assert run() == {"late": limit}
+    # A later purchase moves the clock to the limit, which is still in time, then past it.
+    bought("c", ("new", "approved", limit, None, None), handed_late)
+    assert run() == {"late": limit}
+    bought("d", ("newer", "approved", ts("2020-01-06 00:00:00"), None, None))
+    overdue = {"late": limit, "waits": limit, "no status": limit}
+    assert run() == overdue
+    written = shipment_alerts.AlertTable(spark, out)
+    assert sum(written.read("new", written.finished("new")).groupBy("order_id").count().toPandas()["count"]) == 3
+    # A crash before the commit: the batch runs again.
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert run() == overdue
+    # An earlier limit arrives after the alert, and the first line of an old order.
+    sold("b", ("late", ts("2020-01-04 00:00:00")), ("new", ts("2020-01-05 12:00:00")))
+    assert run() == overdue | {"late": ts("2020-01-04 00:00:00"), "new": ts("2020-01-05 12:00:00")}
