@@ -2,7 +2,7 @@
 
 Every source has a target in words. Whole passes over a source come first;
 what is left of its target is filled with documents in the order of their
-Efraimidis-Spirakis keys ``u ** (1 / quality)``, largest first, where u is a
+Efraimidis-Spirakis keys ``-ln(u) / quality``, smallest first, where u is a
 uniform number hashed from the document's id. Better documents tend to come
 earlier, each document is drawn at most once per pass, and reruns agree.
 """
@@ -10,6 +10,7 @@ earlier, each document is drawn at most once per pass, and reruns agree.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,15 +23,16 @@ class MixParams:
     """Sources, in code point order with NULL last, take ``weights`` in turn.
 
     The mix holds ``share`` times the words of all documents; no source gives
-    more than ``most_passes`` times its own. ``bin_rows`` documents are sorted
-    together, so a source of any size is spread over many tasks. Gaps that are
-    too small for the next document are filled ``fill_rounds`` times.
+    more than ``most_passes`` times its own. At most about
+    ``bin_rows`` documents are sorted together, so a source of any size is
+    spread over many tasks. Gaps that are too small for the next document are
+    filled ``fill_rounds`` times.
     """
 
     weights: tuple[float, ...] = (5.0, 2.0, 1.0)
     share: float = 1.5
     most_passes: float = 2.0
-    bin_rows: int = 20_000
+    bin_rows: int = 1_000_000
     fill_rounds: int = 2
     seed: int = 17
 
@@ -66,9 +68,9 @@ def word_count(text: str = "text") -> Column:
 
 
 def _draw(rows: DataFrame, budget: str) -> DataFrame:
-    """Mark as ``drawn`` the documents that fit into their source's budget, largest key first.
+    """Mark as ``drawn`` the documents that fit into their source's budget, smallest key first.
 
-    Sums run within bins of keys; each bin starts from the total of the bins before it.
+    Sums run within bins of neighbouring keys; each bin starts from the total of the bins before it.
     """
     filled = rows.groupBy("source", "bin").agg(F.sum("open").alias("in_bin"))
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +78,7 @@ def _draw(rows: DataFrame, budget: str) -> DataFrame:
         F.col("source").alias("of_source"), F.col("bin").alias("of_bin"), F.coalesce(F.sum("in_bin").over(earlier), F.lit(0)).alias("before")
     )
     same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("of_bin"))
-    order = Window.partitionBy("source", "bin").orderBy(F.desc("key"), "doc_id", "size")
+    order = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size")
     upto = F.sum("open").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = rows.withColumn("upto", upto).join(filled, same)
     drawn = F.col("open").isNotNull() & (F.col("before") + F.col("upto") <= F.col(budget))
@@ -103,9 +105,12 @@ def mix_sources(sized: DataFrame, params: MixParams = MixParams()) -> DataFrame:
 
     uniform = (F.pmod(F.xxhash64(F.lit(params.seed), F.col("doc_id"), F.col("source")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     quality = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
-    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("key", F.pow(uniform, 1 / quality))
-    rows = rows.withColumn("bin", F.floor((1 - F.col("key")) * F.ceil(F.col("n") / params.bin_rows)))
-    rows = rows.select("doc_id", "source", "size", "source_size", "target", "whole", "rest", "key", "bin", F.lit(False).alias("drawn"))
+    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("key", -F.ln(uniform) / quality)
+    rows = rows.select("doc_id", "source", "size", "source_size", "target", "whole", "rest", "key", F.lit(False).alias("drawn"))
+    # Ranges of equally many rows, however the keys are spread.
+    n_rows = sources.agg(F.sum("n")).first()[0] or 0
+    bins = max(sized.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / params.bin_rows))
+    rows = stored(rows.repartitionByRange(bins, "source", "key", "doc_id", "size").withColumn("bin", F.spark_partition_id()), "keys")
     rows = stored(_draw(rows.withColumn("open", F.col("size")), "rest"), "drawn")
     for _ in range(params.fill_rounds):
         used = rows.groupBy("source").agg(F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("used"))

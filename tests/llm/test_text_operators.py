@@ -369,3 +369,30 @@ def test_mix_meets_targets(spark, docs, nothing):
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
     assert source_mixing.mixed_documents(docs, labels).columns == docs.columns
     assert source_mixing.mixed_documents(nothing, labels).count() == 0
+
+
+def test_mix_draws_as_one_sorted_list_would(spark):
+    """Against a plain version, with one large source whose documents nearly all weigh the same, and repeated ids."""
+    rows = [(i % 1900, "small" if i % 10 == 0 else "large", i * 7 % 50, 0.01 if i % 3 else 2.0) for i in range(2000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
+    params = source_mixing.MixParams(bin_rows=100)
+    found = source_mixing.mix_sources(sized, params).collect()
+    uniform = (F.pmod(F.xxhash64(F.lit(params.seed), "doc_id", "source"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    keyed = sized.withColumn("key", -F.ln(uniform) / F.col("quality")).collect()
+    target = {r.source_size: r.target for r in found}
+    expected = []
+    for name in ("small", "large"):
+        own = sorted((r.key, r.doc_id, r["size"]) for r in keyed if r.source == name)
+        total = sum(size for _, _, size in own)
+        whole, drawn = int(target[total] // total), set()
+        budget = target[total] - whole * total
+        for _ in range(1 + params.fill_rounds):
+            gap, used = budget - sum(own[i][2] for i in drawn), 0
+            for i, (_, _, size) in enumerate(own):
+                if i not in drawn and size <= gap:
+                    used += size
+                    if used > gap:
+                        break
+                    drawn.add(i)
+        expected += [(doc, size, (whole + (i in drawn)) * size) for i, (_, doc, size) in enumerate(own)]
+    assert sorted((r.doc_id, r["size"], r.taken) for r in found) == sorted(expected)
