@@ -10,6 +10,11 @@ from bazaarlens.plans.output import checkpoint_root
 EXACT = "decimal(38,0)"
 
 
+def numbered(values: DataFrame, number: str) -> DataFrame:
+    """The distinct values of a table's one column, with a number each that keeps their order."""
+    return values.dropna().distinct().orderBy(*values.columns).withColumn(number, F.monotonically_increasing_id()).checkpoint()
+
+
 def people_by_set(met: DataFrame, item: str) -> DataFrame:
     """How many people share each set of items: held (sorted) and people. ``met`` has distinct people and items."""
     sets = met.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set(item)).alias("held"))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.operators.communities import people_by_set, people_in_common
+from bazaarlens.operators.communities import numbered, people_in_common
 from bazaarlens.operators.ranking import top_k_per_group
 from bazaarlens.plans.output import checkpoint_root
 
 PERSON = "customer_unique_id"
+LONG = 1000
+"""Products in a list from which on its sums are shared by all who use it."""
 
 
-def product_suggestions(purchase_lines: DataFrame, purchases: DataFrame, buyers: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+def product_suggestions(purchase_lines: DataFrame, purchases: DataFrame, buyers: DataFrame, catalog: DataFrame, k: int = 10, long: int = LONG) -> DataFrame:
     """Up to ``k`` products per person that they have not bought, best first.
 
     A product's score is the number of people who bought it and a product of
@@ -20,24 +22,68 @@ def product_suggestions(purchase_lines: DataFrame, purchases: DataFrame, buyers:
     by product_id; people without candidates have no rows.
 
     People who bought the same products get the same suggestions, so each
-    distinct set of products is scored once: a popular product bought alone is
-    one set, however many people bought it. Pairs are made within a person's
-    products, so their number grows with the square of the longest list.
+    distinct set of products is scored once. Its scores are a sum of lists:
+    one per product with what is bought beside it (see ``companions``). Lists
+    of more than ``long`` products are added up once per combination of them,
+    not once per set, and each set takes only the best of that sum. So the
+    work grows with the purchases, not with the square of a person's products
+    or of a product's buyers.
     """
     checkpoint_root(purchases.sparkSession)
     orders = purchases.select("order_id", "customer_id").dropDuplicates(["order_id"])
     people = buyers.select("customer_id", PERSON).dropna().dropDuplicates(["customer_id"])
-    sold = purchase_lines.select("order_id", "product_id").dropna().distinct().join(catalog.select("product_id").distinct(), "product_id", "left_semi")
-    met = sold.join(orders, "order_id").join(people, "customer_id").select(PERSON, "product_id").distinct().checkpoint()
-    sets = people_by_set(met, "product_id").checkpoint()
-    one_way = people_in_common(sets, "product_id")
-    overlaps = one_way.unionByName(one_way.select(F.col("other").alias("product_id"), F.col("product_id").alias("other"), "people")).checkpoint()
-    owned = sets.select(F.explode("held").alias("product_id"), "held")
-    scores = owned.join(overlaps, "product_id").where(~F.array_contains("held", F.col("other")))
-    scores = scores.groupBy("held", "other").agg(F.sum("people").alias("score"))
-    best = top_k_per_group(scores, ["held"], [F.desc("score"), F.col("other")], k, "suggestion_rank")
-    persons = met.groupBy(PERSON).agg(F.array_sort(F.collect_set("product_id")).alias("held"))
-    return persons.join(best, "held").select(PERSON, "suggestion_rank", F.col("other").alias("product_id"), "score")
+    products = numbered(catalog.select("product_id"), "item")
+    sold = purchase_lines.select("order_id", "product_id").dropna().join(products, "product_id").select("order_id", "item").distinct()
+    met = sold.join(orders, "order_id").join(people, "customer_id")
+    persons = met.groupBy(PERSON).agg(F.array_sort(F.collect_set("item")).alias("held")).checkpoint()
+    sets = persons.groupBy("held").agg(F.count("*").alias("people")).withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    best = best_of_sets(sets, k, long).join(products.withColumnRenamed("item", "other"), "other")
+    return persons.join(sets.select("held", "set"), "held").select(PERSON, "set").join(best, "set").select(PERSON, "suggestion_rank", "product_id", "score")
+
+
+def companions(sets: DataFrame, long: int) -> tuple[DataFrame, DataFrame]:
+    """What is bought beside what, as lists (list, other, people), and how often each set adds each list (set, list, times).
+
+    A product's list has the products that people with up to ``long`` products
+    bought beside it. A longer set is a list itself, added once for each
+    product that another set shares with it, so it is never paired out.
+    """
+    members = sets.select("set", F.explode("held").alias("list"))
+    one_way = people_in_common(sets.where(F.size("held") <= long), "list")
+    large = sets.where(F.size("held") > long).select((-1 - F.col("set")).alias("large"), "held", "people")
+    lists = one_way.unionByName(one_way.select(F.col("other").alias("list"), F.col("list").alias("other"), "people"))
+    lists = lists.unionByName(large.select(F.col("large").alias("list"), F.explode("held").alias("other"), "people"))
+    shared = members.join(large.select("large", F.explode("held").alias("list")), "list").groupBy("set", F.col("large").alias("list")).agg(F.count("*").alias("times"))
+    return lists, members.withColumn("times", F.lit(1).cast("long")).unionByName(shared)
+
+
+def best_of_sets(sets: DataFrame, k: int, long: int) -> DataFrame:
+    """The ``k`` best products (other) outside each set, with suggestion_rank and score.
+
+    A product is among them either through a short list, and is then looked up
+    in the sum of the long ones, or through long lists alone. Of the latter
+    only the first k outside the set can count, which are among the first
+    k + (size of the set) of that sum.
+    """
+    lists, uses = companions(sets, long)
+    lists = lists.checkpoint()
+    lengths = lists.groupBy("list").count()
+    uses = uses.join(lengths, "list").checkpoint()
+    combined = uses.where(F.col("count") > long).groupBy("set").agg(F.array_sort(F.collect_list(F.struct("list", "times"))).alias("lists"))
+    groups = combined.groupBy("lists").agg(F.min("set").alias("group"))
+    weight = F.sum(F.col("times") * F.col("people"))
+    sums = groups.select("group", F.inline("lists")).join(lists, "list").groupBy("group", "other").agg(weight.alias("sum"))
+    sums = sums.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("sum"), "other"))).checkpoint()
+    grouped = combined.join(groups, "lists").select("set", "group").checkpoint()
+
+    near = uses.where(F.col("count") <= long).join(lists, "list").groupBy("set", "other").agg(weight.alias("near"))
+    near = near.join(grouped, "set", "left").join(sums.drop("place"), ["group", "other"], "left")
+    near = near.select("set", "other", (F.col("near") + F.coalesce("sum", F.lit(0))).alias("score"))
+    places = grouped.join(sets.select("set", F.size("held").alias("size")), "set").select("set", "group", F.explode(F.sequence(F.lit(1), F.col("size") + k)).alias("place"))
+    far = places.join(sums, ["group", "place"]).select("set", "other", F.col("sum").alias("score"))
+    scores = near.unionByName(far).groupBy("set", "other").agg(F.max("score").alias("score"))
+    scores = scores.join(sets.select("set", F.explode("held").alias("other")), ["set", "other"], "left_anti")
+    return top_k_per_group(scores, ["set"], [F.desc("score"), F.col("other")], k, "suggestion_rank")
 
 
 # Reference SQL (DuckDB dialect): adds up the overlaps of every person's products.

@@ -59,6 +59,26 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
 
 
+# --- suggestions --------------------------------------------------------------------
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("long", [1, 4, 20])
+def test_long_lists_give_the_same_suggestions(spark, folder, long):
+    path = os.path.join(data_root(), folder)
+    t = read_marketplace(spark, path)
+    found = suggestions.product_suggestions(t.purchase_lines, t.purchases, t.buyers, t.catalog, long=long)
+    assert_same_rows(found, duck_for(path).execute(suggestions.PRODUCT_SUGGESTIONS_SQL).df())
+
+
+def test_a_person_with_very_many_products_is_not_paired_out(spark):
+    sets = spark.createDataFrame([(0, list(range(3000)), 1), (1, [5, 7], 2), (2, [7], 9)], "set long, held array<long>, people long")
+    lists, uses = suggestions.companions(sets, suggestions.LONG)
+    assert lists.count() == 3000 + 2
+    assert sorted(tuple(r) for r in uses.where("set > 0").collect()) == [(1, -1, 2), (1, 5, 1), (1, 7, 1), (2, -1, 1), (2, 7, 1)]
+    best = [tuple(r) for r in suggestions.best_of_sets(sets, 2, suggestions.LONG).orderBy("set", "suggestion_rank").select("set", "other", "score").collect()]
+    assert best == [(1, 0, 2), (1, 1, 2), (2, 5, 3), (2, 0, 1)]
+
+
 # --- late deliveries --------------------------------------------------------------
 
 def test_late_orders_get_higher_scores(spark):
