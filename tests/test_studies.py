@@ -17,6 +17,7 @@ from bazaarlens.operators.communities import seller_communities
 from bazaarlens.operators.delivery_risk import late_delivery_risk
 from bazaarlens.operators.trend_breaks import level_runs, order_trend_breaks
 from bazaarlens.plans import studies
+from bazaarlens.plans.output import checkpoint_root
 from bazaarlens.sources.tables import read_marketplace
 from compare import assert_same_rows
 from conftest import data_root, duck_for
@@ -211,7 +212,7 @@ def test_planted_breaks_are_found(spark):
 
 # --- seller groups -------------------------------------------------------------------
 
-def plain_communities(bought: set[tuple[str, str]]) -> dict[str, str]:
+def plain_communities(bought: set[tuple[str, str]], rounds: int = 50) -> dict[str, str]:
     """The same rounds on (seller, person) pairs, in one process."""
     people = defaultdict(set)
     for seller, person in bought:
@@ -223,7 +224,7 @@ def plain_communities(bought: set[tuple[str, str]]) -> dict[str, str]:
         if value > 0:
             strength[a][b] = value
     labels = {s: s for s in people}
-    for _ in range(50):
+    for _ in range(rounds):
         new = dict(labels)
         for seller, links in strength.items():
             votes = Counter({labels[seller]: max(links.values())})
@@ -247,6 +248,26 @@ def test_communities_equal_plain_rounds(spark, folder):
     assert found == plain_communities(set(pairs))
 
 
+@pytest.mark.parametrize("long", [1, 3, 6])
+def test_links_by_kind_give_the_same_communities(spark, long):
+    draw = np.random.default_rng(long)
+    bought = {(f"s{s:02}", f"p{p}") for p in range(60) for s in draw.integers(0, 24, int(draw.integers(1, 5)))}
+    bought |= {(f"s{s:02}", f"long{p}") for p in range(3) for s in draw.permutation(30)[:14]}
+    lines = spark.createDataFrame([(f"{s}/{p}", s) for s, p in bought], "order_id string, seller_id string")
+    purchases = spark.createDataFrame([(f"{s}/{p}", p) for s, p in bought], "order_id string, customer_id string")
+    buyers = spark.createDataFrame([(p, p) for p in {p for _, p in bought}], "customer_id string, customer_unique_id string")
+    for rounds in (1, 50):
+        found = {r.seller_id: r.community_id for r in seller_communities(lines, purchases, buyers, rounds, long).collect()}
+        assert found == plain_communities(bought, rounds)
+
+
+def test_a_person_with_very_many_sellers_does_not_link_each_two(spark):
+    checkpoint_root(spark)
+    baskets = spark.createDataFrame([(0, list(range(2000)), 1), (1, [3, 4], 5), (2, [5000], 100)], "basket long, held array<long>, people long")
+    sellers, votes, kinds = communities.seller_links(baskets)
+    assert (sellers.count(), votes.count(), kinds.count()) == (2001, 2000 + 2, 4)
+
+
 def test_planted_groups_are_found(spark):
     bought = [(f"{group}{s}", f"{group}-{p}") for group in "ab" for s in range(4) for p in range(12) if p % 6 != s]
     bought += [("a0", "b-1"), ("lonely", "x")]
