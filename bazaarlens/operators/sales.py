@@ -34,7 +34,8 @@ def _product_line_stats(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
-def _category_line_stats(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def category_line_stats(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per category: item rows with an order id, and price total and count."""
     products = catalog.select("product_id", CATEGORY)
     return (
         _product_line_stats(purchase_lines)
@@ -51,7 +52,7 @@ def _category_line_stats(purchase_lines: DataFrame, catalog: DataFrame) -> DataF
 def category_sales(purchase_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Item rows sold per category (NULL category as one row), most first."""
     return (
-        _category_line_stats(purchase_lines, catalog)
+        category_line_stats(purchase_lines, catalog)
         .select(CATEGORY, F.col("n_items").alias("num_orders"))
         .orderBy(F.col("num_orders").desc(), F.col(CATEGORY).asc_nulls_last())
     )
@@ -64,7 +65,7 @@ def category_avg_price(purchase_lines: DataFrame, catalog: DataFrame) -> DataFra
     NULL when no item of the category has a price.
     """
     return (
-        _category_line_stats(purchase_lines, catalog)
+        category_line_stats(purchase_lines, catalog)
         .select(
             CATEGORY,
             F.try_divide(as_number("price_total"), F.col("n_priced").cast("double")).alias(

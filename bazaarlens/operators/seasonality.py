@@ -22,8 +22,10 @@ from bazaarlens.functions.calendar import (
 TS = "order_purchase_timestamp"
 
 
-def _count(df: DataFrame, *keys) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_orders"))
+def _count(df: DataFrame, *keys, counted: str | None = None) -> DataFrame:
+    """Orders per key: the rows, or the sum of ``counted`` where rows are counts already."""
+    orders = F.sum(counted) if counted else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(orders.alias("num_orders"))
 
 
 def calendar_names(purchases: DataFrame, ts: str = TS) -> DataFrame:
@@ -38,27 +40,31 @@ def orders_per_date(purchases: DataFrame, ts: str = TS) -> DataFrame:
     )
 
 
-def _per_month_number(purchases: DataFrame, ts: str) -> DataFrame:
-    return _count(purchases, F.month(ts).alias("_m"))
+def _per_month_number(purchases: DataFrame, ts: str, counted: str | None) -> DataFrame:
+    return _count(purchases, F.month(ts).alias("_m"), counted=counted)
 
 
-def _per_weekday_number(purchases: DataFrame, ts: str) -> DataFrame:
-    return _count(purchases, F.dayofweek(ts).alias("_d"))
+def _per_weekday_number(purchases: DataFrame, ts: str, counted: str | None) -> DataFrame:
+    return _count(purchases, F.dayofweek(ts).alias("_d"), counted=counted)
 
 
-def orders_per_month(purchases: DataFrame, ts: str = TS) -> DataFrame:
-    """Orders per month name, years pooled; January first, the NULL row first."""
+def orders_per_month(purchases: DataFrame, ts: str = TS, counted: str | None = None) -> DataFrame:
+    """Orders per month name, years pooled; January first, the NULL row first.
+
+    ``counted`` names the column of order counts if the rows are counts per
+    time, such as those of ``orders_per_date``.
+    """
     return (
-        _per_month_number(purchases, ts)
+        _per_month_number(purchases, ts, counted)
         .orderBy(F.col("_m").asc_nulls_first())
         .select(month_name_of_number("_m").alias("month"), "num_orders")
     )
 
 
-def orders_per_weekday(purchases: DataFrame, ts: str = TS) -> DataFrame:
-    """Orders per weekday name; Sunday first, the NULL row first."""
+def orders_per_weekday(purchases: DataFrame, ts: str = TS, counted: str | None = None) -> DataFrame:
+    """Orders per weekday name; Sunday first, the NULL row first. ``counted`` is that of ``orders_per_month``."""
     return (
-        _per_weekday_number(purchases, ts)
+        _per_weekday_number(purchases, ts, counted)
         .orderBy(F.col("_d").asc_nulls_first())
         .select(weekday_name_of_number("_d").alias("day"), "num_orders")
     )

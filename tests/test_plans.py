@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
 from bazaarlens.operators import rfm, sales, seasonality
+from bazaarlens.plans import jobs
+from bazaarlens.plans.registry import REPORT_ANALYSES
 from bazaarlens.sources.tables import read_marketplace
 from conftest import data_root
+from fixture_tables import frame, marketplace, ts
 
 AS_OF = "2021-10-01 00:00:00"
 
@@ -71,3 +75,28 @@ def test_lines_are_folded_per_product_and_seller_before_dimension_joins(t):
     assert "HashAggregate(keys=[product_id" in cats
     sellers = plan(sales.seller_sales(t.purchase_lines, t.merchants))
     assert "HashAggregate(keys=[seller_id" in sellers
+
+
+def test_report_shares_date_counts_and_category_sums(spark, monkeypatch):
+    """Made-up tables with a repeated order, an order without a time and a product that the catalog lacks."""
+    tables = marketplace(spark)
+    odd = [("o1", "c1", "delivered", ts("2018-04-11 09:00:00")), ("o10", "c1", "delivered", None)]
+    columns = ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
+    tables = replace(
+        tables,
+        purchases=tables.purchases.unionByName(frame(spark, "purchases", columns, odd)),
+        purchase_lines=tables.purchase_lines.unionByName(frame(spark, "purchase_lines", ["order_id", "product_id", "price"], [("o10", "p9", 5.0), ("o10", None, 7.0)])),
+    )
+    plans, rows = {}, {}
+
+    def kept(results, out):
+        plans.update({name: plan(df) for name, df in results.items()})
+        rows.update({name: sorted(map(repr, df.collect())) for name, df in results.items()})
+        return results
+
+    monkeypatch.setattr(jobs, "write_tables", kept)
+    jobs.write_report(tables, "", AS_OF, 10, "delivered")
+    shared = {name for name, text in plans.items() if "InMemoryTableScan" in text}
+    assert shared == {"orders_per_date", "orders_per_month", "orders_per_weekday", "top_categories", "top_priced_categories"}
+    assert rows == {name: sorted(map(repr, analysis(tables, AS_OF, 10).collect())) for name, analysis in REPORT_ANALYSES.items()}
+    assert not any("InMemoryTableScan" in plan(analysis(tables, AS_OF, 10)) for analysis in REPORT_ANALYSES.values())
