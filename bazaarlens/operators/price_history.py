Last-sale prices: shuffle items to their product and day once

Symptom: price_at_last_sale shuffled about six times as many bytes as its tables have.
Evidence: On 43 MB of tables it wrote 253 MB of shuffle data and read 309 MB. Lines were scanned twice, lines and orders joined three times, and the items moved to product and time, to product and day, and back.
Fix: Items move to their product and day once. A window finds the earlier sales of that day there, and only each day's last sale moves on to later days. Both steps share that shuffle. Items without a product or time are spread by order.
Effect: at 1 GB of input CPU 450 -> 322 s, shuffle 2.63 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 243 -> 168 MB; at 6 GB of input CPU 1185 -> 774 s, shuffle 15.75 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 386 -> 268 MB; with hot keys, at 1 GB of input CPU 374 -> 308 s, shuffle 2.43 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 243 -> 168 MB.

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.operators.orders import ORDERED
 
+EARLIER_THAT_DAY = """
+max(sale) OVER (PARTITION BY product, day ORDER BY sold_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)
+"""
+"""The product's latest sale of the day at an earlier time."""
+
 
 def price_at_last_sale(purchase_lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every item (order_id, order_item_id) with its product's latest sale at an earlier time.
@@ -15,28 +22,30 @@ def price_at_last_sale(purchase_lines: DataFrame, purchases: DataFrame) -> DataF
     the greatest order and item id counts. Items without a product, order or
     purchase time have no last sale.
 
-    Sales at one time are folded into one point first. The last price is then
-    sought among the product's points of the same day and, before those, among
-    its days, so a task holds one day of a product at most, however well it sells.
+    Items meet their product's others of the same day first, in one task for
+    each product and day. Only each day's last sale then goes to the days after
+    it, so a task holds one day of a product at most, however well it sells.
     """
-    lines = purchase_lines.select("order_id", "order_item_id", "product_id", "price")
-    lines = lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    lines = purchase_lines.select("order_id", "order_item_id", "product_id", "price").repartition("order_id")
+    lines = lines.groupBy("order_id", "order_item_id").agg(F.first(F.struct("product_id", "price")).alias("line")).select("order_id", "order_item_id", "line.*")
     times = purchases.select("order_id", F.col(ORDERED).alias("sold_at")).dropDuplicates(["order_id"])
-    items = lines.join(times, "order_id", "left")
-    sale = F.when(F.col("price").isNotNull(), F.struct("order_id", "order_item_id", "price"))
-    points = items.where("product_id IS NOT NULL AND sold_at IS NOT NULL").groupBy("product_id", "sold_at").agg(F.max(sale)["price"].alias("price"))
-    priced = F.when(F.col("price").isNotNull(), F.struct(F.col("sold_at").alias("time"), "price"))
-    points = points.withColumns({"day": F.to_date("sold_at"), "sale": priced})
-
-    earlier = (Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy("product_id", "day").orderBy("sold_at").rowsBetween(*earlier)
-    days = points.groupBy("product_id", "day").agg(F.max("sale").alias("last_sale"))
-    day_before = Window.partitionBy("product_id").orderBy("day").rowsBetween(*earlier)
-    days = days.select("product_id", "day", F.last("last_sale", ignorenulls=True).over(day_before).alias("before"))
-    found = points.withColumn("within", F.last("sale", ignorenulls=True).over(same_day)).join(days, ["product_id", "day"])
-    last = found.select("product_id", "sold_at", F.coalesce("within", "before").alias("last"))
-    return items.join(last, ["product_id", "sold_at"], "left").select(
-        "order_id", "order_item_id", "product_id", "price", F.col("last.price").alias("previous_price"), F.col("last.time").alias("previous_sale_time")
+    known = F.col("product_id").isNotNull() & F.col("sold_at").isNotNull()
+    # Items without a product or time go by their order, so that they don't meet in one task.
+    # Keys without NULL also keep filters out of the join below: both its sides use one shuffle of the items.
+    product = F.coalesce(F.when(known, F.col("product_id")), "order_id", F.lit(""))
+    day = F.coalesce(F.to_date("sold_at"), F.lit(dt.date(1970, 1, 1)))
+    items = lines.join(times, "order_id", "left").withColumns({"product": product, "day": day}).repartition("product", "day")
+    sale = F.when(known & F.col("price").isNotNull(), F.struct(F.col("sold_at").alias("time"), "order_id", "order_item_id", "price"))
+    items = items.withColumn("sale", sale)
+
+    days = items.groupBy("product", "day").agg(F.max("sale").alias("sale")).select("product", "day", "sale.time", "sale.price")
+    day_before = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.last(c, ignorenulls=True).over(day_before).alias(f"{c}_before") for c in ("time", "price")]
+    found = items.withColumn("earlier", F.expr(EARLIER_THAT_DAY)).join(days.select("product", "day", *before), ["product", "day"])
+    return found.select(
+        "order_id", "order_item_id", "product_id", "price",
+        F.when(known, F.coalesce("earlier.price", "price_before")).alias("previous_price"),
+        F.when(known, F.coalesce("earlier.time", "time_before")).alias("previous_sale_time"),
     )
 
 

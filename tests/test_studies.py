@@ -128,6 +128,25 @@ def test_a_hot_product_is_split_by_day(spark):
     assert found == best
 
 
+def test_items_are_moved_to_their_products_once(spark):
+    """Made-up sales: a repeated line, lines without product, price, order or time, and a time that two orders share."""
+    one, two, three = (dt.datetime(2020, 1, d, 12) for d in (1, 1, 2))
+    purchases = spark.createDataFrame([("a", one), ("b", two), ("c", three), ("c", three), ("d", None)], "order_id string, order_purchase_timestamp timestamp_ntz")
+    rows = [("a", 1, "p", 1.0), ("a", 1, "p", 1.0), ("a", 2, "p", None), ("b", 1, "p", 3.0), ("c", 1, "p", 4.0), ("c", 2, None, 5.0), ("d", 1, "p", 6.0), ("e", 1, "p", 7.0), ("p", 1, None, None)]
+    lines = spark.createDataFrame(rows, "order_id string, order_item_id int, product_id string, price double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        prices = price_history.price_at_last_sale(lines, purchases)
+        found = sorted(((*r[:2], *r[4:]) for r in prices.collect()))
+        plan = prices._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    last = {("c", 1): (3.0, two)}
+    assert found == [(*key, *last.get(key, (None, None))) for key in sorted({r[:2] for r in rows})]
+    assert plan.count("LeftOuter") == 1 and plan.count("ReusedExchange") == 1
+
+
 # --- expected orders ---------------------------------------------------------------
 
 def likelihood(x: np.ndarray, t: np.ndarray, shape: float, rate: float) -> float:
