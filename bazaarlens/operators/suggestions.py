Product suggestions: drop the separate shuffle that removes repeated lines

Symptom: product_suggestions shuffled more than four times as many bytes as its tables have.
Evidence: On 60 MB of tables it wrote 278 MB of shuffle data and read 282 MB. Lines moved by order and product to remove repeats, then again by order for the join, although the set of products per person drops repeats anyway.
Fix: Join the lines to their orders directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 623 s, shuffle 2.79 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 373 -> 411 MB; at 6 GB of input CPU 2486 -> 1949 s, shuffle 16.94 -> 14.18 GB, spill 0.01 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1258 -> 1191 MB; with hot keys, at 1 GB of input CPU 730 -> 668 s, shuffle 2.84 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 377 MB.

@@ -30,17 +30,22 @@ def product_suggestions(purchase_lines: DataFrame, purchases: DataFrame, buyers:
     or of a product's buyers.
     """
     checkpoint_root(purchases.sparkSession)
-    orders = purchases.select("order_id", "customer_id").dropDuplicates(["order_id"])
-    people = buyers.select("customer_id", PERSON).dropna().dropDuplicates(["customer_id"])
     products = numbered(catalog.select("product_id"), "item")
-    sold = purchase_lines.select("order_id", "product_id").dropna().join(products, "product_id").select("order_id", "item").distinct()
-    met = sold.join(orders, "order_id").join(people, "customer_id")
-    persons = met.groupBy(PERSON).agg(F.array_sort(F.collect_set("item")).alias("held")).checkpoint()
+    persons = products_of_people(purchase_lines, purchases, buyers, products).checkpoint()
     sets = persons.groupBy("held").agg(F.count("*").alias("people")).withColumn("set", F.monotonically_increasing_id()).checkpoint()
     best = best_of_sets(sets, k, long).join(products.withColumnRenamed("item", "other"), "other")
     return persons.join(sets.select("held", "set"), "held").select(PERSON, "set").join(best, "set").select(PERSON, "suggestion_rank", "product_id", "score")
 
 
+def products_of_people(purchase_lines: DataFrame, purchases: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct products (held, sorted numbers) that each person bought. ``products`` has product_id and item."""
+    orders = purchases.select("order_id", "customer_id").dropDuplicates(["order_id"])
+    people = buyers.select("customer_id", PERSON).dropna().dropDuplicates(["customer_id"])
+    sold = purchase_lines.select("order_id", "product_id").dropna().join(products, "product_id").select("order_id", "item")
+    met = sold.join(orders, "order_id").join(people, "customer_id")
+    return met.groupBy(PERSON).agg(F.array_sort(F.collect_set("item")).alias("held"))
+
+
 def companions(sets: DataFrame, long: int) -> tuple[DataFrame, DataFrame]:
     """What is bought beside what, as lists (list, other, people), and how often each set adds each list (set, list, times).
 

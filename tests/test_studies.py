@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,6 +72,17 @@ def test_long_lists_give_the_same_suggestions(spark, folder, long):
     assert_same_rows(found, duck_for(path).execute(suggestions.PRODUCT_SUGGESTIONS_SQL).df())
 
 
+def test_repeated_lines_count_once_without_a_shuffle_of_their_own(spark):
+    """Made-up tables: repeated lines and orders, and lines and buyers that lack an id."""
+    lines = spark.createDataFrame([("a", "p"), ("a", "p"), ("a", "q"), ("b", "p"), ("b", None), ("c", "q"), ("c", "x"), ("d", "q")], "order_id string, product_id string")
+    orders = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "2"), ("c", "3"), ("d", "4")], "order_id string, customer_id string")
+    buyers = spark.createDataFrame([("1", "ann"), ("2", "ann"), ("2", "ann"), ("3", "bob"), ("4", None)], "customer_id string, customer_unique_id string")
+    products = spark.createDataFrame([("p", 0), ("q", 1)], "product_id string, item long")
+    held = suggestions.products_of_people(lines, orders, buyers, products)
+    assert {r.customer_unique_id: r.held for r in held.collect()} == {"ann": [0, 1], "bob": [1]}
+    assert not re.search(r"hashpartitioning\(order_id#\d+, item", held._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_person_with_very_many_products_is_not_paired_out(spark):
     sets = spark.createDataFrame([(0, list(range(3000)), 1), (1, [5, 7], 2), (2, [7], 9)], "set long, held array<long>, people long")
     lists, uses = suggestions.companions(sets, suggestions.LONG)
