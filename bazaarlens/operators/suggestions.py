Product suggestions: add up each set's scores once, look up long lists only where there are any

Symptom: product_suggestions spent much of its shuffle on rescoring: every candidate product moved three times between its first sum and the ranking.
Evidence: On 60 MB of tables it wrote 264 MB of shuffle data and read 267 MB. All 2.2 million candidates moved to the sums of the long lists and back, though few sets have a long list, and a set's own products left only at the end.
Fix: Candidates from short and long lists are added up together, a set's own products leave right there, and only sets with long lists go on to look up the sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 623 s, shuffle 2.79 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 373 -> 411 MB; at 6 GB of input CPU 2486 -> 1949 s, shuffle 16.94 -> 14.18 GB, spill 0.01 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1258 -> 1191 MB; with hot keys, at 1 GB of input CPU 730 -> 668 s, shuffle 2.84 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 377 MB.

@@ -65,10 +65,11 @@ def companions(sets: DataFrame, long: int) -> tuple[DataFrame, DataFrame]:
 def best_of_sets(sets: DataFrame, k: int, long: int) -> DataFrame:
     """The ``k`` best products (other) outside each set, with suggestion_rank and score.
 
-    A product is among them either through a short list, and is then looked up
-    in the sum of the long ones, or through long lists alone. Of the latter
-    only the first k outside the set can count, which are among the first
-    k + (size of the set) of that sum.
+    A product is among them either through a short list or through long lists
+    alone. Of the latter only the first k outside the set can count, which are
+    among the first k + (size of the set) of the sum of the long lists. What
+    the short lists give is added up first. That sum is then looked up, only
+    for sets that have long lists.
     """
     lists, uses = companions(sets, long)
     lists = lists.checkpoint()
@@ -81,14 +82,21 @@ def best_of_sets(sets: DataFrame, k: int, long: int) -> DataFrame:
     sums = sums.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("sum"), "other"))).checkpoint()
     grouped = combined.join(groups, "lists").select("set", "group").checkpoint()
 
-    near = uses.where(F.col("count") <= long).join(lists, "list").groupBy("set", "other").agg(weight.alias("near"))
-    near = near.join(grouped, "set", "left").join(sums.drop("place"), ["group", "other"], "left")
-    near = near.select("set", "other", (F.col("near") + F.coalesce("sum", F.lit(0))).alias("score"))
     places = grouped.join(sets.select("set", F.size("held").alias("size")), "set").select("set", "group", F.explode(F.sequence(F.lit(1), F.col("size") + k)).alias("place"))
-    far = places.join(sums, ["group", "place"]).select("set", "other", F.col("sum").alias("score"))
-    scores = near.unionByName(far).groupBy("set", "other").agg(F.max("score").alias("score"))
-    scores = scores.join(sets.select("set", F.explode("held").alias("other")), ["set", "other"], "left_anti")
-    return top_k_per_group(scores, ["set"], [F.desc("score"), F.col("other")], k, "suggestion_rank")
+    far = places.join(sums, ["group", "place"]).select("set", "group", "other", F.lit(0).cast("long").alias("people"))
+
+    short = uses.where(F.col("count") <= long).join(grouped, "set", "left")
+    near = short.join(lists, "list").select("set", "group", "other", (F.col("times") * F.col("people")).alias("people"))
+    added = outside(near.where("group IS NOT NULL").unionByName(far), sets).join(sums.drop("place"), ["group", "other"], "left")
+    added = added.select("set", "other", (F.col("people") + F.coalesce("sum", F.lit(0))).alias("score"))
+    alone = outside(near.where("group IS NULL"), sets).select("set", "other", F.col("people").alias("score"))
+    return top_k_per_group(added.unionByName(alone), ["set"], [F.desc("score"), F.col("other")], k, "suggestion_rank")
+
+
+def outside(found: DataFrame, sets: DataFrame) -> DataFrame:
+    """The people of each product (other) found for a set, added up, without the set's own products."""
+    sums = found.groupBy("set", "other").agg(F.sum("people").alias("people"), F.max("group").alias("group"))
+    return sums.join(sets.select("set", F.explode("held").alias("other")), ["set", "other"], "left_anti")
 
 
 # Reference SQL (DuckDB dialect): adds up the overlaps of every person's products.

@@ -83,6 +83,16 @@ def test_repeated_lines_count_once_without_a_shuffle_of_their_own(spark):
     assert not re.search(r"hashpartitioning\(order_id#\d+, item", held._jdf.queryExecution().executedPlan().toString())
 
 
+def test_scores_are_not_added_up_again_after_looking_up_long_lists(spark):
+    """Made-up sets, of which the last has no long list."""
+    sets = spark.createDataFrame([(0, [1, 2, 3], 2), (1, [1, 4], 3), (2, [5, 6], 1), (3, [6], 1)], "set long, held array<long>, people long")
+    best = suggestions.best_of_sets(sets, 2, 2)
+    rows = sorted(tuple(r) for r in best.select("set", "suggestion_rank", "other", "score").collect())
+    assert rows == [(0, 1, 4, 3), (1, 1, 2, 2), (1, 2, 3, 2), (3, 1, 5, 1)]
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join LeftOuter, ((group")]
+
+
 def test_a_person_with_very_many_products_is_not_paired_out(spark):
     sets = spark.createDataFrame([(0, list(range(3000)), 1), (1, [5, 7], 2), (2, [7], 9)], "set long, held array<long>, people long")
     lists, uses = suggestions.companions(sets, suggestions.LONG)
